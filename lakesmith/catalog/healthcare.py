@@ -150,7 +150,7 @@ def bronze_appointments(spark: SparkSession, folder: str) -> DataFrame:
 def silver_patients(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     ws = Workspace.for_run(spark, "silver_patients")
-    table, _ = write_silver(hc.typed_patients(layers.bronze_patients(), layers.run_ts), hc.PATIENT_RULES,
+    table, _ = write_silver(hc.typed_patients(layers.bronze_patients(), layers.run_ts), hc.patient_rules(),
                             "PatientID", ws.table("silver", "patients"), "patients")
     return table
 
@@ -158,7 +158,7 @@ def silver_patients(spark: SparkSession, folder: str) -> DataFrame:
 def silver_claims(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     ws = Workspace.for_run(spark, "silver_claims")
-    table, _ = write_silver(hc.typed_claims(layers.bronze_claims(), layers.run_ts), hc.CLAIM_RULES,
+    table, _ = write_silver(hc.typed_claims(layers.bronze_claims(), layers.run_ts), hc.claim_rules(),
                             "ClaimID", ws.table("silver", "claims"), "claims")
     return table
 
@@ -167,7 +167,7 @@ def silver_appointments(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     ws = Workspace.for_run(spark, "silver_appointments")
     table, _ = write_silver(hc.typed_appointments(layers.bronze_appointments(), layers.run_ts),
-                            hc.APPOINTMENT_RULES, "AppointmentID", ws.table("silver", "appointments"), "appointments")
+                            hc.appointment_rules(), "AppointmentID", ws.table("silver", "appointments"), "appointments")
     return table
 
 
@@ -363,3 +363,22 @@ def approx_distinct_patients_by_payer(spark, folder):
 
 def approx_billed_quantiles_by_category(spark, folder):
     return rpt.approx_billed_quantiles_by_category(Layers(spark, folder).silver_claims())
+
+
+def layer_row_counts(spark, folder):
+    """Row count of every bronze, silver and gold table the jobs write."""
+    from lakesmith.catalog.listings import Listings
+    from lakesmith.catalog.shipments import _current
+
+    layers, listings = Layers(spark, folder), Listings(spark, folder)
+    tables = {
+        "bronze_listings": listings.bronze(), "silver_listings": listings.silver(),
+        "bronze_patients": layers.bronze_patients(), "bronze_claims": layers.bronze_claims(),
+        "bronze_appointments": layers.bronze_appointments(), "silver_patients": layers.silver_patients(),
+        "silver_claims": layers.silver_claims(), "silver_appointments": layers.silver_appointments(),
+        "silver_shipments": _current(spark, folder), "dim_date": layers.dim_date(),
+        "dim_patient": layers.dim_patient(), "dim_provider": layers.dim_provider(),
+        "dim_facility": layers.dim_facility(), "fact_claims": layers.fact_claims(),
+    }
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -165,11 +165,12 @@ def _silver_audit(run_ts: dt.datetime) -> dict[str, Column]:
     return {"_silver_timestamp": _ts(run_ts), "_source_layer": F.lit("Bronze"), "_quality_passed": F.lit(True)}
 
 
-PATIENT_RULES = [
-    Rule("null_patient_id", is_null("PatientID")),
-    Rule("age_out_of_range", F.col("Age").isNull() | ~F.col("Age").between(0, 120)),
-    Rule("null_last_modified", is_null("LastModifiedDate")),
-]
+def patient_rules() -> list[Rule]:
+    return [
+        Rule("null_patient_id", is_null("PatientID")),
+        Rule("age_out_of_range", F.col("Age").isNull() | ~F.col("Age").between(0, 120)),
+        Rule("null_last_modified", is_null("LastModifiedDate")),
+    ]
 
 
 def typed_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -187,15 +188,16 @@ def typed_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def silver_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     from lakesmith.operators.quality import apply_rules
 
-    return dedup_latest(apply_rules(typed_patients(bronze, run_ts), PATIENT_RULES), ["PatientID"], ["LastModifiedDate"])
+    return dedup_latest(apply_rules(typed_patients(bronze, run_ts), patient_rules()), ["PatientID"], ["LastModifiedDate"])
 
 
-CLAIM_RULES = [
-    Rule("null_claim_id", is_null("ClaimID")),
-    Rule("null_patient_id", is_null("PatientID")),
-    Rule("invalid_billed", not_positive("BilledAmount")),
-    Rule("approved_above_billed", _null_passes(F.col("ApprovedAmount") > F.col("BilledAmount"))),
-]
+def claim_rules() -> list[Rule]:
+    return [
+        Rule("null_claim_id", is_null("ClaimID")),
+        Rule("null_patient_id", is_null("PatientID")),
+        Rule("invalid_billed", not_positive("BilledAmount")),
+        Rule("approved_above_billed", _null_passes(F.col("ApprovedAmount") > F.col("BilledAmount"))),
+    ]
 
 
 def typed_claims(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -223,15 +225,16 @@ def typed_claims(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def silver_claims(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     from lakesmith.operators.quality import apply_rules
 
-    return dedup_latest(apply_rules(typed_claims(bronze, run_ts), CLAIM_RULES), ["ClaimID"], ["LastModifiedDate"])
+    return dedup_latest(apply_rules(typed_claims(bronze, run_ts), claim_rules()), ["ClaimID"], ["LastModifiedDate"])
 
 
-APPOINTMENT_RULES = [
-    Rule("null_appointment_id", is_null("AppointmentID")),
-    Rule("null_patient_id", is_null("PatientID")),
-    Rule("null_scheduled_time", is_null("ScheduledDateTime")),
-    Rule("negative_scheduled_duration", _null_passes(F.col("DurationScheduledMins") < 0)),
-]
+def appointment_rules() -> list[Rule]:
+    return [
+        Rule("null_appointment_id", is_null("AppointmentID")),
+        Rule("null_patient_id", is_null("PatientID")),
+        Rule("null_scheduled_time", is_null("ScheduledDateTime")),
+        Rule("negative_scheduled_duration", _null_passes(F.col("DurationScheduledMins") < 0)),
+    ]
 
 
 def typed_appointments(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -263,20 +266,20 @@ def typed_appointments(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def silver_appointments(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     from lakesmith.operators.quality import apply_rules
 
-    return dedup_latest(apply_rules(typed_appointments(bronze, run_ts), APPOINTMENT_RULES),
+    return dedup_latest(apply_rules(typed_appointments(bronze, run_ts), appointment_rules()),
                         ["AppointmentID"], ["LastModifiedDate"])
 
 
 def patients_funnel(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return rule_funnel(typed_patients(bronze, run_ts), PATIENT_RULES, key=["PatientID"])
+    return rule_funnel(typed_patients(bronze, run_ts), patient_rules(), key=["PatientID"])
 
 
 def claims_funnel(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return rule_funnel(typed_claims(bronze, run_ts), CLAIM_RULES, key=["ClaimID"])
+    return rule_funnel(typed_claims(bronze, run_ts), claim_rules(), key=["ClaimID"])
 
 
 def appointments_funnel(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return rule_funnel(typed_appointments(bronze, run_ts), APPOINTMENT_RULES, key=["AppointmentID"])
+    return rule_funnel(typed_appointments(bronze, run_ts), appointment_rules(), key=["AppointmentID"])
 
 
 # --- gold --------------------------------------------------------------------

@@ -95,13 +95,13 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
                                                ws.table("bronze", "appointments"))
 
     t["silver_patients"], out.rule_counts["patients"] = write_silver(
-        hc.typed_patients(t["bronze_patients"], run_ts), hc.PATIENT_RULES, "PatientID",
+        hc.typed_patients(t["bronze_patients"], run_ts), hc.patient_rules(), "PatientID",
         ws.table("silver", "patients"), "patients")
     t["silver_claims"], out.rule_counts["claims"] = write_silver(
-        hc.typed_claims(t["bronze_claims"], run_ts), hc.CLAIM_RULES, "ClaimID",
+        hc.typed_claims(t["bronze_claims"], run_ts), hc.claim_rules(), "ClaimID",
         ws.table("silver", "claims"), "claims")
     t["silver_appointments"], out.rule_counts["appointments"] = write_silver(
-        hc.typed_appointments(t["bronze_appointments"], run_ts), hc.APPOINTMENT_RULES, "AppointmentID",
+        hc.typed_appointments(t["bronze_appointments"], run_ts), hc.appointment_rules(), "AppointmentID",
         ws.table("silver", "appointments"), "appointments")
 
     calendar = write_overwrite(hc.dim_date(t["silver_claims"], t["silver_appointments"], run_ts),

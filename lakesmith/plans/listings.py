@@ -237,15 +237,16 @@ def bronze_listings(usa: DataFrame, europe: DataFrame, apac: DataFrame) -> DataF
 
 # --- silver ------------------------------------------------------------------
 
-LISTING_RULES = [
-    Rule("null_listing_id", is_null("ListingID")),
-    Rule("invalid_price", not_positive("ListingPrice")),
-    Rule("null_city", is_null("City")),
-    Rule("null_list_date", is_null("ListDate")),
-    Rule("negative_bedrooms", F.coalesce(F.col("Bedrooms") < 0, F.lit(False))),
-    Rule("negative_bathrooms", F.coalesce(F.col("Bathrooms") < 0, F.lit(False))),
-    Rule("area_out_of_range", F.coalesce(~F.col("AreaSqFt").between(50, 50000), F.lit(False))),
-]
+def listing_rules() -> list[Rule]:
+    return [
+        Rule("null_listing_id", is_null("ListingID")),
+        Rule("invalid_price", not_positive("ListingPrice")),
+        Rule("null_city", is_null("City")),
+        Rule("null_list_date", is_null("ListDate")),
+        Rule("negative_bedrooms", F.coalesce(F.col("Bedrooms") < 0, F.lit(False))),
+        Rule("negative_bathrooms", F.coalesce(F.col("Bathrooms") < 0, F.lit(False))),
+        Rule("area_out_of_range", F.coalesce(~F.col("AreaSqFt").between(50, 50000), F.lit(False))),
+    ]
 
 SILVER_COLUMNS = LISTING_COLUMNS + ["SourceRegion", "SourceFile", "_silver_timestamp", "_quality_passed"]
 
@@ -263,7 +264,7 @@ def standardise_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def silver_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rules, standard values, then one row per listing: the latest load,
     then the greater source file, then the greater price."""
-    clean = apply_rules(standardise_listings(bronze, run_ts), LISTING_RULES)
+    clean = apply_rules(standardise_listings(bronze, run_ts), listing_rules())
     ordered = clean.select("ListingID", "_ingestion_ts", "SourceFile", "ListingPrice",
                            *[c for c in SILVER_COLUMNS if c not in ("ListingID", "SourceFile", "ListingPrice")])
     latest = dedup_latest(ordered, ["ListingID"], ["_ingestion_ts", "SourceFile", "ListingPrice"])
@@ -271,7 +272,7 @@ def silver_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def listings_funnel(bronze: DataFrame) -> DataFrame:
-    return rule_funnel(bronze, LISTING_RULES, key=["ListingID"])
+    return rule_funnel(bronze, listing_rules(), key=["ListingID"])
 
 
 # --- reports -----------------------------------------------------------------

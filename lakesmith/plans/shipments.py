@@ -27,13 +27,14 @@ SHIPMENT_COLUMNS = [
     "VesselName", "Status", "DelayReason", "DepartureDate", "EstimatedArrival", "ActualArrival", "LastModifiedDate",
 ]
 
-SHIPMENT_RULES = [
-    Rule("null_shipment_id", is_null("ShipmentID")),
-    Rule("invalid_weight", F.col("WeightKG").isNull() | (F.col("WeightKG") <= 0)),
-    Rule("departure_not_before_arrival",
-         F.col("DepartureDate").isNull() | F.col("EstimatedArrival").isNull()
-         | (F.col("DepartureDate") >= F.col("EstimatedArrival"))),
-]
+def shipment_rules() -> list[Rule]:
+    return [
+        Rule("null_shipment_id", is_null("ShipmentID")),
+        Rule("invalid_weight", F.col("WeightKG").isNull() | (F.col("WeightKG") <= 0)),
+        Rule("departure_not_before_arrival",
+             F.col("DepartureDate").isNull() | F.col("EstimatedArrival").isNull()
+             | (F.col("DepartureDate") >= F.col("EstimatedArrival"))),
+    ]
 
 # Declared limits of the source table, in characters.
 SHIPMENT_MAX_LENGTH = {
@@ -74,7 +75,7 @@ def standardise(df: DataFrame) -> DataFrame:
 
 def clean(df: DataFrame) -> DataFrame:
     """Rows passing the rules, typed and standardised."""
-    return standardise(apply_rules(df.select(*SHIPMENT_COLUMNS), SHIPMENT_RULES))
+    return standardise(apply_rules(df.select(*SHIPMENT_COLUMNS), shipment_rules()))
 
 
 def latest_per_shipment(df: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def latest_per_shipment(df: DataFrame) -> DataFrame:
 
 
 def funnel(increment: DataFrame) -> DataFrame:
-    return rule_funnel(increment, SHIPMENT_RULES)
+    return rule_funnel(increment, shipment_rules())
 
 
 def current_rows(batch: DataFrame, mark: dt.datetime, run_ts: dt.datetime) -> DataFrame:
@@ -171,7 +172,7 @@ def daily_replay(logs: DataFrame) -> DataFrame:
     per-day table, which has one row per calendar day of the data and so
     grows with the time span, not with the row count.
     """
-    tagged = tag_rules(logs.select(*SHIPMENT_COLUMNS), SHIPMENT_RULES)
+    tagged = tag_rules(logs.select(*SHIPMENT_COLUMNS), shipment_rules())
     rows = tagged.select(
         "ShipmentID", F.col("LastModifiedDate").alias("stamp"),
         F.to_date("LastModifiedDate").alias("day"), F.col("_failed_rule").isNull().alias("ok"),

@@ -51,3 +51,35 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    Functions run by ``mapInPandas`` or ``applyInPandas`` are imported by
+    module name on the executors, so their package must travel with the job:
+    it is zipped once per session into the shared folder and added with
+    ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    key = (id(spark.sparkContext), package.__name__)
+    if key in _shipped:
+        return
+    src = os.path.dirname(package.__file__)
+    base = os.path.dirname(src)
+    target = f"{shared_root(spark).replace('file:', '')}/lakesmith/pyfiles/{uuid.uuid4().hex}"
+    os.makedirs(target, exist_ok=True)
+    archive = f"{target}/{package.__name__}.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(src):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(key)
