@@ -14,7 +14,7 @@ def claim_denial_model(spark, folder):
     rows = m.denial_rows(Layers(spark, folder).silver_claims())
     train, later = m.split_by(rows, F.col("ServiceDate"))
     model = m.fit(train, m.DENIAL_FEATURES, "IsDenied")
-    model.write().overwrite().save(Workspace.for_run(spark, "models").table("models", "claim_denial"))
+    model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "claim_denial"))
     return m.score(model, later, "ClaimID", "denial_probability")
 
 
@@ -23,5 +23,5 @@ def no_show_model(spark, folder):
     rows = m.no_show_rows(Layers(spark, folder).silver_appointments())
     train, later = m.split_by(rows, F.col("ScheduledDateTime"))
     model = m.fit(train, m.NO_SHOW_FEATURES, "IsNoShow", reg=m.NO_SHOW_REG)
-    model.write().overwrite().save(Workspace.for_run(spark, "models").table("models", "no_show"))
+    model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "no_show"))
     return m.score(model, later, "AppointmentID", "no_show_probability")

@@ -23,9 +23,10 @@ def _now() -> dt.datetime:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of the input table ``name`` from ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of the input table ``name`` (``<name>*.parquet``) from ``folder``."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 

@@ -249,9 +249,26 @@ def payer_mismatch_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
     return g.withColumn("is_match", F.col("claim_payer").eqNullSafe(F.col("patient_payer")))
 
 
+# Groups whose sketch estimate is below this are counted exactly; the margin
+# covers the sketch error, so every group under 100 patients is exact.
+EXACT_BELOW = 200
+
+
 def approx_distinct_patients_by_payer(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("InsurancePayer").agg(
-        F.approx_count_distinct("PatientID", rsd=0.01).alias("approx_patients"))
+    """Distinct patients per claim payer: a HyperLogLog++ sketch (1% error)
+    for large groups, an exact distinct count for small ones.
+
+    The exact pass only reads rows of groups the sketch found small, so its
+    cost stays bounded by those groups.
+    """
+    est = claims.groupBy("InsurancePayer").agg(F.approx_count_distinct("PatientID", rsd=0.01).alias("approx"))
+    small = est.where(F.col("approx") < EXACT_BELOW).select(F.col("InsurancePayer").alias("_payer"))
+    rows = claims.where(F.col("PatientID").isNotNull())
+    in_small = rows.join(small, rows["InsurancePayer"].eqNullSafe(small["_payer"]), "left_semi")
+    exact = (in_small.select("InsurancePayer", "PatientID").distinct()
+             .groupBy(F.col("InsurancePayer").alias("_payer")).agg(F.count(F.lit(1)).alias("exact")))
+    joined = est.join(exact, est["InsurancePayer"].eqNullSafe(exact["_payer"]), "left")
+    return joined.select("InsurancePayer", F.coalesce("exact", "approx").cast("long").alias("approx_patients"))
 
 
 def approx_billed_quantiles_by_category(claims: DataFrame) -> DataFrame:

@@ -59,6 +59,16 @@ def fit(train: DataFrame, spec: FeatureSpec, label: str, reg: float = 0.01) -> P
     return _pipeline(spec, label, reg).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Save the fitted pipeline for reuse and score with the saved copy.
+
+    The saved copy carries no training summary, so scoring tasks do not hold
+    a reference to the session that fitted it.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, rows: DataFrame, key: str, out: str) -> DataFrame:
     scored = model.transform(rows)
     return scored.select(key, vector_to_array("probability")[1].alias(out))
