@@ -15,7 +15,7 @@ from lakesmith.plans import healthcare_reports as rpt
 from lakesmith.plans.healthcare_job import HealthcareInputs, refresh, write_silver
 from lakesmith.sinks.tables import write_overwrite
 from lakesmith.sources.inputs import read_input
-from lakesmith.workspace import Workspace
+from lakesmith.workspace import Workspace, materialize
 
 
 def _now() -> dt.datetime:
@@ -73,22 +73,32 @@ class Layers:
         return self._get("silver_appointments",
                          lambda: hc.silver_appointments(self.bronze_appointments(), self.run_ts))
 
+    # Gold reads silver claims and appointments several times (calendar,
+    # dimensions, fact), so they are checkpointed once, as the refresh job
+    # writes them once, instead of being recomputed by every consumer.
+
+    def gold_claims(self):
+        return self._get("gold_claims", lambda: materialize(self.silver_claims()))
+
+    def gold_appointments(self):
+        return self._get("gold_appointments", lambda: materialize(self.silver_appointments()))
+
     def dim_date(self):
-        return self._get("dim_date", lambda: hc.dim_date(self.silver_claims(), self.silver_appointments(), self.run_ts))
+        return self._get("dim_date", lambda: hc.dim_date(self.gold_claims(), self.gold_appointments(), self.run_ts))
 
     def dim_patient(self):
         return self._get("dim_patient", lambda: hc.dim_patient(self.silver_patients(), self.run_ts))
 
     def dim_provider(self):
-        return self._get("dim_provider", lambda: hc.dim_provider(self.silver_claims(), self.run_ts))
+        return self._get("dim_provider", lambda: hc.dim_provider(self.gold_claims(), self.run_ts))
 
     def dim_facility(self):
-        return self._get("dim_facility", lambda: hc.dim_facility(self.silver_claims(), self.silver_appointments(),
+        return self._get("dim_facility", lambda: hc.dim_facility(self.gold_claims(), self.gold_appointments(),
                                                                  self.run_ts))
 
     def fact_claims(self):
         return self._get("fact_claims", lambda: hc.fact_claims(
-            self.silver_claims(), self.dim_patient(), self.dim_provider(), self.dim_facility(), self.dim_date(),
+            self.gold_claims(), self.dim_patient(), self.dim_provider(), self.dim_facility(), self.dim_date(),
             self.run_ts))
 
 

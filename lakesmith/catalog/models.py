@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 
 from lakesmith.catalog.healthcare import Layers
 from lakesmith.plans import models as m
-from lakesmith.workspace import Workspace
+from lakesmith.workspace import Workspace, materialize
 
 
 def claim_denial_model(spark, folder):
-    """Fit on claims served before the split date; score the later ones."""
-    rows = m.denial_rows(Layers(spark, folder).silver_claims())
+    """Fit on claims served before the split date; score the later ones.
+
+    Each fitting stage scans its input, so the prepared rows are checkpointed
+    once rather than rebuilt from the raw table per stage.
+    """
+    rows = materialize(m.denial_rows(Layers(spark, folder).silver_claims()))
     train, later = m.split_by(rows, F.col("ServiceDate"))
     model = m.fit(train, m.DENIAL_FEATURES, "IsDenied")
     model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "claim_denial"))
@@ -20,7 +24,7 @@ def claim_denial_model(spark, folder):
 
 def no_show_model(spark, folder):
     """Fit on appointments scheduled before the split date; score the later ones."""
-    rows = m.no_show_rows(Layers(spark, folder).silver_appointments())
+    rows = materialize(m.no_show_rows(Layers(spark, folder).silver_appointments()))
     train, later = m.split_by(rows, F.col("ScheduledDateTime"))
     model = m.fit(train, m.NO_SHOW_FEATURES, "IsNoShow", reg=m.NO_SHOW_REG)
     model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "no_show"))

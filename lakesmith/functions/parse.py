@@ -24,9 +24,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters removed from both ends of parsed text.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_text_stamp(c) -> Column:
@@ -37,7 +41,8 @@ def parse_text_stamp(c) -> Column:
     gives NULL.
     """
     t = strip_ws(c)
-    iso = F.concat(F.regexp_replace(F.regexp_replace(t, "Z$", ""), " ", "T"), F.lit("Z"))
+    # After the pattern check the only 'Z' can be the last character.
+    iso = F.concat(F.translate(t, " Z", "T"), F.lit("Z"))
     return F.when(t.rlike(STAMP_PATTERN), iso.try_cast("timestamp"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.workspace import materialize
@@ -11,35 +11,28 @@ from lakesmith.workspace import materialize
 def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1..n in ascending ``natural_key`` order (binary string order).
 
-    Rows are range-partitioned on the natural key and sorted inside each
-    partition, then checkpointed so both passes below see the same partition
-    boundaries even after an executor loss.  A small per-partition count table
-    (one row per partition) gives each partition its starting offset; the key
-    is that offset plus the row's position inside the partition.  No step
-    gathers the rows in one task.  The natural key must be unique.
+    Rows are range-partitioned on the natural key, sorted inside each
+    partition and written once; output files are numbered in partition
+    order, so a file's rows all follow the rows of earlier files.  A small
+    table with one row per file gives each file its starting offset, and the
+    key is that offset plus the row's index inside its file.  No step gathers
+    the rows in one task, and the keys do not depend on how the input was
+    partitioned.  The natural key must be unique.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(
         df.repartitionByRange(n, F.col(natural_key).asc_nulls_last())
         .sortWithinPartitions(F.col(natural_key).asc_nulls_last())
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
     )
-    # monotonically_increasing_id puts the partition id in the upper 31 bits
-    # and the row's position in the lower 33 bits.
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(_running_window()) - F.col("_n")).alias("_offset"),
+    located = ranged.select(
+        "*",
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
-    keyed = ranged.join(F.broadcast(offsets), "_pid").withColumn(out, (F.col("_offset") + local + 1).cast("long"))
+    # One row per written file: bounded by the partition count, not the data.
+    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = per_file.select("_file", (F.sum("_n").over(upto) - F.col("_n")).alias("_offset"))
+    keyed = located.join(F.broadcast(offsets), "_file").withColumn(out, (F.col("_offset") + F.col("_row") + 1).cast("long"))
     return keyed.select(out, *df.columns)
-
-
-def _running_window():
-    from pyspark.sql import Window
-
-    # One row per partition: the window is over the count table only.
-    return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.workspace import materialize
+
 BUCKET_BITS = 8
 
 
@@ -38,7 +40,10 @@ def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int) -> Data
     interleaved into one Z-value, and rows are range-partitioned and sorted on
     it.  Rows close on every column land in the same file, so per-file
     min/max ranges narrow and scans can skip files.  Rows are unchanged.
+    The input is read twice (quantiles, then the rewrite), so it is
+    checkpointed once first.
     """
+    df = materialize(df)
     keyed = df.withColumns({f"_k{i}": _order_key(df, c) for i, c in enumerate(columns)})
     probs = [i / 2 ** BUCKET_BITS for i in range(1, 2 ** BUCKET_BITS)]
     cuts = keyed.approxQuantile([f"_k{i}" for i in range(len(columns))], probs, 0.001)

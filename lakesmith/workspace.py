@@ -48,9 +48,18 @@ class Workspace:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` once as a Parquet table in the shared
+    folder and reading it back.
+
+    Unlike an eager ``checkpoint()``, which computes the plan once to count
+    and again to save, this computes it once; the written files also give the
+    optimizer real sizes for later join planning, and they survive the loss
+    of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/lakesmith/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _shipped: set[tuple[int, str]] = set()
