@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import decimal_text_to_double, parse_date
 from lakesmith.functions.text import file_extension, map_values, resolve_codes, title_case
+from lakesmith.operators.conform import convert_unit, union_sources
 from lakesmith.operators.aggregate import pct, round_half_up, top_k, value_counts
 from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.quality import Rule, apply_rules, completeness, is_null, not_positive, null_counts, rule_funnel
@@ -39,6 +40,9 @@ EUROPE_COUNTRIES = {
     "IT": "Italy", "BE": "Belgium", "PT": "Portugal", "CH": "Switzerland", "AT": "Austria",
 }
 
+# Square feet per square metre.
+SQM_TO_SQFT = "10.764"
+
 # Upper-cased property types and the standard type each stands for.
 PROPERTY_TYPES = {
     "APARTMENT": "Apartment", "FLAT": "Apartment", "STUDIO": "Apartment", "CONDO": "Apartment",
@@ -177,7 +181,7 @@ def bronze_listings_usa(raw: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def bronze_listings_europe(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     status = map_values(F.lower(F.trim(F.col("status"))), {"active": "Active", "sold": "Sold"}, "Other")
-    area = round_half_up(F.col("area_sqm").try_cast("decimal(30,10)") * F.lit(10.764).cast("decimal(6,3)"), 1)
+    area = convert_unit("area_sqm", SQM_TO_SQFT, 1)
     df = raw.select(
         F.col("listing_id").alias("ListingID"),
         F.col("agent_name").alias("AgentName"),
@@ -232,7 +236,7 @@ def bronze_listings_apac(raw: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def bronze_listings(usa: DataFrame, europe: DataFrame, apac: DataFrame) -> DataFrame:
     """Bag union by column name; columns a region lacks are NULL."""
-    return usa.unionByName(europe, allowMissingColumns=True).unionByName(apac, allowMissingColumns=True)
+    return union_sources([usa, europe, apac])
 
 
 # --- silver ------------------------------------------------------------------
