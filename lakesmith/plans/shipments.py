@@ -132,7 +132,9 @@ def watermark_status(marks: DataFrame, stamps: DataFrame) -> DataFrame:
     aggregated per table first; the join is then to the control table, which
     has one row per loaded table.
     """
-    joined = stamps.join(marks.select("TableName", "LastWatermarkDate"), "TableName", "inner")
+    # The control table has one row per loaded table, so it is broadcast:
+    # joining on its few names by shuffle would send each source to one task.
+    joined = stamps.join(F.broadcast(marks.select("TableName", "LastWatermarkDate")), "TableName", "inner")
     stats = joined.groupBy("TableName").agg(
         F.min("stamp").alias("source_min"),
         F.max("stamp").alias("source_max"),
@@ -192,7 +194,9 @@ def daily_replay(logs: DataFrame) -> DataFrame:
 
     # Reading intervals: a row is read on every day from `first` to `last`.
     lookup = days.select("day", "max_clean", "next_clean_day", "last_day")
-    rejected = rows.where(~F.col("ok")).join(lookup, "day", "inner")
+    # One row per calendar day of the data: bounded by the time span, so it is
+    # broadcast rather than shuffled on a day that may hold many rows.
+    rejected = rows.where(~F.col("ok")).join(F.broadcast(lookup), "day", "inner")
     last = (F.when(F.col("max_clean") >= F.col("stamp"), F.col("day"))
             .otherwise(F.coalesce(F.col("next_clean_day"), F.col("last_day"))))
     intervals = (rejected.select(F.col("day").alias("first"), last.alias("last"))
@@ -208,8 +212,8 @@ def daily_replay(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_inserted"))
 
     zero = F.lit(0).cast("long")
-    table = (days.join(starts, "day", "left").join(ends, "day", "left")
-             .join(clean_per_day, "day", "left").join(firsts, "day", "left")
+    table = (days.join(F.broadcast(starts), "day", "left").join(F.broadcast(ends), "day", "left")
+             .join(F.broadcast(clean_per_day), "day", "left").join(F.broadcast(firsts), "day", "left")
              .fillna(0, ["starts", "ends", "rows_clean", "rows_inserted"]))
     extracted = F.sum(F.col("starts") - F.col("ends")).over(upto) + F.col("ends")
     return table.select(

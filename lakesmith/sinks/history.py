@@ -30,12 +30,15 @@ def read_as_of(history: DataFrame, keys: Sequence[str], time_col: str, ts: Colum
 
 
 def expire_history(history: DataFrame, keys: Sequence[str], time_col: str, cutoff: Column) -> DataFrame:
-    """Drop states superseded before ``cutoff``.
+    """Drop states superseded at or before ``cutoff``.
 
     A state stays when the key's next state is absent or later than the
-    cutoff, so every as-of read at or after the cutoff is unchanged.  The
-    window is per key, so work spreads over the keys.
+    cutoff: that is every state after the cutoff, plus each key's newest
+    state at or before it.  So every as-of read at or after the cutoff is
+    unchanged.  The newest-state pick is a window group limit, reduced
+    before the shuffle, so a key with many states does not load one task.
+    The time column must be unique per key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(time_col))
-    nxt = F.lead(F.col(time_col)).over(w)
-    return history.withColumn("_next", nxt).where(F.col("_next").isNull() | (F.col("_next") > cutoff)).drop("_next")
+    recent = history.where(F.col(time_col) > cutoff)
+    newest_before = dedup_latest(history.where(F.col(time_col) <= cutoff), keys, [time_col])
+    return recent.unionByName(newest_before)

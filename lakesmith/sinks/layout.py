@@ -56,8 +56,10 @@ def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int) -> Data
     for bit in range(BUCKET_BITS):
         for i in range(len(columns)):
             z = z.bitwiseOR(F.shiftleft(F.col(f"_b{i}").bitwiseAND(1 << bit), bit * (len(columns) - 1) + i))
-    out = keyed.withColumn("_z", z)
-    return (out.repartitionByRange(n_files, "_z").sortWithinPartitions("_z", *columns)
+    # A hash of the row breaks ties, so rows sharing one Z-value can still be
+    # spread over several files instead of all landing in one task.
+    out = keyed.withColumns({"_z": z, "_h": F.xxhash64(*[F.col(c) for c in df.columns])})
+    return (out.repartitionByRange(n_files, "_z", "_h").sortWithinPartitions("_z", *columns)
             .select(*df.columns))
 
 
