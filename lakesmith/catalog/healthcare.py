@@ -392,3 +392,7 @@ def layer_row_counts(spark, folder):
     }
     counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def claims_denial_reasons(spark, folder):
+    return rpt.claims_denial_reasons(Layers(spark, folder).silver_claims())

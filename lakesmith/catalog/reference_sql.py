@@ -430,6 +430,9 @@ GROUP BY 1, 2"""
   {r2(f"sum({money('BilledAmount')})", 2)} AS total_billed,
   {avg_exact('BilledAmount', 2, True)} AS avg_billed, {avg_exact('ApprovedAmount', 2, True)} AS avg_approved
 FROM {sv} GROUP BY 1"""
+    q["claims_denial_reasons"] = HC + f"""SELECT DenialReason, InsurancePayer, count(*) AS denied_claims,
+  {r2(f"sum({money('BilledAmount')})", 2)} AS total_billed, {r2(f"sum({money('DeniedAmount')})", 2)} AS total_denied
+FROM {sv} WHERE IsDenied GROUP BY 1, 2"""
     q["denial_rate_by_claim_payer"] = HC + f"""SELECT InsurancePayer, count(*) AS claims,
   count(*) FILTER (WHERE IsDenied) AS denied, {pct('count(*) FILTER (WHERE IsDenied)', 'count(*)')} AS denial_rate_pct
 FROM {sv} GROUP BY 1"""
@@ -591,6 +594,11 @@ FROM s_current GROUP BY 1, 2"""
     q["shipments_expire_history"] = S + """SELECT * EXCLUDE (nxt) FROM (
   SELECT *, lead(LastModifiedDate) OVER (PARTITION BY ShipmentID ORDER BY LastModifiedDate) AS nxt FROM s_history)
 WHERE nxt IS NULL OR nxt > TIMESTAMP '2024-12-31 23:59:59' - INTERVAL 168 HOUR"""
+    q["shipment_delay_reasons"] = S + f"""SELECT DelayReason, OriginRegion, DestinationRegion, count(*) AS shipments,
+  count(ActualArrival) AS arrived,
+  CAST(round(CAST(sum(epoch_us(ActualArrival) - epoch_us(EstimatedArrival)) AS DECIMAL(38,0))
+             / (count(ActualArrival) * 86400000000.0::DECIMAL(38,6)), 2) AS DOUBLE) AS avg_days_late
+FROM s_current WHERE Status = 'Delayed' GROUP BY 1, 2, 3"""
     q["ensure_watermark_table"] = "SELECT * FROM load_marks"
     q["watermark_status"] = f"""WITH stamps AS (
   SELECT 'ShipmentLogs' AS TableName, timezone('UTC', LastModifiedDate) AS stamp FROM shipment_logs

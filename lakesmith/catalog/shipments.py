@@ -184,3 +184,7 @@ def advance_load_marks(spark, folder):
     bronze = write_overwrite(increment, ws.table("bronze", "patients"))
     newest = bronze.agg(F.max(utc_wall_clock("LastModifiedDate"))).first()[0]
     return write_overwrite(advance_watermark(marks, "Patients", newest), ws.table("control", "load_marks"))
+
+
+def shipment_delay_reasons(spark, folder):
+    return sh.delay_reasons(_current(spark, folder))

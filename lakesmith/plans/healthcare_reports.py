@@ -276,3 +276,13 @@ def approx_billed_quantiles_by_category(claims: DataFrame) -> DataFrame:
     g = claims.groupBy("ProcedureCategory").agg(F.count(F.lit(1)).alias("claims"), q.alias("q"))
     return g.select("ProcedureCategory", "claims", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
+
+
+def claims_denial_reasons(claims: DataFrame) -> DataFrame:
+    """Denied claims, billed and denied amounts per denial reason and claim payer."""
+    denied = claims.where(F.col("IsDenied"))
+    return denied.groupBy("DenialReason", "InsurancePayer").agg(
+        F.count(F.lit(1)).alias("denied_claims"),
+        sum_money("BilledAmount").alias("total_billed"),
+        sum_money("DeniedAmount").alias("total_denied"),
+    )

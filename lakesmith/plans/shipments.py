@@ -224,3 +224,18 @@ def daily_replay(logs: DataFrame) -> DataFrame:
         (F.col("rows_clean") - F.col("rows_inserted")).cast("long").alias("rows_updated"),
         F.coalesce(F.sum("rows_inserted").over(upto), zero).cast("long").alias("table_rows"),
     )
+
+
+def delay_reasons(current: DataFrame) -> DataFrame:
+    """Delayed current shipments per delay reason and lane, with the mean
+    lateness of those that have arrived (actual minus estimated arrival, in
+    days, half up to 2 decimals)."""
+    delayed = current.where(F.col("Status") == "Delayed")
+    late = F.timestamp_diff("MICROSECOND", F.col("EstimatedArrival"), F.col("ActualArrival"))
+    g = delayed.groupBy("DelayReason", "OriginRegion", "DestinationRegion").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count(late).alias("arrived"),
+        F.try_divide(F.sum(late.cast("decimal(38,0)")), F.count(late) * F.lit(86_400_000_000)).alias("_late"),
+    )
+    return g.select("DelayReason", "OriginRegion", "DestinationRegion", "shipments", "arrived",
+                    round_half_up(F.col("_late"), 2).alias("avg_days_late"))
