@@ -35,8 +35,10 @@ class Layers:
     """Lazily built healthcare layers for reports; nothing is written except
     the checkpoints that fix the dimension keys."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_ts: dt.datetime | None = None):
-        self.spark, self.folder, self.run_ts = spark, folder, run_ts or _now()
+    def __init__(self, spark: SparkSession, folder: str, run_ts: dt.datetime | None = None, reuse: bool = False):
+        """``reuse``: the caller builds several gold tables, so silver claims
+        and appointments are written once and shared instead of recomputed."""
+        self.spark, self.folder, self.run_ts, self.reuse = spark, folder, run_ts or _now(), reuse
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -73,14 +75,19 @@ class Layers:
         return self._get("silver_appointments",
                          lambda: hc.silver_appointments(self.bronze_appointments(), self.run_ts))
 
-    # Gold reads silver claims and appointments several times (calendar,
-    # dimensions, fact), so they are checkpointed once, as the refresh job
-    # writes them once, instead of being recomputed by every consumer.
+    # The fact reads silver claims four times (calendar bounds, two
+    # dimensions, the fact itself), so with ``reuse`` they are written once,
+    # as the refresh job writes them, instead of being recomputed by every
+    # consumer.  A single consumer reads them lazily.
 
     def gold_claims(self):
+        if not self.reuse:
+            return self.silver_claims()
         return self._get("gold_claims", lambda: materialize(self.silver_claims()))
 
     def gold_appointments(self):
+        if not self.reuse:
+            return self.silver_appointments()
         return self._get("gold_appointments", lambda: materialize(self.silver_appointments()))
 
     def dim_date(self):
@@ -207,7 +214,7 @@ def dim_facility(spark: SparkSession, folder: str) -> DataFrame:
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
     from lakesmith.sinks.layout import cluster_rewrite
 
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     ws = Workspace.for_run(spark, "fact_claims")
     fact = cluster_rewrite(layers.fact_claims(), ["DiagnosisCode", "ClaimStatus", "ServiceDate"],
                            int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -245,16 +252,16 @@ def appointments_rule_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_orphan_report(spark: SparkSession, folder: str) -> DataFrame:
-    return hc.orphan_report(Layers(spark, folder).fact_claims())
+    return hc.orphan_report(Layers(spark, folder, reuse=True).fact_claims())
 
 
 def uncovered_claim_dates(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     return hc.uncovered_claim_dates(layers.silver_claims(), layers.dim_date())
 
 
 def dim_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     dims = {"dim_patient": layers.dim_patient(), "dim_provider": layers.dim_provider(),
             "dim_facility": layers.dim_facility(), "dim_date": layers.dim_date()}
     return reduce(DataFrame.unionByName, [key_uniqueness(df, name) for name, df in dims.items()])
@@ -329,26 +336,26 @@ def calendar_breakdown(spark, folder):
 
 
 def revenue_by_patient_payer(spark, folder):
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     return rpt.revenue_by_patient_payer(layers.fact_claims(), layers.dim_patient())
 
 
 def claims_by_facility(spark, folder):
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     return rpt.claims_by_facility(layers.fact_claims(), layers.dim_facility())
 
 
 def monthly_claims(spark, folder):
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     return rpt.monthly_claims(layers.fact_claims(), layers.dim_date())
 
 
 def top_claim_diagnoses(spark, folder):
-    return rpt.top_claim_diagnoses(Layers(spark, folder).fact_claims())
+    return rpt.top_claim_diagnoses(Layers(spark, folder, reuse=True).fact_claims())
 
 
 def provider_denial_scorecard(spark, folder):
-    layers = Layers(spark, folder)
+    layers = Layers(spark, folder, reuse=True)
     return rpt.provider_denial_scorecard(layers.fact_claims(), layers.dim_provider())
 
 
@@ -380,7 +387,7 @@ def layer_row_counts(spark, folder):
     from lakesmith.catalog.listings import Listings
     from lakesmith.catalog.shipments import _current
 
-    layers, listings = Layers(spark, folder), Listings(spark, folder)
+    layers, listings = Layers(spark, folder, reuse=True), Listings(spark, folder)
     tables = {
         "bronze_listings": listings.bronze(), "silver_listings": listings.silver(),
         "bronze_patients": layers.bronze_patients(), "bronze_claims": layers.bronze_claims(),
