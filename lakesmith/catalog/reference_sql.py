@@ -392,215 +392,216 @@ def _value_counts(source: str, dims: list[tuple[str, str]], name: str) -> str:
 BILLED_TOTAL = r2(f"sum({money('BilledAmount')})", 2)
 
 
-def reference_sql() -> dict[str, str]:
-    sv = "silver_claims"
-    q: dict[str, str] = {}
-    # patients
-    q["promote_patients"] = HC + "SELECT * FROM source_patients"
-    q["patient_staging_profile"] = rf"""SELECT count(*) AS total_rows, count(DISTINCT PatientID) AS distinct_ids,
+SV = "silver_claims"
+# patients
+PROMOTE_PATIENTS_SQL = HC + "SELECT * FROM source_patients"
+PATIENT_STAGING_PROFILE_SQL = rf"""SELECT count(*) AS total_rows, count(DISTINCT PatientID) AS distinct_ids,
   count(*) FILTER (WHERE PatientID IS NULL) AS null_ids,
   count(*) FILTER (WHERE Age IS NOT NULL AND NOT coalesce(regexp_matches({strip('Age')}, '^[+-]?[0-9]+$')
-      AND try_cast({strip('Age')} AS BIGINT) BETWEEN 0 AND 120, false)) AS bad_ages,
+  AND try_cast({strip('Age')} AS BIGINT) BETWEEN 0 AND 120, false)) AS bad_ages,
   count(*) FILTER (WHERE LastModifiedDate IS NULL OR trim(LastModifiedDate, ' ') = '') AS bad_marks,
   count(*) FILTER (WHERE IsActive IS NOT NULL AND upper(trim(IsActive, ' ')) NOT IN ('Y', 'N')) AS bad_flags
 FROM patient_staging"""
-    q["patients_rule_funnel"] = HC.rstrip("\n") + _funnel(
-        "sp_tagged", ["null_patient_id", "age_out_of_range", "null_last_modified"], "PatientID")
-    q["claims_rule_funnel"] = HC.rstrip("\n") + _funnel(
-        "c_tagged", ["null_claim_id", "null_patient_id", "invalid_billed", "approved_above_billed"], "ClaimID")
-    q["appointments_rule_funnel"] = HC.rstrip("\n") + _funnel(
-        "a_tagged", ["null_appointment_id", "null_patient_id", "null_scheduled_time",
-                     "negative_scheduled_duration"], "AppointmentID")
-    q["patient_mix"] = HC + _value_counts("silver_patients", [
-        ("IsActive", "CASE WHEN IsActive THEN 'true' ELSE 'false' END"), ("InsurancePayer", "InsurancePayer"),
-        ("Gender", "Gender"), ("InsuranceType", "InsuranceType")], "patients")
-    q["top_patient_diagnoses"] = HC + (
-        "SELECT * FROM (" + _top("patients DESC, PrimaryDiagnosis ASC NULLS FIRST, PrimaryDiagnosisDesc ASC NULLS FIRST",
-                                "PrimaryDiagnosis, PrimaryDiagnosisDesc, patients",
-                                "(SELECT PrimaryDiagnosis, PrimaryDiagnosisDesc, count(*) AS patients FROM source_patients GROUP BY 1, 2)", 5) + ")")
-    q["icd_validity"] = HC + """SELECT source, flag, count(*) AS rows FROM (
+PATIENTS_RULE_FUNNEL_SQL = HC.rstrip("\n") + _funnel(
+    "sp_tagged", ["null_patient_id", "age_out_of_range", "null_last_modified"], "PatientID")
+CLAIMS_RULE_FUNNEL_SQL = HC.rstrip("\n") + _funnel(
+    "c_tagged", ["null_claim_id", "null_patient_id", "invalid_billed", "approved_above_billed"], "ClaimID")
+APPOINTMENTS_RULE_FUNNEL_SQL = HC.rstrip("\n") + _funnel(
+    "a_tagged", ["null_appointment_id", "null_patient_id", "null_scheduled_time",
+                 "negative_scheduled_duration"], "AppointmentID")
+PATIENT_MIX_SQL = HC + _value_counts("silver_patients", [
+    ("IsActive", "CASE WHEN IsActive THEN 'true' ELSE 'false' END"), ("InsurancePayer", "InsurancePayer"),
+    ("Gender", "Gender"), ("InsuranceType", "InsuranceType")], "patients")
+TOP_PATIENT_DIAGNOSES_SQL = HC + (
+    "SELECT * FROM (" + _top("patients DESC, PrimaryDiagnosis ASC NULLS FIRST, PrimaryDiagnosisDesc ASC NULLS FIRST",
+                            "PrimaryDiagnosis, PrimaryDiagnosisDesc, patients",
+                            "(SELECT PrimaryDiagnosis, PrimaryDiagnosisDesc, count(*) AS patients FROM source_patients GROUP BY 1, 2)", 5) + ")")
+ICD_VALIDITY_SQL = HC + """SELECT source, flag, count(*) AS rows FROM (
   SELECT 'patients' AS source, CASE WHEN ICD10_Valid IS NULL THEN 'null' WHEN ICD10_Valid THEN 'true' ELSE 'false' END AS flag FROM silver_patients
   UNION ALL SELECT 'claims', CASE WHEN ICD10_Valid IS NULL THEN 'null' WHEN ICD10_Valid THEN 'true' ELSE 'false' END FROM silver_claims)
 GROUP BY 1, 2"""
-    # claims and appointments
-    q["bronze_claims_by_status"] = "SELECT ClaimStatus, count(*) AS claims FROM claims_raw GROUP BY 1"
-    q["top_payers"] = "SELECT * FROM (" + _top("claims DESC, InsurancePayer ASC NULLS FIRST", "InsurancePayer, claims",
-                                              "(SELECT InsurancePayer, count(*) AS claims FROM claims_raw GROUP BY 1)", 5) + ")"
-    q["claims_by_status"] = HC + f"""SELECT ClaimStatus, count(*) AS claims,
+# claims and appointments
+BRONZE_CLAIMS_BY_STATUS_SQL = "SELECT ClaimStatus, count(*) AS claims FROM claims_raw GROUP BY 1"
+TOP_PAYERS_SQL = "SELECT * FROM (" + _top("claims DESC, InsurancePayer ASC NULLS FIRST", "InsurancePayer, claims",
+                                          "(SELECT InsurancePayer, count(*) AS claims FROM claims_raw GROUP BY 1)", 5) + ")"
+CLAIMS_BY_STATUS_SQL = HC + f"""SELECT ClaimStatus, count(*) AS claims,
   {r2(f"sum({money('BilledAmount')})", 2)} AS total_billed,
   {avg_exact('BilledAmount', 2, True)} AS avg_billed, {avg_exact('ApprovedAmount', 2, True)} AS avg_approved
-FROM {sv} GROUP BY 1"""
-    q["claims_denial_reasons"] = HC + f"""SELECT DenialReason, InsurancePayer, count(*) AS denied_claims,
+FROM {SV} GROUP BY 1"""
+CLAIMS_DENIAL_REASONS_SQL = HC + f"""SELECT DenialReason, InsurancePayer, count(*) AS denied_claims,
   {r2(f"sum({money('BilledAmount')})", 2)} AS total_billed, {r2(f"sum({money('DeniedAmount')})", 2)} AS total_denied
-FROM {sv} WHERE IsDenied GROUP BY 1, 2"""
-    q["denial_rate_by_claim_payer"] = HC + f"""SELECT InsurancePayer, count(*) AS claims,
+FROM {SV} WHERE IsDenied GROUP BY 1, 2"""
+DENIAL_RATE_BY_CLAIM_PAYER_SQL = HC + f"""SELECT InsurancePayer, count(*) AS claims,
   count(*) FILTER (WHERE IsDenied) AS denied, {pct('count(*) FILTER (WHERE IsDenied)', 'count(*)')} AS denial_rate_pct
-FROM {sv} GROUP BY 1"""
-    q["claim_lag_stats"] = HC + f"""SELECT count(*) AS claims, {avg_exact('ClaimLagDays', 1, False)} AS avg_lag_days,
-  min(ClaimLagDays) AS min_lag_days, max(ClaimLagDays) AS max_lag_days FROM {sv} WHERE ClaimLagDays >= 0"""
-    q["appointment_mix"] = _value_counts("appointments_raw", [("AppointmentStatus", "AppointmentStatus"),
-                                                              ("AppointmentType", "AppointmentType")], "appointments")
-    q["appointment_status_share"] = HC + f"""SELECT AppointmentStatus, count(*) AS appointments,
+FROM {SV} GROUP BY 1"""
+CLAIM_LAG_STATS_SQL = HC + f"""SELECT count(*) AS claims, {avg_exact('ClaimLagDays', 1, False)} AS avg_lag_days,
+  min(ClaimLagDays) AS min_lag_days, max(ClaimLagDays) AS max_lag_days FROM {SV} WHERE ClaimLagDays >= 0"""
+APPOINTMENT_MIX_SQL = _value_counts("appointments_raw", [("AppointmentStatus", "AppointmentStatus"),
+                                                          ("AppointmentType", "AppointmentType")], "appointments")
+APPOINTMENT_STATUS_SHARE_SQL = HC + f"""SELECT AppointmentStatus, count(*) AS appointments,
   {pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct FROM silver_appointments GROUP BY 1"""
-    q["no_show_rate"] = HC + f"""SELECT layer, appointments, no_shows, {pct('no_shows', 'appointments')} AS no_show_pct FROM (
+NO_SHOW_RATE_SQL = HC + f"""SELECT layer, appointments, no_shows, {pct('no_shows', 'appointments')} AS no_show_pct FROM (
   SELECT 'bronze' AS layer, count(*) AS appointments, count(*) FILTER (WHERE AppointmentStatus = 'No-Show') AS no_shows FROM appointments_raw
   UNION ALL SELECT 'silver', count(*), count(*) FILTER (WHERE IsNoShow) FROM silver_appointments)"""
-    q["wait_by_type"] = HC + f"""SELECT AppointmentType, count(*) AS appointments,
+WAIT_BY_TYPE_SQL = HC + f"""SELECT AppointmentType, count(*) AS appointments,
   {avg_exact('WaitTimeMins', 1, False)} AS avg_wait_mins, {avg_exact('CopayAmount', 2, True)} AS avg_copay
 FROM silver_appointments WHERE AppointmentStatus = 'Completed' GROUP BY 1"""
-    q["telemedicine_share"] = HC + f"""SELECT IsTelemedicine, count(*) AS appointments,
+TELEMEDICINE_SHARE_SQL = HC + f"""SELECT IsTelemedicine, count(*) AS appointments,
   {pct('count(*)', 'sum(count(*)) OVER ()')} AS share_pct FROM silver_appointments GROUP BY 1"""
-    q["efficiency_summary"] = HC + f"""SELECT count(*) AS appointments, {avg_exact('EfficiencyRatio', 2, True)} AS avg_ratio,
+EFFICIENCY_SUMMARY_SQL = HC + f"""SELECT count(*) AS appointments, {avg_exact('EfficiencyRatio', 2, True)} AS avg_ratio,
   min(EfficiencyRatio) AS min_ratio, max(EfficiencyRatio) AS max_ratio FROM silver_appointments WHERE EfficiencyRatio IS NOT NULL"""
-    # calendar and gold
-    q["calendar_summary"] = HC + """SELECT count(*) AS days, min(FullDate) AS first_date, max(FullDate) AS last_date,
+# calendar and gold
+CALENDAR_SUMMARY_SQL = HC + """SELECT count(*) AS days, min(FullDate) AS first_date, max(FullDate) AS last_date,
   count(DISTINCT Year) AS years, count(*) FILTER (WHERE IsWeekend) AS weekend_days FROM dim_date"""
-    q["calendar_breakdown"] = HC + _value_counts("dim_date", [
-        ("Year", "Year"), ("IsWeekend", "CASE WHEN IsWeekend THEN 'true' ELSE 'false' END"),
-        ("FiscalQuarter", "'FY' || FiscalYear || ' Q' || FiscalQuarter")], "days")
-    q["uncovered_claim_dates"] = HC + """SELECT count(*) AS uncovered, count(*) FILTER (WHERE ServiceDate IS NULL) AS null_service_dates
+CALENDAR_BREAKDOWN_SQL = HC + _value_counts("dim_date", [
+    ("Year", "Year"), ("IsWeekend", "CASE WHEN IsWeekend THEN 'true' ELSE 'false' END"),
+    ("FiscalQuarter", "'FY' || FiscalYear || ' Q' || FiscalQuarter")], "days")
+UNCOVERED_CLAIM_DATES_SQL = HC + """SELECT count(*) AS uncovered, count(*) FILTER (WHERE ServiceDate IS NULL) AS null_service_dates
 FROM silver_claims c WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.FullDate = c.ServiceDate)"""
-    q["claims_orphan_report"] = HC + """SELECT count(*) AS facts,
+CLAIMS_ORPHAN_REPORT_SQL = HC + """SELECT count(*) AS facts,
   count(*) FILTER (WHERE PatientKey IS NULL) AS null_patient_key, count(*) FILTER (WHERE ProviderKey IS NULL) AS null_provider_key,
   count(*) FILTER (WHERE FacilityKey IS NULL) AS null_facility_key, count(*) FILTER (WHERE DateKey IS NULL) AS null_date_key,
   count(*) FILTER (WHERE PatientKey IS NULL) + count(*) FILTER (WHERE ProviderKey IS NULL)
-    + count(*) FILTER (WHERE FacilityKey IS NULL) + count(*) FILTER (WHERE DateKey IS NULL) AS null_key_total,
++ count(*) FILTER (WHERE FacilityKey IS NULL) + count(*) FILTER (WHERE DateKey IS NULL) AS null_key_total,
   count(*) FILTER (WHERE PatientKey IS NULL OR ProviderKey IS NULL OR FacilityKey IS NULL OR DateKey IS NULL) AS rows_missing_any,
   count(*) FILTER (WHERE NOT (PatientKey IS NULL OR ProviderKey IS NULL OR FacilityKey IS NULL OR DateKey IS NULL)) AS rows_with_all_keys
 FROM fact_claims"""
-    q["revenue_by_patient_payer"] = HC + f"""SELECT p.InsurancePayer, count(*) AS claims,
+REVENUE_BY_PATIENT_PAYER_SQL = HC + f"""SELECT p.InsurancePayer, count(*) AS claims,
   {r2(f"sum({money('f.BilledAmount')})", 2)} AS total_billed, {r2(f"sum({money('f.ApprovedAmount')})", 2)} AS total_approved,
   {r2(f"sum({money('f.NetRevenueAmount')})", 2)} AS total_net, {r2(f"sum({money('f.DenialImpactAmount')})", 2)} AS total_denied,
   CASE WHEN sum({money('f.BilledAmount')}) <> 0 THEN
-    ((2000 * CAST(sum({money('f.DenialImpactAmount')}) * 100 AS HUGEINT) + CAST(sum({money('f.BilledAmount')}) * 100 AS HUGEINT))
-      // (2 * CAST(sum({money('f.BilledAmount')}) * 100 AS HUGEINT))) / 10.0 END AS denial_rate_by_amount_pct
+((2000 * CAST(sum({money('f.DenialImpactAmount')}) * 100 AS HUGEINT) + CAST(sum({money('f.BilledAmount')}) * 100 AS HUGEINT))
+  // (2 * CAST(sum({money('f.BilledAmount')}) * 100 AS HUGEINT))) / 10.0 END AS denial_rate_by_amount_pct
 FROM fact_claims f JOIN dim_patient p ON p.PatientKey = f.PatientKey GROUP BY 1"""
-    q["claims_by_facility"] = HC + f"""SELECT d.FacilityState, d.FacilityType, count(*) AS claims,
+CLAIMS_BY_FACILITY_SQL = HC + f"""SELECT d.FacilityState, d.FacilityType, count(*) AS claims,
   {r2(f"sum({money('f.BilledAmount')})", 2)} AS total_billed
 FROM fact_claims f JOIN dim_facility d ON d.FacilityKey = f.FacilityKey GROUP BY 1, 2"""
-    q["monthly_claims"] = HC + f"""SELECT d.Year, d.Month, count(*) AS claims, {r2(f"sum({money('f.BilledAmount')})", 2)} AS total_billed,
+MONTHLY_CLAIMS_SQL = HC + f"""SELECT d.Year, d.Month, count(*) AS claims, {r2(f"sum({money('f.BilledAmount')})", 2)} AS total_billed,
   {r2(f"sum({money('f.DenialImpactAmount')})", 2)} AS total_denied
 FROM fact_claims f JOIN dim_date d ON d.DateKey = f.DateKey GROUP BY 1, 2 ORDER BY 1, 2"""
-    q["top_claim_diagnoses"] = HC + "SELECT * FROM (" + _top(
-        "claims DESC, DiagnosisCode ASC NULLS FIRST, DiagnosisDescription ASC NULLS FIRST",
-        "DiagnosisCode, DiagnosisDescription, claims, total_billed",
-        f"(SELECT DiagnosisCode, DiagnosisDescription, count(*) AS claims, {BILLED_TOTAL} AS total_billed FROM fact_claims GROUP BY 1, 2)", 5) + ")"
-    q["provider_denial_scorecard"] = HC + f"""SELECT d.ProviderKey, d.ProviderID, d.ProviderName, d.ProviderSpecialty,
+TOP_CLAIM_DIAGNOSES_SQL = HC + "SELECT * FROM (" + _top(
+    "claims DESC, DiagnosisCode ASC NULLS FIRST, DiagnosisDescription ASC NULLS FIRST",
+    "DiagnosisCode, DiagnosisDescription, claims, total_billed",
+    f"(SELECT DiagnosisCode, DiagnosisDescription, count(*) AS claims, {BILLED_TOTAL} AS total_billed FROM fact_claims GROUP BY 1, 2)", 5) + ")"
+PROVIDER_DENIAL_SCORECARD_SQL = HC + f"""SELECT d.ProviderKey, d.ProviderID, d.ProviderName, d.ProviderSpecialty,
   count(*) AS claims, count(*) FILTER (WHERE f.IsDenied) AS denied,
   {pct('count(*) FILTER (WHERE f.IsDenied)', 'count(*)')} AS denial_rate_pct,
   {r2(f"sum({money('f.BilledAmount')})", 2)} AS total_billed, {r2(f"sum({money('f.ApprovedAmount')})", 2)} AS total_approved
 FROM fact_claims f JOIN dim_provider d ON d.ProviderKey = f.ProviderKey GROUP BY 1, 2, 3, 4"""
-    q["patient_activity_summary"] = HC + f"""SELECT p.PatientKey, p.PatientID,
+PATIENT_ACTIVITY_SUMMARY_SQL = HC + f"""SELECT p.PatientKey, p.PatientID,
   coalesce(c.claims, 0) AS claims, coalesce(c.denied_claims, 0) AS denied_claims,
   {r2("coalesce(c.billed, 0)", 2)} AS total_billed, c.last_service_date,
   coalesce(a.appointments, 0) AS appointments, coalesce(a.no_shows, 0) AS no_shows, a.last_appointment
 FROM dim_patient p
 LEFT JOIN (SELECT PatientID, count(*) AS claims, count(*) FILTER (WHERE IsDenied) AS denied_claims,
-           sum({money('BilledAmount')}) AS billed, max(ServiceDate) AS last_service_date FROM silver_claims GROUP BY 1) c
+       sum({money('BilledAmount')}) AS billed, max(ServiceDate) AS last_service_date FROM silver_claims GROUP BY 1) c
   ON c.PatientID = p.PatientID
 LEFT JOIN (SELECT PatientID, count(*) AS appointments, count(*) FILTER (WHERE IsNoShow) AS no_shows,
-           max(ScheduledDateTime) AS last_appointment FROM silver_appointments GROUP BY 1) a ON a.PatientID = p.PatientID"""
-    q["facility_monthly_utilization"] = HC + f"""SELECT FacilityID, Year, Month, coalesce(claims, 0) AS claims,
+       max(ScheduledDateTime) AS last_appointment FROM silver_appointments GROUP BY 1) a ON a.PatientID = p.PatientID"""
+FACILITY_MONTHLY_UTILIZATION_SQL = HC + f"""SELECT FacilityID, Year, Month, coalesce(claims, 0) AS claims,
   {r2("coalesce(billed, 0)", 2)} AS total_billed, coalesce(appointments, 0) AS appointments,
   coalesce(completed, 0) AS completed, coalesce(no_shows, 0) AS no_shows
 FROM (SELECT FacilityID, CAST(year(ServiceDate) AS INTEGER) AS Year, CAST(month(ServiceDate) AS INTEGER) AS Month,
-             count(*) AS claims, sum({money('BilledAmount')}) AS billed
-      FROM silver_claims WHERE FacilityID IS NOT NULL AND ServiceDate IS NOT NULL GROUP BY 1, 2, 3) c
+         count(*) AS claims, sum({money('BilledAmount')}) AS billed
+  FROM silver_claims WHERE FacilityID IS NOT NULL AND ServiceDate IS NOT NULL GROUP BY 1, 2, 3) c
 FULL OUTER JOIN (
-      SELECT FacilityID, CAST(year(timezone('UTC', ScheduledDateTime)) AS INTEGER) AS Year,
-             CAST(month(timezone('UTC', ScheduledDateTime)) AS INTEGER) AS Month, count(*) AS appointments,
-             count(*) FILTER (WHERE AppointmentStatus = 'Completed') AS completed,
-             count(*) FILTER (WHERE IsNoShow) AS no_shows
-      FROM silver_appointments WHERE FacilityID IS NOT NULL AND ScheduledDateTime IS NOT NULL GROUP BY 1, 2, 3) a
+  SELECT FacilityID, CAST(year(timezone('UTC', ScheduledDateTime)) AS INTEGER) AS Year,
+         CAST(month(timezone('UTC', ScheduledDateTime)) AS INTEGER) AS Month, count(*) AS appointments,
+         count(*) FILTER (WHERE AppointmentStatus = 'Completed') AS completed,
+         count(*) FILTER (WHERE IsNoShow) AS no_shows
+  FROM silver_appointments WHERE FacilityID IS NOT NULL AND ScheduledDateTime IS NOT NULL GROUP BY 1, 2, 3) a
 USING (FacilityID, Year, Month)"""
-    q["payer_mismatch_claims"] = HC + """SELECT c.InsurancePayer AS claim_payer, p.InsurancePayer AS patient_payer, count(*) AS claims,
+PAYER_MISMATCH_CLAIMS_SQL = HC + """SELECT c.InsurancePayer AS claim_payer, p.InsurancePayer AS patient_payer, count(*) AS claims,
   c.InsurancePayer IS NOT DISTINCT FROM p.InsurancePayer AS is_match
 FROM silver_claims c JOIN silver_patients p ON p.PatientID = c.PatientID GROUP BY 1, 2"""
-    q["dim_key_uniqueness"] = HC + """SELECT 'dim_patient' AS dimension, count(*) AS rows, 20 AS columns, 'PatientKey' AS key_column,
+DIM_KEY_UNIQUENESS_SQL = HC + """SELECT 'dim_patient' AS dimension, count(*) AS rows, 20 AS columns, 'PatientKey' AS key_column,
   count(DISTINCT PatientKey) AS distinct_keys, count(DISTINCT PatientKey) = count(*) AS is_unique FROM dim_patient
 UNION ALL SELECT 'dim_provider', count(*), 5, 'ProviderKey', count(DISTINCT ProviderKey), count(DISTINCT ProviderKey) = count(*) FROM dim_provider
 UNION ALL SELECT 'dim_facility', count(*), 6, 'FacilityKey', count(DISTINCT FacilityKey), count(DISTINCT FacilityKey) = count(*) FROM dim_facility
 UNION ALL SELECT 'dim_date', count(*), 18, 'DateKey', count(DISTINCT DateKey), count(DISTINCT DateKey) = count(*) FROM dim_date"""
-    # listings
-    q["route_landing_files"] = """SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
+# listings
+ROUTE_LANDING_FILES_SQL = """SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
   CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.') THEN regexp_extract(path, '[^.]*$') ELSE 'unknown' END AS file_extension,
   CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.') AND regexp_extract(path, '[^.]*$') IN ('csv', 'json', 'xlsx')
-       THEN regexp_extract(path, '[^.]*$') END AS route,
+   THEN regexp_extract(path, '[^.]*$') END AS route,
   CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.') AND regexp_extract(path, '[^.]*$') IN ('csv', 'json', 'xlsx')
-       THEN 'processed' ELSE 'quarantine' END AS disposition,
+   THEN 'processed' ELSE 'quarantine' END AS disposition,
   CAST(length AS BIGINT) AS length
 FROM landing_files"""
-    q["open_quarantine"] = "SELECT * FROM quarantine_log WHERE NOT coalesce(resolved, false)"
-    for region, cte in (("usa", "usa"), ("europe", "europe"), ("apac", "apac")):
-        q[f"bronze_listings_{region}"] = B_L + (
-            f"SELECT u.*, m.modificationTime AS _ingestion_ts FROM {cte} u LEFT JOIN landing_files m ON m.path = u.SourceFile")
-    q["bronze_listings"] = B_L + "SELECT * FROM bronze_listings"
-    q["listings_rule_funnel"] = L.rstrip("\n") + _funnel(
-        "l_tagged", ["null_listing_id", "invalid_price", "null_city", "null_list_date", "negative_bedrooms",
-                     "negative_bathrooms", "area_out_of_range"], "ListingID")
-    q["listings_by_region"] = L + "SELECT SourceRegion, count(*) AS listings FROM silver_listings GROUP BY 1"
-    q["listing_mix"] = L + _value_counts("silver_listings", [("Status", "Status"), ("PropertyType", "PropertyType"),
-                                                             ("Country", "Country")], "listings")
-
-    def nn(c: str) -> str:
-        return f"CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(30,6))"
-
-    def avg0(c: str) -> str:
-        return f"CAST(round(sum({nn(c)}) / CAST(count({nn(c)}) AS DECIMAL(30,6)), 0) AS DOUBLE)"
-
-    q["listing_ranges"] = B_L + f"""SELECT SourceRegion, count(*) AS rows,
-  {r2(f"min({nn('ListingPrice')})", 0)} AS min_price, {r2(f"max({nn('ListingPrice')})", 0)} AS max_price,
-  {avg0('ListingPrice')} AS avg_price,
-  {r2(f"min({nn('AreaSqFt')})", 0)} AS min_area, {r2(f"max({nn('AreaSqFt')})", 0)} AS max_area,
-  {avg0('AreaSqFt')} AS avg_area, min(ListDate) AS first_list_date, max(ListDate) AS last_list_date
+OPEN_QUARANTINE_SQL = "SELECT * FROM quarantine_log WHERE NOT coalesce(resolved, false)"
+BRONZE_LISTINGS_USA_SQL = B_L + (
+    "SELECT u.*, m.modificationTime AS _ingestion_ts FROM usa u LEFT JOIN landing_files m ON m.path = u.SourceFile")
+BRONZE_LISTINGS_EUROPE_SQL = B_L + (
+    "SELECT u.*, m.modificationTime AS _ingestion_ts FROM europe u LEFT JOIN landing_files m ON m.path = u.SourceFile")
+BRONZE_LISTINGS_APAC_SQL = B_L + (
+    "SELECT u.*, m.modificationTime AS _ingestion_ts FROM apac u LEFT JOIN landing_files m ON m.path = u.SourceFile")
+BRONZE_LISTINGS_SQL = B_L + "SELECT * FROM bronze_listings"
+LISTINGS_RULE_FUNNEL_SQL = L.rstrip("\n") + _funnel(
+    "l_tagged", ["null_listing_id", "invalid_price", "null_city", "null_list_date", "negative_bedrooms",
+                 "negative_bathrooms", "area_out_of_range"], "ListingID")
+LISTINGS_BY_REGION_SQL = L + "SELECT SourceRegion, count(*) AS listings FROM silver_listings GROUP BY 1"
+LISTING_MIX_SQL = L + _value_counts("silver_listings", [("Status", "Status"), ("PropertyType", "PropertyType"),
+                                                         ("Country", "Country")], "listings")
+
+def _not_nan(c: str) -> str:
+    return f"CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(30,6))"
+
+def _avg0(c: str) -> str:
+    return f"CAST(round(sum({_not_nan(c)}) / CAST(count({_not_nan(c)}) AS DECIMAL(30,6)), 0) AS DOUBLE)"
+
+LISTING_RANGES_SQL = B_L + f"""SELECT SourceRegion, count(*) AS rows,
+  {r2(f"min({_not_nan('ListingPrice')})", 0)} AS min_price, {r2(f"max({_not_nan('ListingPrice')})", 0)} AS max_price,
+  {_avg0('ListingPrice')} AS avg_price,
+  {r2(f"min({_not_nan('AreaSqFt')})", 0)} AS min_area, {r2(f"max({_not_nan('AreaSqFt')})", 0)} AS max_area,
+  {_avg0('AreaSqFt')} AS avg_area, min(ListDate) AS first_list_date, max(ListDate) AS last_list_date
 FROM bronze_listings GROUP BY 1"""
-    q["price_by_type"] = L + f"SELECT PropertyType, count(*) AS listings, {avg0('ListingPrice')} AS avg_price FROM silver_listings GROUP BY 1"
-    q["price_by_region"] = L + f"""SELECT SourceRegion, count(*) AS listings, {r2(f"min({nn('ListingPrice')})", 0)} AS min_price,
-  {r2(f"max({nn('ListingPrice')})", 0)} AS max_price, {avg0('ListingPrice')} AS avg_price FROM silver_listings GROUP BY 1"""
-    q["top_city_country"] = L + "SELECT * FROM (" + _top(
-        "listings DESC, City ASC NULLS FIRST, Country ASC NULLS FIRST", "City, Country, listings",
-        "(SELECT City, Country, count(*) AS listings FROM silver_listings GROUP BY 1, 2)", 10) + ")"
-    q["top_countries"] = L + "SELECT * FROM (" + _top(
-        "listings DESC, Country ASC NULLS FIRST", "Country, listings",
-        "(SELECT Country, count(*) AS listings FROM silver_listings GROUP BY 1)", 10) + ")"
-    q["listing_null_counts"] = B_L + " UNION ALL ".join(
-        f"SELECT SourceRegion, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS rows "
-        f"FROM bronze_listings GROUP BY 1" for c in LISTING_COLS)
-    q["listing_completeness_by_region"] = L + " UNION ALL ".join(
-        f"SELECT SourceRegion, '{c}' AS column_name, count({c}) AS filled, count(*) AS rows, "
-        f"{pct(f'count({c})', 'count(*)')} AS filled_pct FROM silver_listings GROUP BY 1" for c in LISTING_COLS)
-    # shipments
-    q["shipments_pending_rows"] = f"""SELECT 'ShipmentLogs' AS table_name, {SHIP_MARK} AS mark,
+PRICE_BY_TYPE_SQL = L + f"SELECT PropertyType, count(*) AS listings, {_avg0('ListingPrice')} AS avg_price FROM silver_listings GROUP BY 1"
+PRICE_BY_REGION_SQL = L + f"""SELECT SourceRegion, count(*) AS listings, {r2(f"min({_not_nan('ListingPrice')})", 0)} AS min_price,
+  {r2(f"max({_not_nan('ListingPrice')})", 0)} AS max_price, {_avg0('ListingPrice')} AS avg_price FROM silver_listings GROUP BY 1"""
+TOP_CITY_COUNTRY_SQL = L + "SELECT * FROM (" + _top(
+    "listings DESC, City ASC NULLS FIRST, Country ASC NULLS FIRST", "City, Country, listings",
+    "(SELECT City, Country, count(*) AS listings FROM silver_listings GROUP BY 1, 2)", 10) + ")"
+TOP_COUNTRIES_SQL = L + "SELECT * FROM (" + _top(
+    "listings DESC, Country ASC NULLS FIRST", "Country, listings",
+    "(SELECT Country, count(*) AS listings FROM silver_listings GROUP BY 1)", 10) + ")"
+LISTING_NULL_COUNTS_SQL = B_L + " UNION ALL ".join(
+    f"SELECT SourceRegion, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS rows "
+    f"FROM bronze_listings GROUP BY 1" for c in LISTING_COLS)
+LISTING_COMPLETENESS_BY_REGION_SQL = L + " UNION ALL ".join(
+    f"SELECT SourceRegion, '{c}' AS column_name, count({c}) AS filled, count(*) AS rows, "
+    f"{pct(f'count({c})', 'count(*)')} AS filled_pct FROM silver_listings GROUP BY 1" for c in LISTING_COLS)
+# shipments
+SHIPMENTS_PENDING_ROWS_SQL = f"""SELECT 'ShipmentLogs' AS table_name, {SHIP_MARK} AS mark,
   count(*) FILTER (WHERE LastModifiedDate > {SHIP_MARK}) AS pending_rows FROM shipment_logs"""
-    q["shipments_extract_increment"] = f"SELECT * FROM shipment_logs WHERE LastModifiedDate > {SHIP_MARK}"
-    q["shipments_extract_window"] = (f"SELECT * FROM shipment_logs WHERE LastModifiedDate > {SHIP_MARK} "
-                                     f"AND LastModifiedDate <= (SELECT max(LastModifiedDate) FROM shipment_logs)")
-    q["shipments_rule_funnel"] = f"""WITH inc AS (SELECT *, CASE WHEN ShipmentID IS NULL THEN 1
-    WHEN WeightKG IS NULL OR WeightKG <= 0 THEN 2
-    WHEN DepartureDate IS NULL OR EstimatedArrival IS NULL OR DepartureDate >= EstimatedArrival THEN 3 END AS failed
+SHIPMENTS_EXTRACT_INCREMENT_SQL = f"SELECT * FROM shipment_logs WHERE LastModifiedDate > {SHIP_MARK}"
+SHIPMENTS_EXTRACT_WINDOW_SQL = (f"SELECT * FROM shipment_logs WHERE LastModifiedDate > {SHIP_MARK} "
+                                 f"AND LastModifiedDate <= (SELECT max(LastModifiedDate) FROM shipment_logs)")
+SHIPMENTS_RULE_FUNNEL_SQL = f"""WITH inc AS (SELECT *, CASE WHEN ShipmentID IS NULL THEN 1
+WHEN WeightKG IS NULL OR WeightKG <= 0 THEN 2
+WHEN DepartureDate IS NULL OR EstimatedArrival IS NULL OR DepartureDate >= EstimatedArrival THEN 3 END AS failed
   FROM shipment_logs WHERE LastModifiedDate > {SHIP_MARK})""" + _funnel(
-        "inc", ["null_shipment_id", "invalid_weight", "departure_not_before_arrival"], None)
-    q["shipments_by_status"] = S + "SELECT Status, count(*) AS shipments FROM s_current GROUP BY 1"
-    q["recent_shipments"] = S + "SELECT * FROM (" + _top(
-        "LastModifiedDate DESC, ShipmentID DESC", "ShipmentID, CustomerName, Status, LastModifiedDate", "s_current", 10) + ")"
-    q["shipment_lane_summary"] = S + f"""SELECT OriginRegion, DestinationRegion, count(*) AS shipments,
+    "inc", ["null_shipment_id", "invalid_weight", "departure_not_before_arrival"], None)
+SHIPMENTS_BY_STATUS_SQL = S + "SELECT Status, count(*) AS shipments FROM s_current GROUP BY 1"
+RECENT_SHIPMENTS_SQL = S + "SELECT * FROM (" + _top(
+    "LastModifiedDate DESC, ShipmentID DESC", "ShipmentID, CustomerName, Status, LastModifiedDate", "s_current", 10) + ")"
+SHIPMENT_LANE_SUMMARY_SQL = S + f"""SELECT OriginRegion, DestinationRegion, count(*) AS shipments,
   count(*) FILTER (WHERE Status = 'Delayed') AS delayed,
   CAST(round(CAST(sum(epoch_us(EstimatedArrival) - epoch_us(DepartureDate)) AS DECIMAL(38,0))
-             / (count(*) * 86400000000.0::DECIMAL(38,6)), 2) AS DOUBLE) AS avg_planned_transit_days,
+         / (count(*) * 86400000000.0::DECIMAL(38,6)), 2) AS DOUBLE) AS avg_planned_transit_days,
   {r2(f"sum({money('WeightKG')})", 2)} AS total_weight_kg
 FROM s_current GROUP BY 1, 2"""
-    q["shipments_as_of"] = S + f"""SELECT * FROM s_history WHERE LastModifiedDate <= TIMESTAMP '2024-06-30 23:59:59'
+SHIPMENTS_AS_OF_SQL = S + f"""SELECT * FROM s_history WHERE LastModifiedDate <= TIMESTAMP '2024-06-30 23:59:59'
   {latest("ShipmentID", _rest(SHIP_COLS, ["LastModifiedDate", "Status"], "ShipmentID"))}"""
-    q["shipments_expire_history"] = S + """SELECT * EXCLUDE (nxt) FROM (
+SHIPMENTS_EXPIRE_HISTORY_SQL = S + """SELECT * EXCLUDE (nxt) FROM (
   SELECT *, lead(LastModifiedDate) OVER (PARTITION BY ShipmentID ORDER BY LastModifiedDate) AS nxt FROM s_history)
 WHERE nxt IS NULL OR nxt > TIMESTAMP '2024-12-31 23:59:59' - INTERVAL 168 HOUR"""
-    q["shipment_delay_reasons"] = S + f"""SELECT DelayReason, OriginRegion, DestinationRegion, count(*) AS shipments,
+SHIPMENT_DELAY_REASONS_SQL = S + f"""SELECT DelayReason, OriginRegion, DestinationRegion, count(*) AS shipments,
   count(ActualArrival) AS arrived,
   CAST(round(CAST(sum(epoch_us(ActualArrival) - epoch_us(EstimatedArrival)) AS DECIMAL(38,0))
-             / (count(ActualArrival) * 86400000000.0::DECIMAL(38,6)), 2) AS DOUBLE) AS avg_days_late
+         / (count(ActualArrival) * 86400000000.0::DECIMAL(38,6)), 2) AS DOUBLE) AS avg_days_late
 FROM s_current WHERE Status = 'Delayed' GROUP BY 1, 2, 3"""
-    q["ensure_watermark_table"] = "SELECT * FROM load_marks"
-    q["watermark_status"] = f"""WITH stamps AS (
+ENSURE_WATERMARK_TABLE_SQL = "SELECT * FROM load_marks"
+WATERMARK_STATUS_SQL = f"""WITH stamps AS (
   SELECT 'ShipmentLogs' AS TableName, timezone('UTC', LastModifiedDate) AS stamp FROM shipment_logs
   UNION ALL SELECT 'Patients', {stamp('LastModifiedDate')} FROM patient_staging
   UNION ALL SELECT 'Claims', {stamp('LastModifiedDate')} FROM claims_raw
@@ -608,4 +609,70 @@ FROM s_current WHERE Status = 'Delayed' GROUP BY 1, 2, 3"""
 SELECT m.TableName, m.LastWatermarkDate, min(s.stamp) AS source_min, max(s.stamp) AS source_max,
   CASE WHEN count(s.TableName) > 0 THEN count(*) FILTER (WHERE s.stamp > timezone('UTC', m.LastWatermarkDate)) END AS pending_rows
 FROM load_marks m LEFT JOIN stamps s ON s.TableName = m.TableName GROUP BY 1, 2"""
-    return q
+
+
+def reference_sql() -> dict[str, str]:
+    """Every statement, by the name of the query it states."""
+    return {
+        "promote_patients": PROMOTE_PATIENTS_SQL,
+        "patient_staging_profile": PATIENT_STAGING_PROFILE_SQL,
+        "patients_rule_funnel": PATIENTS_RULE_FUNNEL_SQL,
+        "claims_rule_funnel": CLAIMS_RULE_FUNNEL_SQL,
+        "appointments_rule_funnel": APPOINTMENTS_RULE_FUNNEL_SQL,
+        "patient_mix": PATIENT_MIX_SQL,
+        "top_patient_diagnoses": TOP_PATIENT_DIAGNOSES_SQL,
+        "icd_validity": ICD_VALIDITY_SQL,
+        "bronze_claims_by_status": BRONZE_CLAIMS_BY_STATUS_SQL,
+        "top_payers": TOP_PAYERS_SQL,
+        "claims_by_status": CLAIMS_BY_STATUS_SQL,
+        "claims_denial_reasons": CLAIMS_DENIAL_REASONS_SQL,
+        "denial_rate_by_claim_payer": DENIAL_RATE_BY_CLAIM_PAYER_SQL,
+        "claim_lag_stats": CLAIM_LAG_STATS_SQL,
+        "appointment_mix": APPOINTMENT_MIX_SQL,
+        "appointment_status_share": APPOINTMENT_STATUS_SHARE_SQL,
+        "no_show_rate": NO_SHOW_RATE_SQL,
+        "wait_by_type": WAIT_BY_TYPE_SQL,
+        "telemedicine_share": TELEMEDICINE_SHARE_SQL,
+        "efficiency_summary": EFFICIENCY_SUMMARY_SQL,
+        "calendar_summary": CALENDAR_SUMMARY_SQL,
+        "calendar_breakdown": CALENDAR_BREAKDOWN_SQL,
+        "uncovered_claim_dates": UNCOVERED_CLAIM_DATES_SQL,
+        "claims_orphan_report": CLAIMS_ORPHAN_REPORT_SQL,
+        "revenue_by_patient_payer": REVENUE_BY_PATIENT_PAYER_SQL,
+        "claims_by_facility": CLAIMS_BY_FACILITY_SQL,
+        "monthly_claims": MONTHLY_CLAIMS_SQL,
+        "top_claim_diagnoses": TOP_CLAIM_DIAGNOSES_SQL,
+        "provider_denial_scorecard": PROVIDER_DENIAL_SCORECARD_SQL,
+        "patient_activity_summary": PATIENT_ACTIVITY_SUMMARY_SQL,
+        "facility_monthly_utilization": FACILITY_MONTHLY_UTILIZATION_SQL,
+        "payer_mismatch_claims": PAYER_MISMATCH_CLAIMS_SQL,
+        "dim_key_uniqueness": DIM_KEY_UNIQUENESS_SQL,
+        "route_landing_files": ROUTE_LANDING_FILES_SQL,
+        "open_quarantine": OPEN_QUARANTINE_SQL,
+        "bronze_listings_usa": BRONZE_LISTINGS_USA_SQL,
+        "bronze_listings_europe": BRONZE_LISTINGS_EUROPE_SQL,
+        "bronze_listings_apac": BRONZE_LISTINGS_APAC_SQL,
+        "bronze_listings": BRONZE_LISTINGS_SQL,
+        "listings_rule_funnel": LISTINGS_RULE_FUNNEL_SQL,
+        "listings_by_region": LISTINGS_BY_REGION_SQL,
+        "listing_mix": LISTING_MIX_SQL,
+        "listing_ranges": LISTING_RANGES_SQL,
+        "price_by_type": PRICE_BY_TYPE_SQL,
+        "price_by_region": PRICE_BY_REGION_SQL,
+        "top_city_country": TOP_CITY_COUNTRY_SQL,
+        "top_countries": TOP_COUNTRIES_SQL,
+        "listing_null_counts": LISTING_NULL_COUNTS_SQL,
+        "listing_completeness_by_region": LISTING_COMPLETENESS_BY_REGION_SQL,
+        "shipments_pending_rows": SHIPMENTS_PENDING_ROWS_SQL,
+        "shipments_extract_increment": SHIPMENTS_EXTRACT_INCREMENT_SQL,
+        "shipments_extract_window": SHIPMENTS_EXTRACT_WINDOW_SQL,
+        "shipments_rule_funnel": SHIPMENTS_RULE_FUNNEL_SQL,
+        "shipments_by_status": SHIPMENTS_BY_STATUS_SQL,
+        "recent_shipments": RECENT_SHIPMENTS_SQL,
+        "shipment_lane_summary": SHIPMENT_LANE_SUMMARY_SQL,
+        "shipments_as_of": SHIPMENTS_AS_OF_SQL,
+        "shipments_expire_history": SHIPMENTS_EXPIRE_HISTORY_SQL,
+        "shipment_delay_reasons": SHIPMENT_DELAY_REASONS_SQL,
+        "ensure_watermark_table": ENSURE_WATERMARK_TABLE_SQL,
+        "watermark_status": WATERMARK_STATUS_SQL,
+    }
