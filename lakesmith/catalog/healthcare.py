@@ -119,9 +119,11 @@ def healthcare_medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_patients(spark: SparkSession, folder: str) -> DataFrame:
-    staging = read_input(spark, folder, "patient_staging")
+    """Profile and check the staging load, then write the typed source table."""
+    from lakesmith.plans.healthcare_job import promote
+
     ws = Workspace.for_run(spark, "patients_source")
-    return write_overwrite(hc.promote_patients(staging), ws.table("source", "patients"))
+    return promote(read_input(spark, folder, "patient_staging"), ws.table("source", "patients"))
 
 
 def bronze_patients_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,9 +138,13 @@ def _partial_refresh(spark: SparkSession, folder: str, ws: Workspace) -> DataFra
     from lakesmith.sinks.tables import read_table, upsert
     from lakesmith.workspace import materialize
 
+    import logging
+
+    from lakesmith.plans.healthcare_job import promote
+
     inputs = _inputs(spark, folder)
     run_ts = _now()
-    source = write_overwrite(hc.promote_patients(inputs.patient_staging), ws.table("source", "patients"))
+    source = promote(inputs.patient_staging, ws.table("source", "patients"))
     marks = materialize(inputs.load_marks)
     mark = get_watermark(marks, "Patients")
     increment = hc.bronze_patients_increment(source, mark, run_ts)
@@ -147,8 +153,11 @@ def _partial_refresh(spark: SparkSession, folder: str, ws: Workspace) -> DataFra
     if increment.isEmpty():
         return current if current is not None else increment
     bronze = write_overwrite(materialize(upsert(current, increment, ["PatientID"])), path)
-    new_mark = bronze.agg(F.max(utc_wall_clock("LastModifiedDate"))).first()[0]
-    write_overwrite(advance_watermark(marks, "Patients", new_mark), ws.table("control", "load_marks"))
+    stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.min(utc_wall_clock("LastModifiedDate")).alias("lo"),
+                       F.max(utc_wall_clock("LastModifiedDate")).alias("hi")).first()
+    write_overwrite(advance_watermark(marks, "Patients", stats["hi"]), ws.table("control", "load_marks"))
+    logging.getLogger(__name__).info("bronze patients: %s rows, stamps %s .. %s; mark %s -> %s",
+                                     stats["rows"], stats["lo"], stats["hi"], mark, max(mark, stats["hi"]))
     return bronze
 
 

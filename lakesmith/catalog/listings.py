@@ -82,6 +82,8 @@ def bronze_listings(spark, folder):
     path = ws.table("bronze", "listings")
     for region, source in (("USA", "listings_usa"), ("Europe", "listings_europe"), ("APAC", "listings_apac")):
         job.load_region(region, layers.raw(source), layers.manifest(), path)
+        counts = read_partitioned(spark, path).groupBy("SourceRegion").count().collect()
+        job.log.info("bronze rows per region after the %s load: %s", region, {r[0]: r[1] for r in counts})
     return read_partitioned(spark, path).select(*layers.usa().columns)
 
 
@@ -121,10 +123,18 @@ def open_quarantine(spark, folder):
 
 
 def listings_run_summary(spark, folder):
+    """The run-log row of a listings run, appended to a run log and read back."""
+    import time
+
+    started = time.monotonic()
     layers = Listings(spark, folder)
     routes = ls.route_landing_files(layers.manifest())
     silver_rows = layers.silver().count()
-    return ls.run_summary(routes, silver_rows, _run_id(), job.PIPELINE, layers.run_ts, 0)
+    run_id = _run_id()
+    row = ls.run_summary(routes, silver_rows, run_id, job.PIPELINE, layers.run_ts, int(time.monotonic() - started))
+    path = Workspace.for_run(spark, "listings_log").table("audit", "pipeline_log")
+    write_append(row, path, ls.RUN_LOG_SCHEMA)
+    return spark.read.parquet(path).where(f"run_id = '{run_id}'")
 
 
 def listings_rule_funnel(spark, folder):

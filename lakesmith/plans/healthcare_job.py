@@ -62,6 +62,15 @@ def write_silver(typed: DataFrame, rules, key: str, path: str, name: str) -> tup
     return table, counts
 
 
+def promote(staging: DataFrame, path: str) -> DataFrame:
+    """Profile the staging load, report constraint violations, then write the
+    typed source table.  The staging input itself is left as it is."""
+    log.info("staging profile: %s", hc.patient_staging_profile(staging).first().asDict())
+    violations = constraint_violations(staging, hc.patient_constraints()).where("violations > 0")
+    log.info("staging constraint violations: %s", [r.asDict() for r in violations.collect()])
+    return write_overwrite(hc.promote_patients(staging), path)
+
+
 def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts: dt.datetime,
             fact_files: int | None = None) -> HealthcareResult:
     """Run the whole medallion and return every table read back from storage."""
@@ -69,10 +78,7 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
     t = out.tables
 
     # Patient source table, profiled and checked before promotion.
-    log.info("staging profile: %s", hc.patient_staging_profile(inputs.patient_staging).first().asDict())
-    violations = constraint_violations(inputs.patient_staging, hc.patient_constraints()).where("violations > 0")
-    log.info("staging constraint violations: %s", [r.asDict() for r in violations.collect()])
-    t["source_patients"] = write_overwrite(hc.promote_patients(inputs.patient_staging), ws.table("source", "patients"))
+    t["source_patients"] = promote(inputs.patient_staging, ws.table("source", "patients"))
 
     # Bronze patients: increment above the mark, upserted, then the mark advances.
     marks = materialize(inputs.load_marks)
