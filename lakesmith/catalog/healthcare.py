@@ -104,9 +104,11 @@ class Layers:
                                                                  self.run_ts))
 
     def fact_claims(self):
-        return self._get("fact_claims", lambda: hc.fact_claims(
-            self.gold_claims(), self.dim_patient(), self.dim_provider(), self.dim_facility(), self.dim_date(),
-            self.run_ts))
+        def build():
+            fact = hc.fact_claims(self.gold_claims(), self.dim_patient(), self.dim_provider(), self.dim_facility(),
+                                  self.dim_date(), self.run_ts)
+            return materialize(fact) if self.reuse else fact
+        return self._get("fact_claims", build)
 
 
 # --- jobs that write tables --------------------------------------------------

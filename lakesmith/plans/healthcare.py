@@ -27,6 +27,7 @@ from lakesmith.functions.text import fill_when, flag_equals, map_values, title_c
 from lakesmith.operators.aggregate import money, round_half_up
 from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.incremental import extract_since, mark_literal
+from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.keys import surrogate_key
 from lakesmith.operators.quality import Constraints, Rule, is_null, not_positive, rule_funnel
 
@@ -351,14 +352,15 @@ def fact_claims(claims: DataFrame, patients: DataFrame, providers: DataFrame, fa
                 dates: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One row per clean claim with four dimension keys; orphans keep a NULL key.
 
-    The dimensions are joined by their natural keys with left joins.  Spark
-    broadcasts a dimension only when its measured size is under the
-    broadcast threshold; otherwise it shuffles, and adaptive execution splits
-    a patient that holds a large share of the claims.
+    The dimensions are joined by their natural keys with left joins.  One
+    patient may hold a large share of the claims, so the patient lookup
+    splits hot keys off into a broadcast join of a bounded key list.  The
+    other dimensions are joined plainly: Spark broadcasts one whose measured
+    size is under the broadcast threshold, and otherwise shuffles with
+    adaptive skew splitting.
     """
     fact = (
-        claims
-        .join(patients.select("PatientID", "PatientKey"), "PatientID", "left")
+        skew_split_join(claims, patients.select("PatientID", "PatientKey"), "PatientID", "left")
         .join(providers.select("ProviderID", "ProviderKey"), "ProviderID", "left")
         .join(facilities.select("FacilityID", "FacilityKey"), "FacilityID", "left")
         .join(dates.select(F.col("FullDate").alias("ServiceDate"), "DateKey"), "ServiceDate", "left")

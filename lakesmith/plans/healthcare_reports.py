@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.aggregate import avg_exact, pct, round_half_up, share_of_total, sum_money, top_k, value_counts
 
 
@@ -129,7 +130,9 @@ def calendar_breakdown(dates: DataFrame) -> DataFrame:
 
 
 def revenue_by_patient_payer(fact: DataFrame, patients: DataFrame) -> DataFrame:
-    joined = fact.join(patients.select("PatientKey", "InsurancePayer"), "PatientKey", "inner")
+    """Claim amounts per patient's current payer; the patient lookup splits
+    hot patients off so one patient's claims do not load one task."""
+    joined = skew_split_join(fact, patients.select("PatientKey", "InsurancePayer"), "PatientKey", "inner")
     g = joined.groupBy("InsurancePayer").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum(F.col("BilledAmount").cast("decimal(18,2)")).alias("b"),

@@ -19,6 +19,7 @@ from lakesmith.functions.text import file_extension, map_values, resolve_codes,
 from lakesmith.operators.conform import convert_unit, union_sources
 from lakesmith.operators.aggregate import pct, round_half_up, top_k, value_counts
 from lakesmith.operators.dedup import dedup_latest
+from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.quality import Rule, apply_rules, completeness, is_null, not_positive, null_counts, rule_funnel
 
 LISTING_COLUMNS = [
@@ -143,8 +144,10 @@ def failed_run_row(spark, run_id: str, pipeline_name: str, run_ts: dt.datetime,
 # --- regional conformance ----------------------------------------------------
 
 def _with_ingestion(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each row's load time is its file's modification time.  One file may
+    hold a large share of the rows, so hot files are split off the shuffle."""
     stamps = manifest.select(F.col("path").alias("SourceFile"), F.col("modificationTime").alias("_ingestion_ts"))
-    return rows.join(stamps, "SourceFile", "left")
+    return skew_split_join(rows, stamps, "SourceFile", "left")
 
 
 def _finish(df: DataFrame, region: str, manifest: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.operators.joins import skew_split_join
 from lakesmith.plans import listings as ls
 from lakesmith.sinks.layout import cluster_rewrite
 from lakesmith.sinks.tables import read_appended, read_partitioned, replace_slice, write_append, write_overwrite
@@ -47,9 +48,10 @@ class ListingTables:
 
 
 def _routed(rows: DataFrame, routes: DataFrame, route: str) -> DataFrame:
-    """Rows of the files the router sent to ``route`` (a semi-join on the file)."""
+    """Rows of the files the router sent to ``route``.  Paths are unique, so
+    this is an inner join on the file, with hot files split off the shuffle."""
     files = routes.where(F.col("route") == route).select(F.col("path").alias("source_file"))
-    return rows.join(files, "source_file", "left_semi")
+    return skew_split_join(rows, files, "source_file", "inner")
 
 
 def load_region(region: str, rows: DataFrame, manifest: DataFrame, bronze_path: str) -> None:

@@ -129,3 +129,16 @@ def test_cluster_rewrite_keeps_rows_and_narrows_ranges(spark):
 
     assert spread(base + "/after") < spread(base + "/before")
     assert os.path.isdir(base + "/after")
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from lakesmith.operators.joins import skew_split_join
+
+    # One key holds half of the rows; some keys are NULL or missing on the right.
+    rows = [("hot", i) for i in range(500)] + [(f"k{i % 50}", i) for i in range(450)] + [(None, i) for i in range(50)]
+    left = spark.createDataFrame(rows, "k string, v int")
+    right = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(40)], "k string, key long")
+    for how in ("left", "inner"):
+        got = skew_split_join(left, right, "k", how, hot_fraction=0.1)
+        want = left.join(right, "k", how)
+        assert sorted(got.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
