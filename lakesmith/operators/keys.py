@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesmith.workspace import materialize
+from lakesmith.workspace import shared_root
 
 
 def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | None = None) -> DataFrame:
@@ -21,15 +23,16 @@ def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | N
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
-        df.repartitionByRange(n, F.col(natural_key).asc_nulls_last())
-        .sortWithinPartitions(F.col(natural_key).asc_nulls_last())
-    )
-    located = ranged.select(
-        "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    path = f"{shared_root(spark)}/lakesmith/keys/{uuid.uuid4().hex}"
+    (df.repartitionByRange(n, F.col(natural_key).asc_nulls_last())
+       .sortWithinPartitions(F.col(natural_key).asc_nulls_last())
+       .write.option("maxRecordsPerFile", 0).parquet(path))
+    ranged = spark.read.parquet(path)
+    # Files are named part-<task>-<uuid>-c<sequence>: task order, then file order.
+    name = F.col("_metadata.file_name")
+    file_order = (F.regexp_extract(name, r"^part-(\d+)", 1).cast("long") * 1_000_000
+                  + F.coalesce(F.regexp_extract(name, r"-c(\d+)", 1).try_cast("long"), F.lit(0)))
+    located = ranged.select("*", file_order.alias("_file"), F.col("_metadata.row_index").alias("_row"))
     # One row per written file: bounded by the partition count, not the data.
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)

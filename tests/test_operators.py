@@ -64,6 +64,12 @@ def test_surrogate_keys_dense_and_partition_independent(spark):
     a = {r.id: r.k for r in surrogate_key(df.repartition(7), "id", "k", partitions=5).collect()}
     b = {r.id: r.k for r in surrogate_key(df.repartition(2), "id", "k", partitions=3).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 501)) and a["ID00000"] == 1
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "37")
+    try:
+        c = {r.id: r.k for r in surrogate_key(df, "id", "k", partitions=4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert c == a
 
 
 def test_slice_replacement_is_idempotent(spark):
