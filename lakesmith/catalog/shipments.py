@@ -139,8 +139,7 @@ def shipments_cluster_rewrite(spark, folder):
     result = _run(spark, folder, "shipments_cluster")
     files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     clustered = cluster_rewrite(result.table, ["Status", "OriginPort"], files)
-    ws = Workspace(result.table_path.rsplit("/silver/", 1)[0])
-    return write_overwrite(clustered, ws.table("silver", "shipments/v3"))
+    return write_overwrite(clustered, result.table_path + "_clustered")
 
 
 def shipments_table_detail(spark, folder):

@@ -2,8 +2,8 @@
 
 Order of a run: read the mark, stage the increment as typed Parquet, stop if
 it is empty, clean and reduce it to one row per shipment, upsert into the
-current table (written to a new folder, never over the one being read), and
-only then advance the mark.  A stop before the mark update replays the same
+current table (only the hash buckets holding changed shipments are rewritten),
+and only then advance the mark.  A stop before the mark update replays the same
 increment, which the upsert absorbs.
 """
 
@@ -31,7 +31,7 @@ NOTEBOOK = "incremental_upsert"
 @dataclass
 class ShipmentLoad:
     table: DataFrame                 # current shipments, read back from storage
-    table_path: str
+    table_path: str                  # the table, partitioned by a hash bucket of ShipmentID
     marks: DataFrame                 # control table after the run
     mark_before: dt.datetime
     mark_after: dt.datetime
@@ -44,26 +44,54 @@ def stage_increment(logs: DataFrame, mark: dt.datetime, path: str) -> DataFrame:
     return write_overwrite(extract_since(logs, "LastModifiedDate", mark_literal(mark)), path)
 
 
+def bucket_of(key: str, buckets: int):
+    """Hash bucket of a key: the partition column of the current table."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_touched_buckets(spark: SparkSession, path: str, batch: DataFrame, key: str, buckets: int) -> None:
+    """Upsert ``batch`` into the bucketed table at ``path``, rewriting only the
+    buckets that hold a changed key.
+
+    The touched bucket numbers (at most ``buckets`` values) select the
+    partitions to read; the merged rows replace exactly those partitions
+    through a dynamic partition overwrite, which stages the new files and
+    swaps the partitions at commit.  Untouched buckets are not read or
+    written, so a small increment costs little on a large table.
+    """
+    batch = batch.withColumn("_bucket", bucket_of(key, buckets))
+    touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
+    current = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+    merged = upsert(current, batch, [key])
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
+
+
 def load(spark: SparkSession, logs: DataFrame, control: DataFrame, ws: Workspace, run_ts: dt.datetime,
-         table_name: str = "ShipmentLogs") -> ShipmentLoad:
+         table_name: str = "ShipmentLogs", buckets: int | None = None) -> ShipmentLoad:
     """An initial load up to the stored mark, then the increment above it."""
     started = time.monotonic()
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     marks = materialize(control)
     mark = get_watermark(marks, table_name)
 
-    initial = logs.where(F.col("LastModifiedDate") <= mark_literal(mark))
-    base_path = ws.table("silver", "shipments/v1")
-    base = write_overwrite(sh.current_rows(initial, mark, run_ts), base_path)
+    table_path = ws.table("silver", "shipments")
+    initial = sh.current_rows(logs.where(F.col("LastModifiedDate") <= mark_literal(mark)), mark, run_ts)
+    (initial.withColumn("_bucket", bucket_of("ShipmentID", buckets))
+     .write.mode("overwrite").partitionBy("_bucket").parquet(table_path))
+
+    def current() -> DataFrame:
+        return spark.read.parquet(table_path).drop("_bucket")
 
     staged = stage_increment(logs, mark, ws.table("staging", "shipment_increment"))
     if staged.isEmpty():
         log.info("no shipment changes after %s; nothing written", mark)
-        return ShipmentLoad(base, base_path, marks, mark, mark, 0, None)
+        return ShipmentLoad(current(), table_path, marks, mark, mark, 0, None)
 
     batch = materialize(sh.current_rows(staged, mark, run_ts))
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("LastModifiedDate").alias("m")).first()
-    out_path = ws.table("silver", "shipments/v2")
-    table = write_overwrite(upsert(base, batch, ["ShipmentID"]), out_path)
+    if stats["n"]:
+        merge_touched_buckets(spark, table_path, batch, "ShipmentID", buckets)
 
     new_mark = max(mark, stats["m"]) if stats["m"] is not None else mark
     marks = write_overwrite(materialize(advance_watermark(marks, table_name, new_mark)),
@@ -72,4 +100,4 @@ def load(spark: SparkSession, logs: DataFrame, control: DataFrame, ws: Workspace
                                mark, new_mark)
     log_path = ws.table("audit", "pipeline_log")
     write_append(row, log_path, sh.RUN_LOG_SCHEMA)
-    return ShipmentLoad(table, out_path, marks, mark, new_mark, stats["n"], spark.read.parquet(log_path))
+    return ShipmentLoad(current(), table_path, marks, mark, new_mark, stats["n"], spark.read.parquet(log_path))
