@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions.parse import utc_date
 from lakesmith.plans import healthcare as hc
 from lakesmith.plans import listings as ls
 from lakesmith.plans import shipments as sh
@@ -72,7 +73,7 @@ def daily_appointment_counts(spark: SparkSession, stream: DataFrame, ws: Workspa
     columns = [c for c in typed.columns if not c.startswith("_")]
     current = upsert_stream(spark, typed, "AppointmentID", ["LastModifiedDate"], columns,
                             ws.table("silver", "appointments_log"), ws.table("checkpoints", "appointments"))
-    return (current.groupBy(F.to_date("ScheduledDateTime").alias("day"), "AppointmentStatus")
+    return (current.groupBy(utc_date("ScheduledDateTime").alias("day"), "AppointmentStatus")
             .agg(F.count(F.lit(1)).alias("appointments")))
 
 

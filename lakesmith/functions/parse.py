@@ -98,3 +98,8 @@ def utc_wall_clock(c) -> Column:
     seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    return F.to_date(utc_wall_clock(c))

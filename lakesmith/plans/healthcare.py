@@ -22,6 +22,7 @@ from lakesmith.functions.parse import (
     strip_ws,
     to_double,
     to_int_truncated,
+    utc_date,
 )
 from lakesmith.functions.text import fill_when, flag_equals, map_values, title_case, yn_to_bool
 from lakesmith.operators.aggregate import money, round_half_up
@@ -292,7 +293,7 @@ def _gold(run_ts: dt.datetime) -> Column:
 def date_bounds(claims: DataFrame, appointments: DataFrame) -> DataFrame:
     """Least and greatest of claim service dates and appointment dates (one row)."""
     dates = (claims.select(F.col("ServiceDate").alias("d"))
-             .unionByName(appointments.select(F.to_date("ScheduledDateTime").alias("d"))))
+             .unionByName(appointments.select(utc_date("ScheduledDateTime").alias("d"))))
     return dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
 
 

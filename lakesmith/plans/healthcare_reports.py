@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.operators.joins import skew_split_join
+from lakesmith.functions.parse import utc_date
+
 from lakesmith.operators.aggregate import avg_exact, pct, round_half_up, share_of_total, sum_money, top_k, value_counts
+from lakesmith.operators.joins import skew_split_join
 
 
 def patient_mix(patients: DataFrame) -> DataFrame:
@@ -223,7 +225,7 @@ def facility_monthly_utilization(claims: DataFrame, appointments: DataFrame) ->
     c = (claims.where(F.col("FacilityID").isNotNull() & F.col("ServiceDate").isNotNull())
          .groupBy("FacilityID", F.year("ServiceDate").alias("Year"), F.month("ServiceDate").alias("Month"))
          .agg(F.count(F.lit(1)).alias("claims"), F.sum(F.col("BilledAmount").cast("decimal(18,2)")).alias("_billed")))
-    day = F.to_date("ScheduledDateTime")
+    day = utc_date("ScheduledDateTime")
     a = (appointments.where(F.col("FacilityID").isNotNull() & F.col("ScheduledDateTime").isNotNull())
          .groupBy("FacilityID", F.year(day).alias("Year"), F.month(day).alias("Month"))
          .agg(F.count(F.lit(1)).alias("appointments"),

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.functions.parse import utc_wall_clock
+
 SPLIT_DATE = dt.date(2024, 7, 1)
 
 
@@ -113,8 +115,8 @@ NO_SHOW_FEATURES = FeatureSpec(
 def no_show_rows(appointments: DataFrame) -> DataFrame:
     eligible = appointments.where((F.col("AppointmentStatus") == "Completed") | F.col("IsNoShow"))
     return _prepare(eligible, NO_SHOW_FEATURES, {
-        "weekday": F.dayofweek("ScheduledDateTime"),
-        "hour": F.hour("ScheduledDateTime"),
+        "weekday": F.dayofweek(utc_wall_clock("ScheduledDateTime")),
+        "hour": F.hour(utc_wall_clock("ScheduledDateTime")),
     })
 
 # Provider and facility one-hot columns are many and sparse; stronger
