@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.sinks.tables import update_where
+
 LOAD_ALL = dt.datetime(1900, 1, 1)
 
 MARKS_SCHEMA = (
@@ -63,7 +65,4 @@ def advance_watermark(control: DataFrame, table: str, batch_max: dt.datetime | N
     if batch_max is None:
         return control
     raised = F.greatest(F.col("LastWatermarkDate"), mark_literal(batch_max))
-    return control.withColumn(
-        "LastWatermarkDate",
-        F.when(F.col("TableName") == table, raised).otherwise(F.col("LastWatermarkDate")),
-    )
+    return update_where(control, F.col("TableName") == table, {"LastWatermarkDate": raised})

@@ -169,3 +169,24 @@ def test_increment_rewrites_only_touched_buckets(spark):
     assert any(before.get(d) != after[d] for d in touched)
     table = spark.read.parquet(path)
     assert table.count() == 201 and table.where("ShipmentID = 'S007'").first().v == 2
+
+
+def test_ensure_table_seeds_only_an_empty_table(spark):
+    from lakesmith.operators.incremental import MARKS_SCHEMA
+    from lakesmith.sinks.tables import ensure_table
+
+    path = tempfile.mkdtemp(prefix="control-") + "/marks"
+    seed = spark.createDataFrame([("A", dt.datetime(1900, 1, 1), None, None, dt.datetime(2025, 1, 1), None)],
+                                 MARKS_SCHEMA)
+    first = sorted(ensure_table(spark, path, MARKS_SCHEMA, seed).collect())
+    again = sorted(ensure_table(spark, path, MARKS_SCHEMA, seed.withColumn("TableName", F.lit("B"))).collect())
+    assert first == again and [r.TableName for r in first] == ["A"]
+
+
+def test_load_history_lists_newest_versions(spark):
+    from lakesmith.sinks.history import load_history
+
+    rows = [(v, i) for v in range(1, 13) for i in range(v)]
+    hist = spark.createDataFrame(rows, "_batch_id int, k int")
+    top = load_history(hist, "_batch_id", 3).orderBy("rank").collect()
+    assert [(r.rank, r._batch_id, r.rows_written) for r in top] == [(1, 12, 12), (2, 11, 11), (3, 10, 10)]
