@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.operators.incremental import get_watermark
+from lakesmith.catalog.listings import Listings
+from lakesmith.catalog.shipments import current_shipments
+from lakesmith.functions.parse import utc_wall_clock
+from lakesmith.operators.incremental import advance_watermark, get_watermark
 from lakesmith.operators.quality import constraint_violations, key_uniqueness
 from lakesmith.plans import healthcare as hc
 from lakesmith.plans import healthcare_reports as rpt
-from lakesmith.plans.healthcare_job import HealthcareInputs, refresh, write_silver
-from lakesmith.sinks.tables import write_overwrite
+from lakesmith.plans.healthcare_job import HealthcareInputs, promote, refresh, write_silver
+from lakesmith.sinks.layout import cluster_rewrite
+from lakesmith.sinks.tables import read_table, upsert, write_overwrite
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace, materialize
 
@@ -122,8 +127,6 @@ def healthcare_medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Profile and check the staging load, then write the typed source table."""
-    from lakesmith.plans.healthcare_job import promote
-
     ws = Workspace.for_run(spark, "patients_source")
     return promote(read_input(spark, folder, "patient_staging"), ws.table("source", "patients"))
 
@@ -135,15 +138,8 @@ def bronze_patients_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _partial_refresh(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
-    from lakesmith.operators.incremental import advance_watermark
-    from lakesmith.functions.parse import utc_wall_clock
-    from lakesmith.sinks.tables import read_table, upsert
-    from lakesmith.workspace import materialize
-
-    import logging
-
-    from lakesmith.plans.healthcare_job import promote
-
+    """Promote the staging load, upsert the patients changed after the mark
+    into bronze, then advance the mark."""
     inputs = _inputs(spark, folder)
     run_ts = _now()
     source = promote(inputs.patient_staging, ws.table("source", "patients"))
@@ -223,8 +219,6 @@ def dim_facility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
-    from lakesmith.sinks.layout import cluster_rewrite
-
     layers = Layers(spark, folder, reuse=True)
     ws = Workspace.for_run(spark, "fact_claims")
     fact = cluster_rewrite(layers.fact_claims(), ["DiagnosisCode", "ClaimStatus", "ServiceDate"],
@@ -232,7 +226,6 @@ def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
     table = write_overwrite(fact, ws.table("gold", "fact_claims"))
     orphans = hc.orphan_report(table).first()
     if orphans["rows_missing_any"]:
-        import logging
         logging.getLogger(__name__).warning("claims facts with missing keys: %s", orphans.asDict())
     return table
 
@@ -395,16 +388,13 @@ def approx_billed_quantiles_by_category(spark, folder):
 
 def layer_row_counts(spark, folder):
     """Row count of every bronze, silver and gold table the jobs write."""
-    from lakesmith.catalog.listings import Listings
-    from lakesmith.catalog.shipments import _current
-
     layers, listings = Layers(spark, folder, reuse=True), Listings(spark, folder)
     tables = {
         "bronze_listings": listings.bronze(), "silver_listings": listings.silver(),
         "bronze_patients": layers.bronze_patients(), "bronze_claims": layers.bronze_claims(),
         "bronze_appointments": layers.bronze_appointments(), "silver_patients": layers.silver_patients(),
         "silver_claims": layers.silver_claims(), "silver_appointments": layers.silver_appointments(),
-        "silver_shipments": _current(spark, folder), "dim_date": layers.dim_date(),
+        "silver_shipments": current_shipments(spark, folder), "dim_date": layers.dim_date(),
         "dim_patient": layers.dim_patient(), "dim_provider": layers.dim_provider(),
         "dim_facility": layers.dim_facility(), "fact_claims": layers.fact_claims(),
     }

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmith.plans import listings as ls
 from lakesmith.plans import listings_job as job
+from lakesmith.sinks.layout import cluster_rewrite
 from lakesmith.sinks.tables import read_partitioned, write_append, write_overwrite
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace
@@ -88,8 +90,6 @@ def bronze_listings(spark, folder):
 
 
 def silver_listings(spark, folder):
-    from lakesmith.sinks.layout import cluster_rewrite
-
     ws = Workspace.for_run(spark, "silver_listings")
     silver = Listings(spark, folder).silver()
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,8 +124,6 @@ def open_quarantine(spark, folder):
 
 def listings_run_summary(spark, folder):
     """The run-log row of a listings run, appended to a run log and read back."""
-    import time
-
     started = time.monotonic()
     layers = Listings(spark, folder)
     routes = ls.route_landing_files(layers.manifest())

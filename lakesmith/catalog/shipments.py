@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import utc_wall_clock
@@ -43,7 +43,7 @@ def _mark(spark, folder) -> dt.datetime:
     return get_watermark(read_input(spark, folder, "load_marks"), "ShipmentLogs")
 
 
-def _current(spark, folder) -> DataFrame:
+def current_shipments(spark, folder) -> DataFrame:
     """The current table as the incremental job leaves it, built lazily:
     the latest clean row of every shipment."""
     return sh.current_rows(_logs(spark, folder), _mark(spark, folder), _now())
@@ -92,15 +92,15 @@ def shipments_rule_funnel(spark, folder):
 
 
 def shipments_by_status(spark, folder):
-    return sh.by_status(_current(spark, folder))
+    return sh.by_status(current_shipments(spark, folder))
 
 
 def recent_shipments(spark, folder):
-    return sh.recent(_current(spark, folder))
+    return sh.recent(current_shipments(spark, folder))
 
 
 def shipment_lane_summary(spark, folder):
-    return sh.lane_summary(_current(spark, folder))
+    return sh.lane_summary(current_shipments(spark, folder))
 
 
 def shipments_constraint_check(spark, folder):
@@ -117,7 +117,6 @@ def shipments_history_versions(spark, folder):
         F.col("batch_date").alias("version_date"),
         (F.col("rows_inserted") + F.col("rows_updated")).alias("rows_written"))
     top = written.orderBy(F.col("version_date").desc()).limit(10)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(F.col("version_date").desc())).cast("int").alias("rank"),
                       "version_date", "rows_written")
 
@@ -186,4 +185,4 @@ def advance_load_marks(spark, folder):
 
 
 def shipment_delay_reasons(spark, folder):
-    return sh.delay_reasons(_current(spark, folder))
+    return sh.delay_reasons(current_shipments(spark, folder))

@@ -30,7 +30,7 @@ from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.incremental import extract_since, mark_literal
 from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.keys import surrogate_key
-from lakesmith.operators.quality import Constraints, Rule, is_null, not_positive, rule_funnel
+from lakesmith.operators.quality import Constraints, Rule, apply_rules, is_null, not_positive, rule_funnel
 
 PATIENT_COLUMNS = [
     "PatientID", "MRN", "FirstName", "LastName", "DateOfBirth", "Age", "Gender", "SSN", "PhoneNumber", "Email",
@@ -188,8 +188,6 @@ def typed_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def silver_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    from lakesmith.operators.quality import apply_rules
-
     return dedup_latest(apply_rules(typed_patients(bronze, run_ts), patient_rules()), ["PatientID"], ["LastModifiedDate"])
 
 
@@ -225,8 +223,6 @@ def typed_claims(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def silver_claims(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    from lakesmith.operators.quality import apply_rules
-
     return dedup_latest(apply_rules(typed_claims(bronze, run_ts), claim_rules()), ["ClaimID"], ["LastModifiedDate"])
 
 
@@ -266,8 +262,6 @@ def typed_appointments(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def silver_appointments(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    from lakesmith.operators.quality import apply_rules
-
     return dedup_latest(apply_rules(typed_appointments(bronze, run_ts), appointment_rules()),
                         ["AppointmentID"], ["LastModifiedDate"])
 

@@ -9,8 +9,10 @@ error, because a machine-local folder would not be shared.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +75,6 @@ def ship_package(spark: SparkSession, package) -> None:
     it is zipped once per session into the shared folder and added with
     ``addPyFile``.
     """
-    import os
-    import zipfile
-
     key = (id(spark.sparkContext), package.__name__)
     if key in _shipped:
         return
