@@ -196,3 +196,22 @@ def test_silver_plans_stay_on_the_jvm(spark, small):
     for df in (layers.silver_claims(), layers.silver_patients(), layers.silver_appointments()):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_router_stream_restart_routes_each_file_once(spark, small):
+    src = _split_into_files(spark, os.path.join(small, "landing_files.parquet"), "landing_files", 3)
+    live = tempfile.mkdtemp(prefix="router-live-")
+    files = sorted(os.listdir(src))
+    ws = Workspace.for_run(spark, "test_router")
+    shutil.copy(os.path.join(src, files[0]), live)
+    streams.landing_router(spark, streams.read_stream(spark, live, "landing_files"), ws, "stream-test")
+    for f in files[1:]:
+        shutil.copy(os.path.join(src, f), live)
+    # The first file arrives again under a new name: its paths must not be routed twice.
+    shutil.copy(os.path.join(src, files[0]), os.path.join(live, "landing_files_again.parquet"))
+    routed = streams.landing_router(spark, streams.read_stream(spark, live, "landing_files"), ws, "stream-test")
+    want = listings.route_landing_files(spark, small)
+    assert routed.count() == want.count() and routed.exceptAll(want).count() == 0
+    quarantine = spark.read.parquet(ws.table("audit", "quarantine_log"))
+    assert quarantine.count() == want.where("disposition = 'quarantine'").count()
+    assert quarantine.select("quarantine_id").distinct().count() == quarantine.count()
