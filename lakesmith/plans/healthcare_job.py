@@ -81,7 +81,9 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
     t["source_patients"] = promote(inputs.patient_staging, ws.table("source", "patients"))
 
     # Bronze patients: increment above the mark, upserted, then the mark advances.
-    marks = materialize(inputs.load_marks)
+    # The control table kept by earlier runs wins over the seed marks given.
+    stored = read_table(spark, ws.table("control", "load_marks"))
+    marks = materialize(stored if stored is not None else inputs.load_marks)
     mark = get_watermark(marks, "Patients")
     increment = hc.bronze_patients_increment(t["source_patients"], mark, run_ts)
     bronze_path = ws.table("bronze", "patients")

@@ -215,3 +215,18 @@ def test_router_stream_restart_routes_each_file_once(spark, small):
     quarantine = spark.read.parquet(ws.table("audit", "quarantine_log"))
     assert quarantine.count() == want.where("disposition = 'quarantine'").count()
     assert quarantine.select("quarantine_id").distinct().count() == quarantine.count()
+
+
+def test_refresh_rerun_leaves_every_table_equal(spark, small):
+    from lakesmith.plans.healthcare_job import refresh
+
+    ws = Workspace.for_run(spark, "test_refresh")
+    inputs = healthcare._inputs(spark, small)
+    run = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    first = {k: sorted(v.collect()) for k, v in refresh(spark, inputs, ws, run).tables.items()
+             if k in ("bronze_patients", "silver_patients", "dim_patient", "dim_provider", "fact_claims")}
+    again = refresh(spark, inputs, ws, run)
+    for name, rows in first.items():
+        assert sorted(again.tables[name].collect()) == rows, name
+    marks = {r.TableName: r.LastWatermarkDate for r in again.marks.collect()}
+    assert marks["Patients"] > dt.datetime(1900, 1, 1)
