@@ -221,8 +221,7 @@ def dim_facility(spark: SparkSession, folder: str) -> DataFrame:
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, reuse=True)
     ws = Workspace.for_run(spark, "fact_claims")
-    fact = cluster_rewrite(layers.fact_claims(), ["DiagnosisCode", "ClaimStatus", "ServiceDate"],
-                           int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fact = cluster_rewrite(layers.fact_claims(), ["DiagnosisCode", "ClaimStatus", "ServiceDate"])
     table = write_overwrite(fact, ws.table("gold", "fact_claims"))
     orphans = hc.orphan_report(table).first()
     if orphans["rows_missing_any"]:

@@ -92,8 +92,7 @@ def bronze_listings(spark, folder):
 def silver_listings(spark, folder):
     ws = Workspace.for_run(spark, "silver_listings")
     silver = Listings(spark, folder).silver()
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"], files),
+    return write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"]),
                            ws.table("silver", "listings"))
 
 

@@ -136,8 +136,7 @@ def shipments_expire_history(spark, folder, now: dt.datetime = EXPIRY_NOW, hours
 
 def shipments_cluster_rewrite(spark, folder):
     result = _run(spark, folder, "shipments_cluster")
-    files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
-    clustered = cluster_rewrite(result.table, ["Status", "OriginPort"], files)
+    clustered = cluster_rewrite(result.table, ["Status", "OriginPort"])
     return write_overwrite(clustered, result.table_path + "_clustered")
 
 

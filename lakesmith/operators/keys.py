@@ -22,9 +22,12 @@ def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | N
     partitioned.  The natural key must be unique.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(natural_key).asc_nulls_last()
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions of a small input; merging keeps the order, so keys stay dense.
+    ranged_df = df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order)
     path = f"{shared_root(spark)}/lakesmith/keys/{uuid.uuid4().hex}"
-    (df.repartitionByRange(n, F.col(natural_key).asc_nulls_last())
+    (ranged_df
        .sortWithinPartitions(F.col(natural_key).asc_nulls_last())
        .write.option("maxRecordsPerFile", 0).parquet(path))
     ranged = spark.read.parquet(path)

@@ -123,8 +123,7 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
 
     fact = hc.fact_claims(t["silver_claims"], t["dim_patient"], t["dim_provider"], t["dim_facility"],
                           t["dim_date"], run_ts)
-    files = fact_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    t["fact_claims"] = write_overwrite(cluster_rewrite(fact, ["DiagnosisCode", "ClaimStatus", "ServiceDate"], files),
+    t["fact_claims"] = write_overwrite(cluster_rewrite(fact, ["DiagnosisCode", "ClaimStatus", "ServiceDate"], fact_files),
                                        ws.table("gold", "fact_claims"))
 
     orphans = hc.orphan_report(t["fact_claims"]).first().asDict()

@@ -73,8 +73,8 @@ def run(spark: SparkSession, sources: ListingSources, tables: ListingTables, run
         log.info("bronze rows per region: %s",
                  {r["SourceRegion"]: r["count"] for r in bronze.groupBy("SourceRegion").count().collect()})
         silver = ls.silver_listings(bronze, run_ts)
-        files = cluster_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        silver = write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"], files), tables.silver)
+        silver = write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"], cluster_files),
+                                 tables.silver)
         summary = ls.run_summary(routes, silver.count(), run_id, PIPELINE, run_ts,
                                  int(time.monotonic() - started))
         write_append(summary, tables.run_log, ls.RUN_LOG_SCHEMA)

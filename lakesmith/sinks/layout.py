@@ -32,8 +32,10 @@ def _below(key: Column):
     return lambda x: x < key
 
 
-def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int) -> DataFrame:
-    """Reorder rows on a Z-order curve over ``columns`` into ``n_files`` files.
+def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int | None = None,
+                    rows_per_file: int = 1_000_000) -> DataFrame:
+    """Reorder rows on a Z-order curve over ``columns`` into ``n_files`` files
+    (by default one per ``rows_per_file`` rows).
 
     Each column is cut into 2**8 buckets at approximate quantiles (a bounded
     list computed by one distributed pass), the bucket numbers' bits are
@@ -44,6 +46,9 @@ def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int) -> Data
     checkpointed once first.
     """
     df = materialize(df)
+    if n_files is None:
+        # Counting the written input reads only Parquet footers.
+        n_files = max(1, -(-df.count() // rows_per_file))
     keyed = df.withColumns({f"_k{i}": _order_key(df, c) for i, c in enumerate(columns)})
     probs = [i / 2 ** BUCKET_BITS for i in range(1, 2 ** BUCKET_BITS)]
     cuts = keyed.approxQuantile([f"_k{i}" for i in range(len(columns))], probs, 0.001)
