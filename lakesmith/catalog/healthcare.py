@@ -132,9 +132,8 @@ def promote_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_patients_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace.for_run(spark, "bronze_patients")
-    result = _partial_refresh(spark, folder, ws)
-    return result
+    """Patients changed after the stored mark, upserted into bronze."""
+    return _partial_refresh(spark, folder, Workspace.for_run(spark, "bronze_patients"))
 
 
 def _partial_refresh(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
