@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesmith.plans import listings as ls
 from lakesmith.plans import listings_job as job
-from lakesmith.sinks.layout import cluster_rewrite
 from lakesmith.sinks.tables import read_partitioned, write_append, write_overwrite
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace
@@ -91,9 +90,8 @@ def bronze_listings(spark, folder):
 
 def silver_listings(spark, folder):
     ws = Workspace.for_run(spark, "silver_listings")
-    silver = Listings(spark, folder).silver()
-    return write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"]),
-                           ws.table("silver", "listings"))
+    layers = Listings(spark, folder)
+    return job.write_silver(layers.bronze(), layers.run_ts, ws.table("silver", "listings"))
 
 
 def listings_landing_to_silver(spark, folder):

@@ -268,16 +268,20 @@ def standardise_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     })
 
 
-def silver_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Rules, standard values, then one row per listing: the latest load,
-    then the greater source file, then the greater price."""
-    clean = apply_rules(standardise_listings(bronze, run_ts), listing_rules())
+def latest_listings(clean: DataFrame) -> DataFrame:
+    """One row per listing: the latest load, then the greater source file,
+    then the greater price, then the remaining columns in order."""
     ordered = clean.select("ListingID", "_ingestion_ts", "SourceFile", "ListingPrice",
                            *[c for c in SILVER_COLUMNS if c not in ("ListingID", "SourceFile", "ListingPrice")])
     latest = dedup_latest(ordered, ["ListingID"], ["_ingestion_ts", "SourceFile", "ListingPrice"])
     return latest.select(*SILVER_COLUMNS)
 
 
+def silver_listings(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Rules, standard values, then one row per listing."""
+    return latest_listings(apply_rules(standardise_listings(bronze, run_ts), listing_rules()))
+
+
 def listings_funnel(bronze: DataFrame) -> DataFrame:
     return rule_funnel(bronze, listing_rules(), key=["ListingID"])
 

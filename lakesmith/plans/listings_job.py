@@ -12,10 +12,11 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.operators.joins import skew_split_join
+from lakesmith.operators.quality import tag_rules
 from lakesmith.plans import listings as ls
 from lakesmith.sinks.layout import cluster_rewrite
 from lakesmith.sinks.tables import read_appended, read_partitioned, replace_slice, write_append, write_overwrite
@@ -59,6 +60,27 @@ def load_region(region: str, rows: DataFrame, manifest: DataFrame, bronze_path:
     replace_slice(conform[region](rows, manifest), bronze_path, "SourceRegion", region)
 
 
+def write_silver(bronze: DataFrame, run_ts: dt.datetime, path: str, cluster_files: int | None = None) -> DataFrame:
+    """Build silver listings, clustered by country, status and type, and log
+    the rows dropped by each rule, counted on the same pass as the write."""
+    rules = ls.listing_rules()
+    tagged = tag_rules(ls.standardise_listings(bronze, run_ts), rules)
+    by_rule = Observation("listing_rules")
+    tagged = tagged.observe(by_rule, F.count(F.lit(1)).alias("input"),
+                            *[F.count_if(F.col("_failed_rule") == i).alias(r.name) for i, r in enumerate(rules, 1)])
+    passed = tagged.where(F.col("_failed_rule").isNull()).drop("_failed_rule")
+    kept = Observation("listing_kept")
+    passed = passed.observe(kept, F.count(F.lit(1)).alias("passed"))
+    silver = write_overwrite(cluster_rewrite(ls.latest_listings(passed), ["Country", "Status", "PropertyType"],
+                                             cluster_files), path)
+    counts = dict(by_rule.get)
+    written = silver.count()
+    counts["duplicate"] = kept.get["passed"] - written
+    counts["output"] = written
+    log.info("listing rule counts: %s", counts)
+    return silver
+
+
 def run(spark: SparkSession, sources: ListingSources, tables: ListingTables, run_id: str,
         run_ts: dt.datetime, cluster_files: int | None = None) -> DataFrame:
     """Run the job; on failure a Failed row is logged and the error re-raised."""
@@ -72,9 +94,7 @@ def run(spark: SparkSession, sources: ListingSources, tables: ListingTables, run
         bronze = read_partitioned(spark, tables.bronze)
         log.info("bronze rows per region: %s",
                  {r["SourceRegion"]: r["count"] for r in bronze.groupBy("SourceRegion").count().collect()})
-        silver = ls.silver_listings(bronze, run_ts)
-        silver = write_overwrite(cluster_rewrite(silver, ["Country", "Status", "PropertyType"], cluster_files),
-                                 tables.silver)
+        silver = write_silver(bronze, run_ts, tables.silver, cluster_files)
         summary = ls.run_summary(routes, silver.count(), run_id, PIPELINE, run_ts,
                                  int(time.monotonic() - started))
         write_append(summary, tables.run_log, ls.RUN_LOG_SCHEMA)
