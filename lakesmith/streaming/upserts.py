@@ -56,3 +56,13 @@ def upsert_stream(spark: SparkSession, stream: DataFrame, key: str, order: Seque
     """Run the keyed upsert stream and return the current table."""
     run_to_completion(latest_per_key(stream, key, order, columns), epoch_writer(table_path), checkpoint)
     return current_view(spark, table_path, key)
+
+
+def compact(spark: SparkSession, log_path: str, key: str, out_path: str) -> DataFrame:
+    """Write the current view of a change log to ``out_path`` as one epoch.
+
+    Readers can switch to the compacted folder, and the stream can keep
+    appending epochs after it; the log itself is left as it is.
+    """
+    current_view(spark, log_path, key).write.mode("overwrite").parquet(f"{out_path}/_epoch=0")
+    return current_view(spark, out_path, key)

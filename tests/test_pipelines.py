@@ -230,3 +230,20 @@ def test_refresh_rerun_leaves_every_table_equal(spark, small):
         assert sorted(again.tables[name].collect()) == rows, name
     marks = {r.TableName: r.LastWatermarkDate for r in again.marks.collect()}
     assert marks["Patients"] > dt.datetime(1900, 1, 1)
+
+
+def test_written_silver_listings_equal_the_lazy_build(spark, small):
+    written = listings.silver_listings(spark, small).drop("_silver_timestamp")
+    lazy = listings.Listings(spark, small).silver().drop("_silver_timestamp")
+    assert written.exceptAll(lazy).count() == 0 and lazy.exceptAll(written).count() == 0
+
+
+def test_compacted_change_log_keeps_the_current_view(spark):
+    from lakesmith.streaming.upserts import compact, current_view
+
+    log = tempfile.mkdtemp(prefix="changelog-")
+    for epoch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", 4)]]):
+        spark.createDataFrame(rows, "k string, v int").write.parquet(f"{log}/_epoch={epoch}")
+    want = sorted(current_view(spark, log, "k").collect())
+    out = tempfile.mkdtemp(prefix="compacted-") + "/t"
+    assert sorted(compact(spark, log, "k", out).collect()) == want == [("a", 2), ("b", 4), ("c", 3)]
