@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,40 +78,47 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
     out = HealthcareResult()
     t = out.tables
 
-    # Patient source table, profiled and checked before promotion.
-    t["source_patients"] = promote(inputs.patient_staging, ws.table("source", "patients"))
-
-    # Bronze patients: increment above the mark, upserted, then the mark advances.
-    # The control table kept by earlier runs wins over the seed marks given.
-    stored = read_table(spark, ws.table("control", "load_marks"))
-    marks = materialize(stored if stored is not None else inputs.load_marks)
-    mark = get_watermark(marks, "Patients")
-    increment = hc.bronze_patients_increment(t["source_patients"], mark, run_ts)
-    bronze_path = ws.table("bronze", "patients")
-    current = read_table(spark, bronze_path)
-    if increment.isEmpty():
-        log.info("no patient changes after %s", mark)
-        t["bronze_patients"] = current if current is not None else increment
-    else:
-        merged = materialize(upsert(current, increment, ["PatientID"]))
-        t["bronze_patients"] = write_overwrite(merged, bronze_path)
-        new_mark = t["bronze_patients"].agg(F.max(utc_wall_clock("LastModifiedDate"))).first()[0]
-        marks = materialize(advance_watermark(marks, "Patients", new_mark))
-    out.marks = write_overwrite(marks, ws.table("control", "load_marks"))
-
-    t["bronze_claims"] = write_overwrite(hc.bronze_claims(inputs.claims_raw, run_ts), ws.table("bronze", "claims"))
-    t["bronze_appointments"] = write_overwrite(hc.bronze_appointments(inputs.appointments_raw, run_ts),
-                                               ws.table("bronze", "appointments"))
-
-    t["silver_patients"], out.rule_counts["patients"] = write_silver(
-        hc.typed_patients(t["bronze_patients"], run_ts), hc.patient_rules(), "PatientID",
-        ws.table("silver", "patients"), "patients")
-    t["silver_claims"], out.rule_counts["claims"] = write_silver(
-        hc.typed_claims(t["bronze_claims"], run_ts), hc.claim_rules(), "ClaimID",
-        ws.table("silver", "claims"), "claims")
-    t["silver_appointments"], out.rule_counts["appointments"] = write_silver(
-        hc.typed_appointments(t["bronze_appointments"], run_ts), hc.appointment_rules(), "AppointmentID",
-        ws.table("silver", "appointments"), "appointments")
+    # The patient, claim and appointment chains are independent until the
+    # calendar, so their jobs are submitted from three threads and share the
+    # cluster; the gold tables that combine them are built afterwards.
+    def patients() -> None:
+        t["source_patients"] = promote(inputs.patient_staging, ws.table("source", "patients"))
+        # The control table kept by earlier runs wins over the seed marks given.
+        stored = read_table(spark, ws.table("control", "load_marks"))
+        marks = materialize(stored if stored is not None else inputs.load_marks)
+        mark = get_watermark(marks, "Patients")
+        increment = hc.bronze_patients_increment(t["source_patients"], mark, run_ts)
+        bronze_path = ws.table("bronze", "patients")
+        current = read_table(spark, bronze_path)
+        if increment.isEmpty():
+            log.info("no patient changes after %s", mark)
+            t["bronze_patients"] = current if current is not None else increment
+        else:
+            merged = materialize(upsert(current, increment, ["PatientID"]))
+            t["bronze_patients"] = write_overwrite(merged, bronze_path)
+            new_mark = t["bronze_patients"].agg(F.max(utc_wall_clock("LastModifiedDate"))).first()[0]
+            marks = materialize(advance_watermark(marks, "Patients", new_mark))
+        out.marks = write_overwrite(marks, ws.table("control", "load_marks"))
+        t["silver_patients"], out.rule_counts["patients"] = write_silver(
+            hc.typed_patients(t["bronze_patients"], run_ts), hc.patient_rules(), "PatientID",
+            ws.table("silver", "patients"), "patients")
+
+    def claims() -> None:
+        t["bronze_claims"] = write_overwrite(hc.bronze_claims(inputs.claims_raw, run_ts), ws.table("bronze", "claims"))
+        t["silver_claims"], out.rule_counts["claims"] = write_silver(
+            hc.typed_claims(t["bronze_claims"], run_ts), hc.claim_rules(), "ClaimID",
+            ws.table("silver", "claims"), "claims")
+
+    def appointments() -> None:
+        t["bronze_appointments"] = write_overwrite(hc.bronze_appointments(inputs.appointments_raw, run_ts),
+                                                   ws.table("bronze", "appointments"))
+        t["silver_appointments"], out.rule_counts["appointments"] = write_silver(
+            hc.typed_appointments(t["bronze_appointments"], run_ts), hc.appointment_rules(), "AppointmentID",
+            ws.table("silver", "appointments"), "appointments")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for done in [pool.submit(patients), pool.submit(claims), pool.submit(appointments)]:
+            done.result()
 
     calendar = write_overwrite(hc.dim_date(t["silver_claims"], t["silver_appointments"], run_ts),
                                ws.table("silver", "dim_date"))
