@@ -72,22 +72,19 @@ def ship_package(spark: SparkSession, package) -> None:
 
     Functions run by ``mapInPandas`` or ``applyInPandas`` are imported by
     module name on the executors, so their package must travel with the job:
-    it is zipped once per session into the shared folder and added with
-    ``addPyFile``.
+    once per session it is zipped and handed to Spark, which sends the archive
+    to every executor, including those that join later.
     """
     key = (id(spark.sparkContext), package.__name__)
     if key in _shipped:
         return
     src = os.path.dirname(package.__file__)
-    base = os.path.dirname(src)
-    target = f"{shared_root(spark).replace('file:', '')}/lakesmith/pyfiles/{uuid.uuid4().hex}"
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/{package.__name__}.zip"
+    archive = os.path.join(tempfile.mkdtemp(prefix="lakesmith-package-"), f"{package.__name__}.zip")
     with zipfile.ZipFile(archive, "w") as z:
         for folder, _, files in os.walk(src):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    z.write(full, os.path.relpath(full, base))
+                    z.write(full, os.path.relpath(full, os.path.dirname(src)))
     spark.sparkContext.addPyFile(archive)
     _shipped.add(key)
