@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.llm.language import held_out, identify_languages, learn_profiles
+from lakesmith.llm.mixing import count_words, mix_documents, smoothed_shares, topic_of
 from lakesmith.llm.packing import pack_documents, read_ranks
 from lakesmith.llm.quality import judge_quality
+from lakesmith.llm.secrets import scan_secrets, starter_findings, train_forest
 from lakesmith.llm.sharding import shard_documents
 from lakesmith.llm.simhash import simhash_groups
 from lakesmith.sources.inputs import read_input
 
+#: How far the mixture keeps natural shares (1) or evens them out (0).
+EVENNESS = {"source": 0.85, "lang": 0.85, "topic": 0.95}
+
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place all documents in training sequences of 1k to 8k tokens."""
@@ -35,3 +41,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                            read_input(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "anomaly")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from profiles of the documents not held out."""
+    docs = read_input(spark, folder, "documents")
+    profiles = learn_profiles(docs.where(~held_out("doc_id")))
+    return identify_languages(docs.select("doc_id", held_out("doc_id").alias("held_out"), "text"), profiles)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan every document for secrets; the result gives their places, not their values."""
+    scanned = scan_secrets(read_input(spark, folder, "documents"), train_forest(starter_findings(spark)), path="source")
+    spans = F.transform("secrets", lambda s: F.struct(
+        s["start"].alias("start"), F.length(s["value"]).alias("length"), s["votes"].alias("votes")))
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), spans.alias("secrets"))
+
+
+def smoothed_mixture(docs: DataFrame) -> DataFrame:
+    """``docs`` with topic, sampling probability and draw for a mixture evened out by ``EVENNESS``."""
+    docs = docs.withColumn("topic", topic_of("text"))
+    sums = count_words(docs, list(EVENNESS))
+    return mix_documents(docs, smoothed_shares(sums, EVENNESS), sums=sums)
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability of every document for the evened mixture, and the draw."""
+    return smoothed_mixture(read_input(spark, folder, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")

@@ -22,8 +22,7 @@ SPACES = " \t\n\v\f\r"
 #: Words per window when looking for repetition inside a document.
 WINDOW = 8
 
-STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "n_lines long, n_distinct long")
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def repeated_words(ids: np.ndarray, window: int = WINDOW) -> int:
@@ -60,7 +59,7 @@ def rule_statistics(texts):
     """One tuple of ``STATISTICS`` per text; all zero for NULL."""
     for text in texts:
         if not text:
-            yield (0,) * 7
+            yield (0,) * 5
             continue
         words = text.encode().split()
         ids: dict[bytes, int] = {}
@@ -68,15 +67,15 @@ def rule_statistics(texts):
         repeats = repeated_words(numbers) if _may_repeat(numbers) else 0
         lines = [x for x in text.split("\n") if x.strip(SPACES)]
         yield (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-               len(lines) - len(set(lines)), repeats, len(lines), len(ids))
+               len(lines) - len(set(lines)), repeats)
 
 
 def features(s: np.ndarray) -> np.ndarray:
-    """Ratios that don't depend on a document's length, and its log length."""
-    words, chars, symbols, dup_lines, repeats, lines, distinct = s.astype(float).T
+    """What the forest splits on: log length, mean word length, and symbols per
+    word up to one in five.  Repetition has a fixed rule of its own."""
+    words, chars, symbols = s[:, :3].astype(float).T
     n = np.maximum(words, 1)
-    return np.stack([np.log1p(words), chars / n, symbols / n, dup_lines / np.maximum(lines, 1), repeats / n,
-                     distinct / n ** 0.8], axis=1)
+    return np.stack([np.log1p(words), chars / n, np.minimum(symbols / n, 0.2)], axis=1)
 
 
 @dataclass(frozen=True)
@@ -92,7 +91,7 @@ class IsolationForest:
     sample: int
 
     @classmethod
-    def fit(cls, x: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 42) -> "IsolationForest":
+    def fit(cls, x: np.ndarray, trees: int = 200, sample: int = 32, seed: int = 42) -> "IsolationForest":
         rng = np.random.default_rng(seed)
         sample = min(sample, len(x))
         depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))
@@ -135,7 +134,7 @@ def average_path(n: int) -> float:
 #: Documents the forest draws its trees' samples from.
 FIT_ROWS = 20_000
 #: Share of well-rated labelled documents that the threshold may reject.
-MAX_GOOD_LOSS = 0.002
+MAX_GOOD_LOSS = 0.001
 
 
 def choose_threshold(counts: list[tuple[float, int, int]], max_good_loss: float = MAX_GOOD_LOSS) -> float:
@@ -175,7 +174,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     docs = docs.drop(*(c for c in added if c not in (key, text)))
     stats = materialize(map_text(docs, text, rule_statistics, STATISTICS, keep_text).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
-    names = added[:7]
+    names = added[:5]
     fit = (stats.where(~F.col("base_failed")).select(*names)
            .orderBy(F.xxhash64(*names), *names).limit(FIT_ROWS).toPandas().to_numpy())
     if not len(fit):
