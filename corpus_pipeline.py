@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakesmith.llm.jobs import smoothed_mixture
 from lakesmith.llm.packing import pack_documents, read_ranks
 from lakesmith.llm.quality import judge_quality
-from lakesmith.llm.secrets import redacted, scan_secrets, starter_findings, train_forest
+from lakesmith.llm.secret_scan import redacted, scan_secrets, starter_findings, train_forest
 from lakesmith.llm.simhash import simhash_groups
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import materialize

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lakesmith.llm.language import held_out, identify_languages, learn_profiles
 from lakesmith.llm.mixing import count_words, mix_documents, smoothed_shares, topic_of
 from lakesmith.llm.packing import pack_documents, read_ranks
+from lakesmith.llm.passages import remove_repeats
 from lakesmith.llm.quality import judge_quality
-from lakesmith.llm.secrets import scan_secrets, starter_findings, train_forest
+from lakesmith.llm.secret_scan import scan_secrets, starter_findings, train_forest
 from lakesmith.llm.sharding import shard_documents
 from lakesmith.llm.simhash import simhash_groups
+from lakesmith.llm.vectors import near_duplicate_vectors
 from lakesmith.sources.inputs import read_input
 
 #: How far the mixture keeps natural shares (1) or evens them out (0).
@@ -69,3 +71,14 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document for the evened mixture, and the draw."""
     return smoothed_mixture(read_input(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 20-word passage that occurs earlier in the documents; texts are given by digest."""
+    return remove_repeats(read_input(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more and keep one of each connected group."""
+    return near_duplicate_vectors(read_input(spark, folder, "embeddings"))

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.llm.sampling import bounded_sample
 from lakesmith.llm.textmap import map_text
 from lakesmith.workspace import materialize
 
@@ -167,16 +168,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     rows get equal verdicts.  An input column named like a result column is
     replaced.
 
-    The forest is fitted on ``FIT_ROWS`` documents with the smallest hashes;
-    statistics, scores and the threshold cover all rows.
+    The forest is fitted on a sample of about ``FIT_ROWS`` documents; statistics,
+    scores and the threshold cover all rows.
     """
     added = [f.split()[0] for f in STATISTICS.split(", ")] + ["base_failed", "anomaly", "kept"]
     docs = docs.drop(*(c for c in added if c not in (key, text)))
     stats = materialize(map_text(docs, text, rule_statistics, STATISTICS, keep_text).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
     names = added[:5]
-    fit = (stats.where(~F.col("base_failed")).select(*names)
-           .orderBy(F.xxhash64(*names), *names).limit(FIT_ROWS).toPandas().to_numpy())
+    fit = (bounded_sample(stats.where(~F.col("base_failed")).select(key, *names), FIT_ROWS, key, *names)
+           .select(*names).toPandas().to_numpy())
     if not len(fit):
         return stats.withColumn("anomaly", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
     forest = IsolationForest.fit(features(fit))
