@@ -119,14 +119,14 @@ def repeated_in_part(parts: list[tuple[str, object, int, int]], window: int) ->
     ``parts`` has the words, document, first start and number of suffixes of
     each run.  Yields document, start and end of the words to remove.
     """
-    suffixes = []
+    suffixes = set()  # repeated rows bring the same ones again
     for text, doc, first, count in parts:
         edges = [0]
         for word in text.split(" "):
             edges.append(edges[-1] + len(word) + 1)
-        suffixes += [(text[edges[i]:edges[i + window] - 1], doc, first + i) for i in range(count)]
-    suffixes.sort()
-    repeats = sorted((doc, start) for (text, doc, start), before in zip(suffixes[1:], suffixes) if text == before[0])
+        suffixes.update((text[edges[i]:edges[i + window] - 1], doc, first + i) for i in range(count))
+    leaves = sorted(suffixes)
+    repeats = sorted((doc, start) for (text, doc, start), before in zip(leaves[1:], leaves) if text == before[0])
     open_doc, begin, end = None, 0, 0
     for doc, start in repeats:
         if doc == open_doc and start <= end:
