@@ -35,17 +35,14 @@ class Listings:
     def manifest(self) -> DataFrame:
         return self.raw("landing_files")
 
-    def usa(self):
-        return ls.bronze_listings_usa(self.raw("listings_usa"), self.manifest())
-
-    def europe(self):
-        return ls.bronze_listings_europe(self.raw("listings_europe"), self.manifest())
-
-    def apac(self):
-        return ls.bronze_listings_apac(self.raw("listings_apac"), self.manifest())
+    def rows(self):
+        """All three feeds in one schema, without the load time."""
+        return ls.bronze_listings(ls.bronze_listings_usa(self.raw("listings_usa")),
+                                  ls.bronze_listings_europe(self.raw("listings_europe")),
+                                  ls.bronze_listings_apac(self.raw("listings_apac")))
 
     def bronze(self):
-        return ls.bronze_listings(self.usa(), self.europe(), self.apac())
+        return ls.stamp_ingestion(self.rows(), self.manifest())
 
     def silver(self):
         return ls.silver_listings(self.bronze(), self.run_ts)
@@ -61,7 +58,7 @@ def _slice_job(spark: SparkSession, folder: str, region: str) -> DataFrame:
     source = {"USA": "listings_usa", "Europe": "listings_europe", "APAC": "listings_apac"}[region]
     path = ws.table("bronze", "listings")
     job.load_region(region, layers.raw(source), layers.manifest(), path)
-    return read_partitioned(spark, path).where(f"SourceRegion = '{region}'").select(*layers.usa().columns)
+    return read_partitioned(spark, path).where(f"SourceRegion = '{region}'").select(*ls.BRONZE_COLUMNS)
 
 
 def bronze_listings_usa(spark, folder):
@@ -85,7 +82,7 @@ def bronze_listings(spark, folder):
         job.load_region(region, layers.raw(source), layers.manifest(), path)
         counts = read_partitioned(spark, path).groupBy("SourceRegion").count().collect()
         job.log.info("bronze rows per region after the %s load: %s", region, {r[0]: r[1] for r in counts})
-    return read_partitioned(spark, path).select(*layers.usa().columns)
+    return read_partitioned(spark, path).select(*ls.BRONZE_COLUMNS)
 
 
 def silver_listings(spark, folder):
@@ -133,7 +130,7 @@ def listings_run_summary(spark, folder):
 
 
 def listings_rule_funnel(spark, folder):
-    return ls.listings_funnel(Listings(spark, folder).bronze())
+    return ls.listings_funnel(Listings(spark, folder).rows())
 
 
 def listings_by_region(spark, folder):
@@ -145,7 +142,7 @@ def listing_mix(spark, folder):
 
 
 def listing_ranges(spark, folder):
-    return ls.listing_ranges(Listings(spark, folder).bronze())
+    return ls.listing_ranges(Listings(spark, folder).rows())
 
 
 def price_by_type(spark, folder):
@@ -165,7 +162,7 @@ def top_countries(spark, folder):
 
 
 def listing_null_counts(spark, folder):
-    return ls.listing_null_counts(Listings(spark, folder).bronze())
+    return ls.listing_null_counts(Listings(spark, folder).rows())
 
 
 def listing_completeness_by_region(spark, folder):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lakesmith.catalog.healthcare import Layers
+from lakesmith.functions.parse import utc_date
 from lakesmith.plans import models as m
 from lakesmith.workspace import Workspace, materialize
 
@@ -25,7 +26,7 @@ def claim_denial_model(spark, folder):
 def no_show_model(spark, folder):
     """Fit on appointments scheduled before the split date; score the later ones."""
     rows = materialize(m.no_show_rows(Layers(spark, folder).silver_appointments()))
-    train, later = m.split_by(rows, F.col("ScheduledDateTime"))
+    train, later = m.split_by(rows, utc_date("ScheduledDateTime"))
     model = m.fit(train, m.NO_SHOW_FEATURES, "IsNoShow", reg=m.NO_SHOW_REG)
     model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "no_show"))
     return m.score(model, later, "AppointmentID", "no_show_probability")

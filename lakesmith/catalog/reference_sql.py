@@ -63,7 +63,7 @@ def r2(x: str, scale: int) -> str:
 
 
 def money(x: str) -> str:
-    return f"CAST({x} AS DECIMAL(18,2))"
+    return f"CAST({x} AS DECIMAL(28,10))"
 
 
 def pct(num: str, den: str) -> str:
@@ -73,10 +73,10 @@ def pct(num: str, den: str) -> str:
 
 def avg_exact(x: str, scale: int, as_money: bool) -> str:
     """Mean of an exact column, rounded half away from zero, via integers."""
-    unit = 10 ** scale
-    scaled = f"CAST({money(x)} * 100 AS HUGEINT)" if as_money else f"CAST({x} AS HUGEINT) * 100"
+    unit, parts = 10 ** scale, 10 ** 6 if as_money else 1
+    scaled = f"CAST(CAST({x} AS DECIMAL(28,6)) * {parts} AS HUGEINT)" if as_money else f"CAST({x} AS HUGEINT)"
     s, n = f"sum({scaled})", f"count({x})"
-    q = f"((2 * abs({s}) * {unit} + 100 * {n}) // (200 * {n}))"
+    q = f"((2 * abs({s}) * {unit} + {parts} * {n}) // ({2 * parts} * {n}))"
     return f"CASE WHEN {n} > 0 THEN sign({s}) * {q} / {float(unit)} END"
 
 
@@ -243,8 +243,8 @@ dim_facility AS (
   FROM fac f LEFT JOIN fac_state s USING (FacilityID)),
 fact_claims AS (
   SELECT c.*, p.PatientKey, v.ProviderKey, f.FacilityKey, d.DateKey,
-         {r2("CAST(c.ApprovedAmount AS DECIMAL(18,2)) - CAST(c.PatientResponsibility AS DECIMAL(18,2))", 2)} AS NetRevenueAmount,
-         {r2("CAST(c.DeniedAmount AS DECIMAL(18,2))", 2)} AS DenialImpactAmount
+         {r2("CAST(c.ApprovedAmount AS DECIMAL(28,10)) - CAST(c.PatientResponsibility AS DECIMAL(28,10))", 2)} AS NetRevenueAmount,
+         {r2("CAST(c.DeniedAmount AS DECIMAL(28,10))", 2)} AS DenialImpactAmount
   FROM silver_claims c
   LEFT JOIN dim_patient p ON p.PatientID = c.PatientID
   LEFT JOIN dim_provider v ON v.ProviderID = c.ProviderID

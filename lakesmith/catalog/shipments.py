@@ -22,7 +22,7 @@ from lakesmith.plans import shipments as sh
 from lakesmith.plans import shipments_job as job
 from lakesmith.sinks.history import expire_history, load_history, read_as_of
 from lakesmith.sinks.layout import cluster_rewrite, table_detail
-from lakesmith.sinks.tables import ensure_table, write_overwrite
+from lakesmith.sinks.tables import ensure_table, read_table, write_overwrite
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace
 
@@ -49,21 +49,52 @@ def current_shipments(spark, folder) -> DataFrame:
     return sh.current_rows(_logs(spark, folder), _mark(spark, folder), _now())
 
 
-def _run(spark, folder, job_name: str) -> job.ShipmentLoad:
-    ws = Workspace.for_run(spark, job_name)
-    return job.load(spark, _logs(spark, folder), read_input(spark, folder, "load_marks"), ws, _now())
+def _run(spark, folder, ws: Workspace) -> job.ShipmentStore:
+    return job.load(spark, _logs(spark, folder), _mark(spark, folder), ws, _now())
 
 
-def shipments_incremental_upsert(spark, folder):
-    return _run(spark, folder, "shipments").table
+def shipments_incremental_upsert(spark, folder, ws: Workspace | None = None):
+    """A first load up to the stored mark and the increment above it.
+
+    With a workspace that already holds the table, only the rows modified
+    since its last run are read and merged.
+    """
+    ws = ws or Workspace.for_run(spark, "shipments")
+    store = job.ShipmentStore(spark, ws)
+    if store.state()[0]:
+        job.run(spark, _logs(spark, folder), ws, _now())
+    else:
+        _run(spark, folder, ws)
+    return store.table()
 
 
 def shipments_increment_log(spark, folder):
-    result = _run(spark, folder, "shipments_log")
-    if result.run_log is not None:
-        return result.run_log
-    return sh.increment_log_row(spark, job.PIPELINE, job.NOTEBOOK, _now(), 0, 0, result.mark_before,
-                                result.mark_after)
+    log = _run(spark, folder, Workspace.for_run(spark, "shipments_log")).run_log()
+    return log.orderBy(F.desc("watermark_before"), F.desc("watermark_after")).limit(1)
+
+
+def shipments_resume_after_failure(spark, folder):
+    """Restart drill: a first load, a run that stops before it counts, and its restart."""
+    ws = Workspace.for_run(spark, "shipments_drill")
+    store = job.ShipmentStore(spark, ws)
+    logs = _logs(spark, folder)
+    first = logs.where(F.col("LastModifiedDate") <= mark_literal(_mark(spark, folder)))
+
+    def stop():
+        raise RuntimeError("stopped before the new mark was stored")
+
+    rows = []
+    for number, (source, before_commit) in enumerate([(first, None), (logs, stop), (logs, None)], 1):
+        stamp = _now()
+        try:
+            job.run(spark, source, ws, stamp, before_commit=before_commit)
+            size = store.table().count()
+        except RuntimeError:
+            size = None
+        rows.append((number, stamp, size))
+    runs = spark.createDataFrame(rows, "run_number int, run_timestamp timestamp, table_rows long")
+    return store.run_log().join(F.broadcast(runs), "run_timestamp").select(
+        "run_number", "status", "rows_processed", "watermark_before", "watermark_after", "error_message", "table_rows")
 
 
 def shipments_extract_increment(spark, folder):
@@ -135,14 +166,13 @@ def shipments_expire_history(spark, folder, now: dt.datetime = EXPIRY_NOW, hours
 
 
 def shipments_cluster_rewrite(spark, folder):
-    result = _run(spark, folder, "shipments_cluster")
-    clustered = cluster_rewrite(result.table, ["Status", "OriginPort"])
-    return write_overwrite(clustered, result.table_path + "_clustered")
+    store = _run(spark, folder, Workspace.for_run(spark, "shipments_cluster"))
+    return write_overwrite(cluster_rewrite(store.table(), ["Status", "OriginPort"]), store.table_path + "_clustered")
 
 
 def shipments_table_detail(spark, folder):
-    result = _run(spark, folder, "shipments_detail")
-    return table_detail(spark, result.table_path, "silver_shipments")
+    store = _run(spark, folder, Workspace.for_run(spark, "shipments_detail"))
+    return table_detail(store.buckets(store.state()[2]), "silver_shipments")
 
 
 def watermark_status(spark, folder):
@@ -155,7 +185,9 @@ def ensure_watermark_table(spark, folder):
     """Create the control table if missing; seed default marks only when empty."""
     ws = Workspace.for_run(spark, "control")
     path = ws.table("control", "load_marks")
-    write_overwrite(read_input(spark, folder, "load_marks"), path)
+    stored = read_table(spark, f"{folder.rstrip('/')}/load_marks.parquet")
+    if stored is not None:
+        write_overwrite(stored, path)
     created = _now().astimezone(dt.timezone.utc).replace(tzinfo=None)
     seed = spark.createDataFrame(
         [(name, LOAD_ALL, system, pattern, created, "Seeded at 1900-01-01: load everything")
@@ -171,8 +203,8 @@ def ensure_watermark_table(spark, folder):
 def advance_load_marks(spark, folder):
     """Marks after one shipments increment and one patients increment, each
     advanced only after its data write."""
-    result = _run(spark, folder, "marks")
-    marks = result.marks
+    loaded = _run(spark, folder, Workspace.for_run(spark, "marks")).state()[1]
+    marks = advance_watermark(read_input(spark, folder, "load_marks"), "ShipmentLogs", loaded)
     ws = Workspace.for_run(spark, "marks_patients")
     source = write_overwrite(hc.promote_patients(read_input(spark, folder, "patient_staging")),
                              ws.table("source", "patients"))

@@ -1,6 +1,7 @@
 """Streaming jobs over the landed tables, run until the available input is
 consumed.  Checkpoints and outputs live in a workspace under the shared
-checkpoint folder, so a restart resumes without loss or duplicates."""
+checkpoint folder.  Called again with the same workspace, a job resumes where
+it stopped, without loss or duplicates."""
 
 from __future__ import annotations
 
@@ -23,12 +24,16 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of the input table ``name`` (``<name>*.parquet``) from ``folder``."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of the input table ``name`` from ``folder``.
+
+    The table may be one file or a folder of files, and files or folders whose
+    names begin alike count too (``<name>*.parquet``).  By default a batch takes
+    all files there are.
+    """
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
 
 STREAM_CLAIM_COLUMNS = ["ClaimID", "PatientID", "ServiceDate", "BilledAmount", "ApprovedAmount", "ClaimStatus",
@@ -44,8 +49,8 @@ def claims_to_silver(spark: SparkSession, stream: DataFrame, ws: Workspace) -> D
     return current.select(*STREAM_CLAIM_COLUMNS)
 
 
-def stream_claims_to_silver(spark, folder):
-    ws = Workspace.for_run(spark, "stream_claims")
+def stream_claims_to_silver(spark, folder, ws: Workspace | None = None):
+    ws = ws or Workspace.for_run(spark, "stream_claims")
     return claims_to_silver(spark, read_stream(spark, folder, "claims_raw"), ws)
 
 
@@ -60,8 +65,8 @@ def shipment_upserts(spark: SparkSession, stream: DataFrame, ws: Workspace) -> D
     return current.select(*STREAM_SHIPMENT_COLUMNS)
 
 
-def stream_shipment_upserts(spark, folder):
-    ws = Workspace.for_run(spark, "stream_shipments")
+def stream_shipment_upserts(spark, folder, ws: Workspace | None = None):
+    ws = ws or Workspace.for_run(spark, "stream_shipments")
     return shipment_upserts(spark, read_stream(spark, folder, "shipment_logs"), ws)
 
 
@@ -77,8 +82,8 @@ def daily_appointment_counts(spark: SparkSession, stream: DataFrame, ws: Workspa
             .agg(F.count(F.lit(1)).alias("appointments")))
 
 
-def stream_daily_appointment_counts(spark, folder):
-    ws = Workspace.for_run(spark, "stream_appointments")
+def stream_daily_appointment_counts(spark, folder, ws: Workspace | None = None):
+    ws = ws or Workspace.for_run(spark, "stream_appointments")
     return daily_appointment_counts(spark, read_stream(spark, folder, "appointments_raw"), ws)
 
 
@@ -103,6 +108,6 @@ def landing_router(spark: SparkSession, stream: DataFrame, ws: Workspace, stream
     return spark.read.parquet(routes_path).drop("_epoch")
 
 
-def stream_landing_router(spark, folder):
-    ws = Workspace.for_run(spark, "stream_router")
+def stream_landing_router(spark, folder, ws: Workspace | None = None):
+    ws = ws or Workspace.for_run(spark, "stream_router")
     return landing_router(spark, read_stream(spark, folder, "landing_files"), ws, f"stream-{uuid.uuid4().hex}")

@@ -16,6 +16,9 @@ STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 # A plain decimal number: optional sign, digits with an optional point.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
+# The same with an optional exponent.
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
 # Whole numbers with an optional sign.
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
@@ -52,13 +55,17 @@ def parse_date(c, fmt: str) -> Column:
 
 
 def to_double(c) -> Column:
-    """Numeric text to double; text that is not a number gives NULL."""
-    return _col(c).try_cast("double")
+    """Numeric text to double; text that is not a number gives NULL.
+
+    A cast alone would also take '12d' or 'Infinity'.
+    """
+    t = strip_ws(_col(c).cast("string"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def to_int_truncated(c) -> Column:
     """Numeric text to int, truncating any decimal part ('3.0' gives 3)."""
-    return _col(c).try_cast("double").try_cast("int")
+    return to_double(c).try_cast("int")
 
 
 def decimal_text_to_double(c, drop_spaces: bool = False) -> Column:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+#: Wide enough to sum amounts exactly; rounding comes after the sum.
+MONEY = "decimal(28,10)"
 
 
 def money(c) -> Column:
-    """A double amount as an exact two-decimal value, for exact sums."""
+    """A double amount as an exact decimal, free of binary noise, for exact sums."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast(MONEY)
 

@@ -33,16 +33,6 @@ def not_positive(c: str) -> Column:
     return F.col(c).isNull() | F.isnan(F.col(c)) | (F.col(c) <= 0)
 
 
-def outside(c: str, lo, hi, allow_null: bool) -> Column:
-    inside = F.col(c).between(lo, hi)
-    return ~inside if allow_null else F.col(c).isNull() | ~inside
-
-
-def below(c: str, lo, allow_null: bool = True) -> Column:
-    cond = F.col(c) < lo
-    return cond if allow_null else F.col(c).isNull() | cond
-
-
 def first_failed_rule(rules: Sequence[Rule]) -> Column:
     """Index (1-based) of the first rule a row fails; NULL when it passes all.
 
@@ -64,6 +54,11 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return tag_rules(df, rules).where(F.col("_failed_rule").isNull()).drop("_failed_rule")
 
 
+def _total(count: str) -> Column:
+    """Sum of per-key counts; 0 on an empty table."""
+    return F.coalesce(F.sum(count), F.lit(0)).alias(count)
+
+
 def rule_funnel(df: DataFrame, rules: Sequence[Rule], key: Sequence[str] | None = None,
                 duplicate_rule: str = "duplicate") -> DataFrame:
     """Rows dropped by each rule, in order, with rows remaining after each step.
@@ -79,8 +74,8 @@ def rule_funnel(df: DataFrame, rules: Sequence[Rule], key: Sequence[str] | None
     if key:
         per_key = tagged.groupBy(*key).agg(*fails, kept.alias("kept"))
         totals = per_key.agg(
-            *[F.sum(f"r{i}").alias(f"r{i}") for i in range(1, len(rules) + 1)],
-            F.sum("kept").alias("kept"),
+            *[_total(f"r{i}") for i in range(1, len(rules) + 1)],
+            _total("kept"),
             F.count_if(F.col("kept") > 0).alias("keys"),
         )
     else:
@@ -142,7 +137,7 @@ def constraint_violations(df: DataFrame, spec: Constraints) -> DataFrame:
     per_key = df.groupBy(spec.key).agg(*partial, F.count(F.lit(1)).alias("_n"))
     names = [f"nn_{c}" for c in spec.not_null] + [f"ml_{c}" for c in spec.max_length]
     both = per_key.agg(
-        *[F.sum(n).alias(n) for n in names],
+        *[_total(n) for n in names],
         F.coalesce(F.sum(F.when(F.col(spec.key).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("pk"),
     )
     rows = (

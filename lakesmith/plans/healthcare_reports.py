@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import utc_date
 
-from lakesmith.operators.aggregate import avg_exact, pct, round_half_up, share_of_total, sum_money, top_k, value_counts
+from lakesmith.operators.aggregate import avg_exact, money, pct, round_half_up, share_of_total, sum_money, top_k, value_counts
 from lakesmith.operators.joins import skew_split_join
 
 
@@ -102,7 +102,7 @@ def telemedicine_share(appointments: DataFrame) -> DataFrame:
 
 def efficiency_summary(appointments: DataFrame) -> DataFrame:
     r = appointments.where(F.col("EfficiencyRatio").isNotNull())
-    ratio = F.col("EfficiencyRatio").cast("decimal(18,2)")
+    ratio = money("EfficiencyRatio")
     return r.agg(
         F.count(F.lit(1)).alias("appointments"),
         avg_exact(ratio, 2, as_money=True).alias("avg_ratio"),
@@ -137,10 +137,10 @@ def revenue_by_patient_payer(fact: DataFrame, patients: DataFrame) -> DataFrame:
     joined = skew_split_join(fact, patients.select("PatientKey", "InsurancePayer"), "PatientKey", "inner")
     g = joined.groupBy("InsurancePayer").agg(
         F.count(F.lit(1)).alias("claims"),
-        F.sum(F.col("BilledAmount").cast("decimal(18,2)")).alias("b"),
-        F.sum(F.col("ApprovedAmount").cast("decimal(18,2)")).alias("a"),
-        F.sum(F.col("NetRevenueAmount").cast("decimal(18,2)")).alias("n"),
-        F.sum(F.col("DenialImpactAmount").cast("decimal(18,2)")).alias("d"),
+        F.sum(money("BilledAmount")).alias("b"),
+        F.sum(money("ApprovedAmount")).alias("a"),
+        F.sum(money("NetRevenueAmount")).alias("n"),
+        F.sum(money("DenialImpactAmount")).alias("d"),
     )
     rate = round_half_up(F.try_divide(F.col("d") * 100, F.when(F.col("b") != 0, F.col("b"))), 1)
     return g.select(
@@ -199,7 +199,7 @@ def patient_activity_summary(patients: DataFrame, claims: DataFrame, appointment
     c = claims.groupBy("PatientID").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("IsDenied")).alias("denied_claims"),
-        F.sum(F.col("BilledAmount").cast("decimal(18,2)")).alias("_billed"),
+        F.sum(money("BilledAmount")).alias("_billed"),
         F.max("ServiceDate").alias("last_service_date"),
     )
     a = appointments.groupBy("PatientID").agg(
@@ -212,7 +212,7 @@ def patient_activity_summary(patients: DataFrame, claims: DataFrame, appointment
         "PatientKey", "PatientID",
         F.coalesce("claims", F.lit(0)).cast("long").alias("claims"),
         F.coalesce("denied_claims", F.lit(0)).cast("long").alias("denied_claims"),
-        round_half_up(F.coalesce(F.col("_billed"), F.lit(0).cast("decimal(18,2)")), 2).alias("total_billed"),
+        round_half_up(F.coalesce(F.col("_billed"), F.lit(0)), 2).alias("total_billed"),
         "last_service_date",
         F.coalesce("appointments", F.lit(0)).cast("long").alias("appointments"),
         F.coalesce("no_shows", F.lit(0)).cast("long").alias("no_shows"),
@@ -224,7 +224,7 @@ def facility_monthly_utilization(claims: DataFrame, appointments: DataFrame) ->
     keys = ["FacilityID", "Year", "Month"]
     c = (claims.where(F.col("FacilityID").isNotNull() & F.col("ServiceDate").isNotNull())
          .groupBy("FacilityID", F.year("ServiceDate").alias("Year"), F.month("ServiceDate").alias("Month"))
-         .agg(F.count(F.lit(1)).alias("claims"), F.sum(F.col("BilledAmount").cast("decimal(18,2)")).alias("_billed")))
+         .agg(F.count(F.lit(1)).alias("claims"), F.sum(money("BilledAmount")).alias("_billed")))
     day = utc_date("ScheduledDateTime")
     a = (appointments.where(F.col("FacilityID").isNotNull() & F.col("ScheduledDateTime").isNotNull())
          .groupBy("FacilityID", F.year(day).alias("Year"), F.month(day).alias("Month"))
@@ -236,7 +236,7 @@ def facility_monthly_utilization(claims: DataFrame, appointments: DataFrame) ->
     return j.select(
         *keys,
         F.coalesce("claims", zero).alias("claims"),
-        round_half_up(F.coalesce(F.col("_billed"), F.lit(0).cast("decimal(18,2)")), 2).alias("total_billed"),
+        round_half_up(F.coalesce(F.col("_billed"), F.lit(0)), 2).alias("total_billed"),
         F.coalesce("appointments", zero).alias("appointments"),
         F.coalesce("completed", zero).alias("completed"),
         F.coalesce("no_shows", zero).alias("no_shows"),
@@ -254,26 +254,11 @@ def payer_mismatch_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
     return g.withColumn("is_match", F.col("claim_payer").eqNullSafe(F.col("patient_payer")))
 
 
-# Groups whose sketch estimate is below this are counted exactly; the margin
-# covers the sketch error, so every group under 100 patients is exact.
-EXACT_BELOW = 200
-
-
 def approx_distinct_patients_by_payer(claims: DataFrame) -> DataFrame:
-    """Distinct patients per claim payer: a HyperLogLog++ sketch (1% error)
-    for large groups, an exact distinct count for small ones.
-
-    The exact pass only reads rows of groups the sketch found small, so its
-    cost stays bounded by those groups.
-    """
-    est = claims.groupBy("InsurancePayer").agg(F.approx_count_distinct("PatientID", rsd=0.01).alias("approx"))
-    small = est.where(F.col("approx") < EXACT_BELOW).select(F.col("InsurancePayer").alias("_payer"))
-    rows = claims.where(F.col("PatientID").isNotNull())
-    in_small = rows.join(small, rows["InsurancePayer"].eqNullSafe(small["_payer"]), "left_semi")
-    exact = (in_small.select("InsurancePayer", "PatientID").distinct()
-             .groupBy(F.col("InsurancePayer").alias("_payer")).agg(F.count(F.lit(1)).alias("exact")))
-    joined = est.join(exact, est["InsurancePayer"].eqNullSafe(exact["_payer"]), "left")
-    return joined.select("InsurancePayer", F.coalesce("exact", "approx").cast("long").alias("approx_patients"))
+    """Distinct patients per claim payer from one HyperLogLog sketch each,
+    which counts small groups exactly."""
+    patients = F.hll_sketch_estimate(F.hll_sketch_agg("PatientID", F.lit(14)))
+    return claims.groupBy("InsurancePayer").agg(F.coalesce(patients, F.lit(0)).alias("approx_patients"))
 
 
 def approx_billed_quantiles_by_category(claims: DataFrame) -> DataFrame:

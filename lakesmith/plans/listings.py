@@ -19,7 +19,6 @@ from lakesmith.functions.text import file_extension, map_values, resolve_codes,
 from lakesmith.operators.aggregate import pct, round_half_up, top_k, value_counts
 from lakesmith.operators.conform import convert_unit, union_sources
 from lakesmith.operators.dedup import dedup_latest
-from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.quality import Rule, apply_rules, completeness, is_null, not_positive, null_counts, rule_funnel
 
 LISTING_COLUMNS = [
@@ -34,6 +33,8 @@ BRONZE_SCHEMA = (
     "Description string, ListingURL string, PricePerSqFt double, ViewType string, FurnishedStatus string, "
     "SourceRegion string, SourceFile string, _ingestion_ts timestamp_ntz"
 )
+BRONZE_TYPES = dict(c.split(" ") for c in BRONZE_SCHEMA.split(", "))
+BRONZE_COLUMNS = list(BRONZE_TYPES)
 
 # ISO 3166 alpha-2 codes of the European feed and the country names they stand for.
 EUROPE_COUNTRIES = {
@@ -143,26 +144,28 @@ def failed_run_row(spark, run_id: str, pipeline_name: str, run_ts: dt.datetime,
 
 # --- regional conformance ----------------------------------------------------
 
-def _with_ingestion(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each row's load time is its file's modification time.  One file may
-    hold a large share of the rows, so hot files are split off the shuffle."""
-    stamps = manifest.select(F.col("path").alias("SourceFile"), F.col("modificationTime").alias("_ingestion_ts"))
-    return skew_split_join(rows, stamps, "SourceFile", "left")
+def _finish(df: DataFrame, region: str) -> DataFrame:
+    """The unified columns but for the load time, in order."""
+    df = df.withColumn("SourceRegion", F.lit(region))
+    return df.select(*[F.col(n).cast(t).alias(n) for n, t in BRONZE_TYPES.items() if n != "_ingestion_ts"])
 
 
-def _finish(df: DataFrame, region: str, manifest: DataFrame) -> DataFrame:
-    df = df.withColumn("SourceRegion", F.lit(region))
-    df = _with_ingestion(df, manifest)
-    names = [c.split(" ")[0] for c in BRONZE_SCHEMA.split(", ")]
-    types = [c.split(" ")[1] for c in BRONZE_SCHEMA.split(", ")]
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in zip(names, types)])
+def stamp_ingestion(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each row's load time is its file's modification time.
+
+    The manifest has one row per file.  Spark broadcasts it if it is small and
+    otherwise splits a file that holds many of the rows.
+    """
+    stamps = manifest.select(F.col("path").alias("SourceFile"), F.col("modificationTime").alias("_ingestion_ts"))
+    return rows.join(stamps, "SourceFile", "left").select(
+        *[F.col(n).cast(t).alias(n) for n, t in BRONZE_TYPES.items()])
 
 
 def _int_of(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def bronze_listings_usa(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+def bronze_listings_usa(raw: DataFrame) -> DataFrame:
     status = F.when(F.col("Status").isin("Active", "Sold"), F.col("Status")).otherwise("Other")
     df = raw.select(
         "ListingID", "AgentName", "PropertyType", "City", "State", "Country",
@@ -179,10 +182,10 @@ def bronze_listings_usa(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("FurnishedStatus"),
         F.col("source_file").alias("SourceFile"),
     )
-    return _finish(df, "USA", manifest)
+    return _finish(df, "USA")
 
 
-def bronze_listings_europe(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+def bronze_listings_europe(raw: DataFrame) -> DataFrame:
     status = map_values(F.lower(F.trim(F.col("status"))), {"active": "Active", "sold": "Sold"}, "Other")
     area = convert_unit("area_sqm", SQM_TO_SQFT, 1)
     df = raw.select(
@@ -205,10 +208,10 @@ def bronze_listings_europe(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("FurnishedStatus"),
         F.col("source_file").alias("SourceFile"),
     )
-    return _finish(df, "Europe", manifest)
+    return _finish(df, "Europe")
 
 
-def bronze_listings_apac(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+def bronze_listings_apac(raw: DataFrame) -> DataFrame:
     def num(c: str) -> Column:
         return decimal_text_to_double(c, drop_spaces=True)
 
@@ -234,7 +237,7 @@ def bronze_listings_apac(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         "ViewType", "FurnishedStatus",
         F.col("source_file").alias("SourceFile"),
     )
-    return _finish(df, "APAC", manifest)
+    return _finish(df, "APAC")
 
 
 def bronze_listings(usa: DataFrame, europe: DataFrame, apac: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.operators.joins import skew_split_join
 from lakesmith.operators.quality import tag_rules
 from lakesmith.plans import listings as ls
 from lakesmith.sinks.layout import cluster_rewrite
@@ -50,14 +49,14 @@ class ListingTables:
 
 def _routed(rows: DataFrame, routes: DataFrame, route: str) -> DataFrame:
     """Rows of the files the router sent to ``route``.  Paths are unique, so
-    this is an inner join on the file, with hot files split off the shuffle."""
+    this is a semi-join on the file."""
     files = routes.where(F.col("route") == route).select(F.col("path").alias("source_file"))
-    return skew_split_join(rows, files, "source_file", "inner")
+    return rows.join(files, "source_file", "left_semi")
 
 
 def load_region(region: str, rows: DataFrame, manifest: DataFrame, bronze_path: str) -> None:
     conform = {"USA": ls.bronze_listings_usa, "Europe": ls.bronze_listings_europe, "APAC": ls.bronze_listings_apac}
-    replace_slice(conform[region](rows, manifest), bronze_path, "SourceRegion", region)
+    replace_slice(ls.stamp_ingestion(conform[region](rows), manifest), bronze_path, "SourceRegion", region)
 
 
 def write_silver(bronze: DataFrame, run_ts: dt.datetime, path: str, cluster_files: int | None = None) -> DataFrame:

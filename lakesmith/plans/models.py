@@ -1,7 +1,7 @@
 """Classifiers trained on clean silver rows with Spark ML.
 
 Training and scoring are distributed Spark ML stages: categorical columns are
-indexed and one-hot encoded, numeric columns assembled, and a logistic
+hashed into a vector of fixed size, numeric columns added, and a logistic
 regression is fitted.  Rows are split by time: the model learns from the past
 and scores later rows, as it would in production.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +30,16 @@ class FeatureSpec:
     numeric: list[str]
 
 
+#: Columns that all categories are hashed into, however many values they have.
+HASHED = 1 << 12
+
+
 def _pipeline(spec: FeatureSpec, label: str, reg: float) -> Pipeline:
-    idx = [f"{c}_idx" for c in spec.categorical]
-    vec = [f"{c}_vec" for c in spec.categorical]
     num = [f"{c}_num" for c in spec.numeric]
     return Pipeline(stages=[
-        StringIndexer(inputCols=spec.categorical, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
+        FeatureHasher(inputCols=spec.categorical, outputCol="categories", numFeatures=HASHED),
         Imputer(inputCols=spec.numeric, outputCols=num, strategy="median"),
-        VectorAssembler(inputCols=vec + num, outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=["categories"] + num, outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=reg),
     ])
 
@@ -119,6 +120,6 @@ def no_show_rows(appointments: DataFrame) -> DataFrame:
         "hour": F.hour(utc_wall_clock("ScheduledDateTime")),
     })
 
-# Provider and facility one-hot columns are many and sparse; stronger
+# Provider and facility columns are many and sparse; stronger
 # regularisation keeps the no-show model from fitting noise in them.
 NO_SHOW_REG = 0.1

@@ -27,6 +27,14 @@ SHIPMENT_COLUMNS = [
     "VesselName", "Status", "DelayReason", "DepartureDate", "EstimatedArrival", "ActualArrival", "LastModifiedDate",
 ]
 
+#: The current table: the source's columns, typed, and two audit columns.
+SILVER_SCHEMA = ", ".join(
+    f"{c} " + {"WeightKG": "double", "DeclaredValueUSD": "double", "ContainerCount": "int", "DepartureDate": "timestamp_ntz",
+               "EstimatedArrival": "timestamp_ntz", "ActualArrival": "timestamp_ntz",
+               "LastModifiedDate": "timestamp_ntz"}.get(c, "string") for c in SHIPMENT_COLUMNS
+) + ", _load_timestamp timestamp, _watermark_start timestamp_ntz"
+
+
 def shipment_rules() -> list[Rule]:
     return [
         Rule("null_shipment_id", is_null("ShipmentID")),
@@ -96,7 +104,7 @@ def current_rows(batch: DataFrame, mark: dt.datetime, run_ts: dt.datetime) -> Da
 
 
 def increment_log_row(spark, pipeline: str, notebook: str, run_ts: dt.datetime, rows: int, seconds: int,
-                      before: dt.datetime, after: dt.datetime, status: str = "Success",
+                      before: dt.datetime, after: dt.datetime | None, status: str = "Success",
                       error: str | None = None) -> DataFrame:
     return spark.createDataFrame(
         [(pipeline, notebook, run_ts, status, rows, seconds, before, after, error, None)], RUN_LOG_SCHEMA)

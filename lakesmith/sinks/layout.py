@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,23 +13,30 @@ from lakesmith.workspace import materialize
 BUCKET_BITS = 8
 
 
+#: Rows whose values give the bucket bounds.
+SAMPLED_ROWS = 20_000
+
+
 def _order_key(df: DataFrame, name: str) -> Column:
-    """An order-preserving long for a column: strings by their first seven
-    bytes, numbers and times by value.  NULL sorts first."""
+    """Texts as they are; numbers and times as doubles of the same order."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, T.StringType):
-        prefix = F.rpad(F.substring(F.hex(c), 1, 14), 14, "0")
-        key = F.conv(prefix, 16, 10).cast("double")
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        key = F.unix_micros(c.cast("timestamp")).cast("double")
-    else:
-        key = c.cast("double")
-    return F.coalesce(key, F.lit(-1.0))
+        return c
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return c.cast("double")
+
 
+def _bucket(key: Column, bounds: list) -> Column:
+    """How many of the sorted ``bounds`` lie below ``key``, by binary search; 0 for NULL."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(key > F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
 
-def _below(key: Column):
-    return lambda x: x < key
+    return search(0, len(bounds)).cast("long")
 
 
 def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int | None = None,
@@ -37,26 +44,24 @@ def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int | None =
     """Reorder rows on a Z-order curve over ``columns`` into ``n_files`` files
     (by default one per ``rows_per_file`` rows).
 
-    Each column is cut into 2**8 buckets at approximate quantiles (a bounded
-    list computed by one distributed pass), the bucket numbers' bits are
+    Each column is cut into 2**8 buckets at the quantiles of a sample of about
+    ``SAMPLED_ROWS`` rows, comparing whole values; the bucket numbers' bits are
     interleaved into one Z-value, and rows are range-partitioned and sorted on
     it.  Rows close on every column land in the same file, so per-file
     min/max ranges narrow and scans can skip files.  Rows are unchanged.
-    The input is read twice (quantiles, then the rewrite), so it is
-    checkpointed once first.
+    The input is read twice (sample, then the rewrite), so it is written once first.
     """
     df = materialize(df)
-    if n_files is None:
-        # Counting the written input reads only Parquet footers.
-        n_files = max(1, -(-df.count() // rows_per_file))
-    keyed = df.withColumns({f"_k{i}": _order_key(df, c) for i, c in enumerate(columns)})
-    probs = [i / 2 ** BUCKET_BITS for i in range(1, 2 ** BUCKET_BITS)]
-    cuts = keyed.approxQuantile([f"_k{i}" for i in range(len(columns))], probs, 0.001)
-    buckets = {}
-    for i, bounds in enumerate(cuts):
-        arr = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))])
-        buckets[f"_b{i}"] = F.size(F.filter(arr, _below(F.col(f"_k{i}")))).cast("long")
-    keyed = keyed.withColumns(buckets)
+    rows = df.count()  # of a written table, this reads only Parquet footers
+    n_files = n_files or max(1, -(-rows // rows_per_file))
+    keys = [_order_key(df, c) for c in columns]
+    sample = df.sample(min(1.0, SAMPLED_ROWS / max(rows, 1)), seed=42).select(
+        *[k.alias(f"_k{i}") for i, k in enumerate(keys)]).collect()
+    keyed = df
+    for i, key in enumerate(keys):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        cuts = sorted({values[len(values) * q >> BUCKET_BITS] for q in range(1, 1 << BUCKET_BITS)} if values else ())
+        keyed = keyed.withColumn(f"_b{i}", _bucket(key, cuts))
     z = F.lit(0).cast("long")
     for bit in range(BUCKET_BITS):
         for i in range(len(columns)):
@@ -68,11 +73,10 @@ def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int | None =
             .select(*df.columns))
 
 
-def table_detail(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """File count, bytes and rows of a written Parquet table."""
+def table_detail(table: DataFrame, name: str) -> DataFrame:
+    """File count, bytes and rows of a table read from Parquet files."""
     files = (
-        spark.read.parquet(path)
-        .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+        table.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
         .groupBy("f").agg(F.first("s").alias("s"), F.count(F.lit(1)).alias("n"))
     )
     return files.agg(
@@ -81,10 +85,3 @@ def table_detail(spark: SparkSession, path: str, name: str) -> DataFrame:
         F.sum("s").cast("long").alias("size_bytes"),
         F.sum("n").cast("long").alias("rows"),
     )
-
-
-def file_ranges(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Per-file min and max of a column, to see how well a layout clusters."""
-    return (spark.read.parquet(path)
-            .groupBy(F.col("_metadata.file_path").alias("file"))
-            .agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("rows")))

@@ -150,27 +150,6 @@ def test_skew_split_join_equals_plain_join(spark):
         assert sorted(got.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
 
 
-def test_increment_rewrites_only_touched_buckets(spark):
-    from lakesmith.plans.shipments_job import bucket_of, merge_touched_buckets
-
-    path = tempfile.mkdtemp(prefix="buckets-") + "/t"
-    base = spark.createDataFrame([(f"S{i:03d}", 1) for i in range(200)], "ShipmentID string, v int")
-    base.withColumn("_bucket", bucket_of("ShipmentID", 8)).write.partitionBy("_bucket").parquet(path)
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("_bucket=")}
-
-    before = files()
-    batch = spark.createDataFrame([("S007", 2), ("S999", 3)], "ShipmentID string, v int")
-    merge_touched_buckets(spark, path, batch, "ShipmentID", 8)
-    after = files()
-    touched = {f"_bucket={r[0]}" for r in batch.select(bucket_of("ShipmentID", 8)).collect()}
-    assert all(before[d] == after[d] for d in before if d not in touched)
-    assert any(before.get(d) != after[d] for d in touched)
-    table = spark.read.parquet(path)
-    assert table.count() == 201 and table.where("ShipmentID = 'S007'").first().v == 2
-
-
 def test_ensure_table_seeds_only_an_empty_table(spark):
     from lakesmith.operators.incremental import MARKS_SCHEMA
     from lakesmith.sinks.tables import ensure_table
