@@ -254,7 +254,8 @@ def appointments_rule_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_orphan_report(spark: SparkSession, folder: str) -> DataFrame:
-    return hc.orphan_report(Layers(spark, folder, reuse=True).fact_claims())
+    layers = Layers(spark, folder)
+    return rpt.missing_keys(layers.silver_claims(), layers.silver_patients())
 
 
 def uncovered_claim_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,27 +339,35 @@ def calendar_breakdown(spark, folder):
 
 
 def revenue_by_patient_payer(spark, folder):
-    layers = Layers(spark, folder, reuse=True)
-    return rpt.revenue_by_patient_payer(layers.fact_claims(), layers.dim_patient())
+    layers = Layers(spark, folder)
+    return rpt.revenue_by_patient_payer(layers.silver_claims(), layers.silver_patients())
 
 
 def claims_by_facility(spark, folder):
-    layers = Layers(spark, folder, reuse=True)
-    return rpt.claims_by_facility(layers.fact_claims(), layers.dim_facility())
+    layers = Layers(spark, folder)
+    return rpt.claims_by_facility(layers.silver_claims(), hc.facilities_of(layers.silver_claims(), layers.silver_appointments()))
 
 
 def monthly_claims(spark, folder):
-    layers = Layers(spark, folder, reuse=True)
-    return rpt.monthly_claims(layers.fact_claims(), layers.dim_date())
+    return rpt.monthly_claims(Layers(spark, folder).silver_claims())
 
 
 def top_claim_diagnoses(spark, folder):
-    return rpt.top_claim_diagnoses(Layers(spark, folder, reuse=True).fact_claims())
+    return rpt.top_claim_diagnoses(Layers(spark, folder).silver_claims())
 
 
 def provider_denial_scorecard(spark, folder):
     layers = Layers(spark, folder, reuse=True)
-    return rpt.provider_denial_scorecard(layers.fact_claims(), layers.dim_provider())
+    return rpt.provider_denial_scorecard(layers.gold_claims(), layers.dim_provider())
+
+
+def provider_monthly_volume(spark, folder):
+    layers = Layers(spark, folder)
+    return rpt.provider_monthly_volume(layers.silver_claims(), layers.silver_appointments())
+
+
+def claim_turnaround_by_payer(spark, folder):
+    return rpt.claim_turnaround_by_payer(Layers(spark, folder).silver_claims())
 
 
 def patient_activity_summary(spark, folder):
@@ -387,14 +396,17 @@ def approx_billed_quantiles_by_category(spark, folder):
 def layer_row_counts(spark, folder):
     """Row count of every bronze, silver and gold table the jobs write."""
     layers, listings = Layers(spark, folder, reuse=True), Listings(spark, folder)
+    claims, appointments, patients = layers.gold_claims(), layers.gold_appointments(), materialize(layers.silver_patients())
+    # Keys don't change a dimension's rows, so they aren't built; the fact has
+    # a row per clean claim, and load times don't change the listings' number.
     tables = {
-        "bronze_listings": listings.bronze(), "silver_listings": listings.silver(),
+        "bronze_listings": listings.rows(), "silver_listings": listings.silver(),
         "bronze_patients": layers.bronze_patients(), "bronze_claims": layers.bronze_claims(),
-        "bronze_appointments": layers.bronze_appointments(), "silver_patients": layers.silver_patients(),
-        "silver_claims": layers.silver_claims(), "silver_appointments": layers.silver_appointments(),
+        "bronze_appointments": layers.bronze_appointments(), "silver_patients": patients,
+        "silver_claims": claims, "silver_appointments": appointments,
         "silver_shipments": current_shipments(spark, folder), "dim_date": layers.dim_date(),
-        "dim_patient": layers.dim_patient(), "dim_provider": layers.dim_provider(),
-        "dim_facility": layers.dim_facility(), "fact_claims": layers.fact_claims(),
+        "dim_patient": patients, "dim_provider": hc.providers_of(claims),
+        "dim_facility": hc.facilities_of(claims, appointments), "fact_claims": claims,
     }
     counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)

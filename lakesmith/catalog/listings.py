@@ -167,3 +167,7 @@ def listing_null_counts(spark, folder):
 
 def listing_completeness_by_region(spark, folder):
     return ls.listing_completeness_by_region(Listings(spark, folder).silver())
+
+
+def listing_price_per_sqft_by_city(spark, folder):
+    return ls.price_per_sqft_by_city(Listings(spark, folder).silver())

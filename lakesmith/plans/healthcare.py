@@ -319,21 +319,37 @@ def _latest_attributes(claims: DataFrame, key: str, attrs: list[str]) -> DataFra
             .select(key, *[F.col(f"_best.{a}").alias(a) for a in attrs]))
 
 
+def providers_of(claims: DataFrame) -> DataFrame:
+    """One row per provider with its latest name and specialty."""
+    return _latest_attributes(claims, "ProviderID", ["ProviderName", "ProviderSpecialty"])
+
+
 def dim_provider(claims: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    attrs = _latest_attributes(claims, "ProviderID", ["ProviderName", "ProviderSpecialty"])
-    keyed = surrogate_key(attrs, "ProviderID", "ProviderKey")
+    keyed = surrogate_key(providers_of(claims), "ProviderID", "ProviderKey")
     return keyed.select("ProviderKey", "ProviderID", "ProviderName", "ProviderSpecialty", _gold(run_ts))
 
 
-def dim_facility(claims: DataFrame, appointments: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def facilities_of(claims: DataFrame, appointments: DataFrame) -> DataFrame:
+    """One row per facility of the claims, with the state its appointments name."""
     attrs = _latest_attributes(claims, "FacilityID", ["FacilityName", "FacilityType"])
     states = (appointments.where(F.col("FacilityID").isNotNull())
               .groupBy("FacilityID").agg(F.min("FacilityState").alias("FacilityState")))
-    joined = attrs.join(states, "FacilityID", "left")
-    keyed = surrogate_key(joined, "FacilityID", "FacilityKey")
+    return attrs.join(states, "FacilityID", "left")
+
+
+def dim_facility(claims: DataFrame, appointments: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    keyed = surrogate_key(facilities_of(claims, appointments), "FacilityID", "FacilityKey")
     return keyed.select("FacilityKey", "FacilityID", "FacilityName", "FacilityType", "FacilityState", _gold(run_ts))
 
 
+def claim_measures(claims: DataFrame) -> DataFrame:
+    """Clean claims with the fact's derived amounts."""
+    return claims.withColumns({
+        "NetRevenueAmount": round_half_up(money("ApprovedAmount") - money("PatientResponsibility"), 2),
+        "DenialImpactAmount": round_half_up(money("DeniedAmount"), 2),
+    })
+
+
 FACT_COLUMNS = [
     "ClaimID", "PatientKey", "ProviderKey", "FacilityKey", "DateKey", "PatientID", "ProviderID", "FacilityID",
     "ServiceDate", "BilledAmount", "ApprovedAmount", "DeniedAmount", "PatientResponsibility", "NetRevenueAmount",
@@ -355,14 +371,10 @@ def fact_claims(claims: DataFrame, patients: DataFrame, providers: DataFrame, fa
     adaptive skew splitting.
     """
     fact = (
-        skew_split_join(claims, patients.select("PatientID", "PatientKey"), "PatientID", "left")
+        skew_split_join(claim_measures(claims), patients.select("PatientID", "PatientKey"), "PatientID", "left")
         .join(providers.select("ProviderID", "ProviderKey"), "ProviderID", "left")
         .join(facilities.select("FacilityID", "FacilityKey"), "FacilityID", "left")
         .join(dates.select(F.col("FullDate").alias("ServiceDate"), "DateKey"), "ServiceDate", "left")
-        .withColumns({
-            "NetRevenueAmount": round_half_up(money("ApprovedAmount") - money("PatientResponsibility"), 2),
-            "DenialImpactAmount": round_half_up(money("DeniedAmount"), 2),
-        })
     )
     return fact.select(*FACT_COLUMNS, _gold(run_ts))
 

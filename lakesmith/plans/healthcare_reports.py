@@ -3,13 +3,12 @@ returns a DataFrame; all aggregation is partial before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import utc_date
-
 from lakesmith.operators.aggregate import avg_exact, money, pct, round_half_up, share_of_total, sum_money, top_k, value_counts
-from lakesmith.operators.joins import skew_split_join
+from lakesmith.plans.healthcare import claim_measures
 
 
 def patient_mix(patients: DataFrame) -> DataFrame:
@@ -131,17 +130,17 @@ def calendar_breakdown(dates: DataFrame) -> DataFrame:
     return value_counts(df, ["Year", "IsWeekend", "FiscalQuarter"], "days")
 
 
-def revenue_by_patient_payer(fact: DataFrame, patients: DataFrame) -> DataFrame:
-    """Claim amounts per patient's current payer; the patient lookup splits
-    hot patients off so one patient's claims do not load one task."""
-    joined = skew_split_join(fact, patients.select("PatientKey", "InsurancePayer"), "PatientKey", "inner")
-    g = joined.groupBy("InsurancePayer").agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.sum(money("BilledAmount")).alias("b"),
-        F.sum(money("ApprovedAmount")).alias("a"),
-        F.sum(money("NetRevenueAmount")).alias("n"),
-        F.sum(money("DenialImpactAmount")).alias("d"),
-    )
+# The fact has one row per clean claim, so these reports sum the clean claims
+# themselves, per key of the one dimension they show, and join that dimension
+# to the sums.  No key is built and no hot patient or provider meets a join.
+
+def revenue_by_patient_payer(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """Claim amounts per patient's current payer; claims of unknown patients are left out."""
+    amounts = {"b": "BilledAmount", "a": "ApprovedAmount", "n": "NetRevenueAmount", "d": "DenialImpactAmount"}
+    per_patient = claim_measures(claims).groupBy("PatientID").agg(
+        F.count(F.lit(1)).alias("n_claims"), *[F.sum(money(c)).alias(k) for k, c in amounts.items()])
+    g = per_patient.join(patients.select("PatientID", "InsurancePayer"), "PatientID").groupBy("InsurancePayer").agg(
+        F.sum("n_claims").alias("claims"), *[F.sum(k).alias(k) for k in amounts])
     rate = round_half_up(F.try_divide(F.col("d") * 100, F.when(F.col("b") != 0, F.col("b"))), 1)
     return g.select(
         "InsurancePayer", "claims",
@@ -153,15 +152,16 @@ def revenue_by_patient_payer(fact: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def claims_by_facility(fact: DataFrame, facilities: DataFrame) -> DataFrame:
-    joined = fact.join(facilities.select("FacilityKey", "FacilityState", "FacilityType"), "FacilityKey", "inner")
-    return joined.groupBy("FacilityState", "FacilityType").agg(
-        F.count(F.lit(1)).alias("claims"), sum_money("BilledAmount").alias("total_billed"))
+def claims_by_facility(claims: DataFrame, facilities: DataFrame) -> DataFrame:
+    per_facility = claims.groupBy("FacilityID").agg(F.count(F.lit(1)).alias("n"), F.sum(money("BilledAmount")).alias("b"))
+    return per_facility.join(facilities, "FacilityID").groupBy("FacilityState", "FacilityType").agg(
+        F.sum("n").alias("claims"), round_half_up(F.sum("b"), 2).alias("total_billed"))
 
 
-def monthly_claims(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    joined = fact.join(dates.select("DateKey", "Year", "Month"), "DateKey", "inner")
-    g = joined.groupBy("Year", "Month").agg(
+def monthly_claims(claims: DataFrame) -> DataFrame:
+    """The calendar spans all service dates, so only claims without one are left out."""
+    g = claim_measures(claims).where(F.col("ServiceDate").isNotNull()).groupBy(
+        F.year("ServiceDate").alias("Year"), F.month("ServiceDate").alias("Month")).agg(
         F.count(F.lit(1)).alias("claims"),
         sum_money("BilledAmount").alias("total_billed"),
         sum_money("DenialImpactAmount").alias("total_denied"),
@@ -169,29 +169,48 @@ def monthly_claims(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return g.orderBy("Year", "Month")
 
 
-def top_claim_diagnoses(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("DiagnosisCode", "DiagnosisDescription").agg(
+def top_claim_diagnoses(claims: DataFrame) -> DataFrame:
+    g = claims.groupBy("DiagnosisCode", "DiagnosisDescription").agg(
         F.count(F.lit(1)).alias("claims"), sum_money("BilledAmount").alias("total_billed"))
     order = [F.col("claims").desc(), F.col("DiagnosisCode").asc_nulls_first(),
              F.col("DiagnosisDescription").asc_nulls_first()]
     return top_k(g, order, 5).select("rank", "DiagnosisCode", "DiagnosisDescription", "claims", "total_billed")
 
 
-def provider_denial_scorecard(fact: DataFrame, providers: DataFrame) -> DataFrame:
-    per_key = fact.where(F.col("ProviderKey").isNotNull()).groupBy("ProviderKey").agg(
+def provider_denial_scorecard(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    per_provider = claims.groupBy("ProviderID").agg(
         F.count(F.lit(1)).alias("claims"),
         F.count_if(F.col("IsDenied")).alias("denied"),
         sum_money("BilledAmount").alias("total_billed"),
         sum_money("ApprovedAmount").alias("total_approved"),
     )
-    joined = per_key.join(providers.select("ProviderKey", "ProviderID", "ProviderName", "ProviderSpecialty"),
-                          "ProviderKey", "inner")
-    return joined.select(
+    return per_provider.join(providers, "ProviderID").select(
         "ProviderKey", "ProviderID", "ProviderName", "ProviderSpecialty", "claims", "denied",
         pct(F.col("denied"), F.col("claims")).alias("denial_rate_pct"), "total_billed", "total_approved",
     )
 
 
+def missing_keys(claims: DataFrame, patients: DataFrame) -> DataFrame:
+    """What :func:`lakesmith.plans.healthcare.orphan_report` says of the fact, without building it.
+
+    Providers, facilities and dates come from the claims themselves, so their
+    keys are missing only where the claim names none.
+    """
+    gaps = [F.col(c).isNull().alias(k) for c, k in
+            (("ProviderID", "ProviderKey"), ("FacilityID", "FacilityKey"), ("ServiceDate", "DateKey"))]
+    groups = claims.groupBy("PatientID", *gaps).agg(F.count(F.lit(1)).alias("n"))
+    known = patients.select("PatientID", F.lit(False).alias("PatientKey"))
+    marked = groups.join(known, "PatientID", "left").withColumn("PatientKey", F.col("PatientKey").isNull())
+    keys = ["PatientKey", "ProviderKey", "FacilityKey", "DateKey"]
+    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
+    any_key = F.col("PatientKey") | F.col("ProviderKey") | F.col("FacilityKey") | F.col("DateKey")
+    names = ["null_patient_key", "null_provider_key", "null_facility_key", "null_date_key"]
+    counts = marked.agg(total(F.lit(True)).alias("facts"), *[total(F.col(k)).alias(n) for k, n in zip(keys, names)],
+                        total(any_key).alias("rows_missing_any"))
+    return counts.select("facts", *names, sum([F.col(n) for n in names[1:]], F.col(names[0])).alias("null_key_total"),
+                         "rows_missing_any", (F.col("facts") - F.col("rows_missing_any")).alias("rows_with_all_keys"))
+
+
 def patient_activity_summary(patients: DataFrame, claims: DataFrame, appointments: DataFrame) -> DataFrame:
     """Per patient, claim and appointment activity.  Both sides are
     aggregated per PatientID before the join, so a patient with a large
@@ -276,3 +295,30 @@ def claims_denial_reasons(claims: DataFrame) -> DataFrame:
         sum_money("BilledAmount").alias("total_billed"),
         sum_money("DeniedAmount").alias("total_denied"),
     )
+
+
+def provider_monthly_volume(claims: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Claims and appointments per provider and calendar month."""
+    def per_month(df: DataFrame, day: Column, name: str) -> DataFrame:
+        dated = df.select("ProviderID", F.year(day).alias("Year"), F.month(day).alias("Month")).dropna()
+        return dated.groupBy("ProviderID", "Year", "Month").agg(F.count(F.lit(1)).alias(name))
+
+    both = per_month(claims, F.col("ServiceDate"), "claims").join(
+        per_month(appointments, utc_date("ScheduledDateTime"), "appointments"), ["ProviderID", "Year", "Month"], "full")
+    return both.fillna(0, ["claims", "appointments"])
+
+
+def claim_turnaround_by_payer(claims: DataFrame) -> DataFrame:
+    """Days from submission to processing per payer, and claims still waiting.
+
+    The median is taken over counts per number of days, so a payer with many
+    claims costs one row per day of turnaround.
+    """
+    days = F.date_diff("ProcessedDate", "SubmissionDate")
+    counts = claims.groupBy("InsurancePayer", F.when(days >= 0, days).alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ProcessedDate").isNull()).alias("waiting"))
+    known = F.when(F.col("days").isNotNull(), F.col("n"))
+    return counts.groupBy("InsurancePayer").agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("processed_claims"),
+        F.percentile("days", 0.5, F.col("n")).alias("median_days"),
+        F.max("days").alias("max_days"), F.sum("waiting").alias("waiting_claims"))

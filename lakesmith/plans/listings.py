@@ -348,6 +348,14 @@ def top_countries(silver: DataFrame) -> DataFrame:
     return top_k(g, order, 10).select("rank", "Country", "listings")
 
 
+def price_per_sqft_by_city(silver: DataFrame) -> DataFrame:
+    """Median asking price per square foot of the listings with a known area."""
+    known = silver.where(F.col("AreaSqFt").isNotNull() & ~F.isnan("AreaSqFt"))
+    return known.groupBy("City", "Country").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.median(F.col("ListingPrice") / F.col("AreaSqFt")).alias("median_price_per_sqft"))
+
+
 def listing_null_counts(bronze: DataFrame) -> DataFrame:
     df = null_counts(bronze, LISTING_COLUMNS, by="SourceRegion")
     return df.select("SourceRegion", "column_name", "null_count", F.col("_rows").cast("long").alias("rows"))
