@@ -88,20 +88,27 @@ def route_landing_files(manifest: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_unreadable(routes: DataFrame, errors: DataFrame) -> DataFrame:
+    """Routes with the files named in ``errors`` (path, error) quarantined too."""
+    marked = routes.join(errors, "path", "left")
+    return marked.withColumn("disposition", F.when(F.col("error").isNotNull(), "quarantine").otherwise(F.col("disposition")))
+
+
 def quarantine_rows(routes: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
     """One audit row per quarantined file of this run.
 
-    The ID joins the run ID with a hash of the path: unique within the run
+    The reason is the reader's error where there is one.  The ID joins the run ID with a hash of the path: unique within the run
     (paths are unique) and new to the log as long as run IDs are.
     """
     q = routes.where(F.col("disposition") == "quarantine")
+    unsupported = F.concat(F.lit("Unsupported file format: ."), F.col("file_extension"))
     return q.select(
         F.concat(F.lit(f"q-{run_id}-"), F.sha2(F.col("path"), 256)).alias("quarantine_id"),
         F.lit(run_id).alias("run_id"),
         "file_name",
         F.concat(F.lit("quarantine/"), F.col("file_name")).alias("file_path"),
         "file_extension",
-        F.concat(F.lit("Unsupported file format: ."), F.col("file_extension")).alias("quarantine_reason"),
+        (F.coalesce("error", unsupported) if "error" in routes.columns else unsupported).alias("quarantine_reason"),
         F.lit(run_ts).cast("timestamp").alias("quarantine_ts"),
         F.col("length").alias("file_size_bytes"),
         F.lit(False).alias("resolved"),

@@ -32,6 +32,7 @@ class ListingSources:
     usa: DataFrame               # rows of the routed CSV files
     europe: DataFrame            # rows of the routed JSON files
     apac: DataFrame              # rows of the routed workbook files
+    errors: DataFrame | None = None  # path and error of routed files that could not be read
 
 
 @dataclass
@@ -86,6 +87,8 @@ def run(spark: SparkSession, sources: ListingSources, tables: ListingTables, run
     started = time.monotonic()
     try:
         routes = ls.route_landing_files(sources.manifest)
+        if sources.errors is not None:
+            routes = ls.quarantine_unreadable(routes, sources.errors)
         write_append(ls.quarantine_rows(routes, run_id, run_ts), tables.quarantine_log, ls.QUARANTINE_SCHEMA)
         rows = {"USA": sources.usa, "Europe": sources.europe, "APAC": sources.apac}
         for region, route in ls.REGION_ROUTE.items():

@@ -6,21 +6,26 @@ costs an extra pass and a drifting file cannot change the table's types.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
-             escape: str | None = None) -> DataFrame:
-    """Header CSV with single-line records, every column read as text and
-    bound by position to ``columns``.  Many files are read as one scan, split
-    across tasks."""
+             escape: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Header CSV, every column read as text and bound by position to ``columns``.
+
+    Many files are read as one scan, split across tasks; with ``multi_line``,
+    records may hold line breaks and each file is read by one task."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     reader = spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
     if escape is not None:
         reader = reader.option("escape", escape)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
     return reader.csv(path)
 
 
@@ -67,3 +72,45 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.load(folder).select("path", "modificationTime", "length")
+
+
+def list_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of every file under ``folder``, those included that Spark's own
+    lister skips: path below the folder, modificationTime (UTC), length and
+    the ``location`` to read it from.
+
+    Only names, times and sizes come to the driver, as when Spark plans a scan.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = store.makeQualified(root).toString().rstrip("/") + "/"
+    found, rows = store.listFiles(root, True), []
+    while found.hasNext():
+        f = found.next()
+        location = f.getPath().toString()
+        stamp = dt.datetime.fromtimestamp(f.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+        rows.append((location[len(base):], stamp, f.getLen(), location))
+    return spark.createDataFrame(rows, "path string, modificationTime timestamp_ntz, length long, location string")
+
+
+def file_location() -> Column:
+    """Where a row was read from, spelled like ``location`` in a manifest."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return plain_location(path)
+
+
+def plain_location(path: Column) -> Column:
+    """A path with one spelling of the slashes after its scheme."""
+    return F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+
+
+def visible_copy(spark: SparkSession, location: str, folder: str) -> str:
+    """Copy a file whose name Spark's readers skip to a name they read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(location)
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{uuid.uuid4().hex}-{source.getName()}")
+    store = target.getFileSystem(conf)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(source.getFileSystem(conf), source, store, target, False, conf)
+    return store.makeQualified(target).toString()

@@ -28,7 +28,7 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 
-ROW_SCHEMA = "source_file string, row_number int, cells map<string,string>"
+ROW_SCHEMA = "source_file string, row_number int, cells map<string,string>, error string"
 
 
 def _column_index(ref: str) -> int:
@@ -96,13 +96,21 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         records = []
         for path, content in zip(batch["path"], batch["content"]):
-            for i, cells in enumerate(decode_workbook(bytes(content)), start=2):
-                records.append({"source_file": path, "row_number": i, "cells": cells})
-        yield pd.DataFrame.from_records(records, columns=["source_file", "row_number", "cells"])
+            try:
+                rows = decode_workbook(bytes(content))
+            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError, AttributeError) as exc:
+                records.append((path, None, None, f"Unreadable workbook: {exc}"[:500]))
+            else:
+                records += [(path, i, cells, None) for i, cells in enumerate(rows, start=2)]
+        yield pd.DataFrame.from_records(records, columns=["source_file", "row_number", "cells", "error"])
+
 
+def read_workbooks(spark: SparkSession, folder: str | list[str], glob: str = "*.xlsx") -> DataFrame:
+    """One row per data row of every workbook under ``folder``, or in a list of files.
 
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """One row per data row of every workbook under ``folder``."""
+    A file that can't be decoded gives one row with an ``error`` and doesn't
+    stop the others.
+    """
     import lakesmith
 
     ship_package(spark, lakesmith)
@@ -112,4 +120,4 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
 
 def workbook_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Workbook rows as string columns named by the header."""
-    return rows.select(*[F.col("cells").getItem(c).alias(c) for c in columns], "source_file", "row_number")
+    return rows.where(F.col("error").isNull()).select(*[F.col("cells").getItem(c).alias(c) for c in columns], "source_file", "row_number")
