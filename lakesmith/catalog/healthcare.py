@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from lakesmith.catalog.listings import Listings
 from lakesmith.catalog.shipments import current_shipments
-from lakesmith.functions.parse import utc_wall_clock
 from lakesmith.operators.incremental import advance_watermark, get_watermark
 from lakesmith.operators.quality import constraint_violations, key_uniqueness
 from lakesmith.plans import healthcare as hc
 from lakesmith.plans import healthcare_reports as rpt
-from lakesmith.plans.healthcare_job import HealthcareInputs, promote, refresh, write_silver
+from lakesmith.plans.healthcare_job import HealthcareInputs, load_patients, promote, refresh, write_silver
 from lakesmith.sinks.layout import cluster_rewrite
-from lakesmith.sinks.tables import read_table, upsert, write_overwrite
+from lakesmith.sinks.tables import write_overwrite
 from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace, materialize
 
@@ -131,30 +130,13 @@ def promote_patients(spark: SparkSession, folder: str) -> DataFrame:
     return promote(read_input(spark, folder, "patient_staging"), ws.table("source", "patients"))
 
 
-def bronze_patients_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Patients changed after the stored mark, upserted into bronze."""
-    return _partial_refresh(spark, folder, Workspace.for_run(spark, "bronze_patients"))
-
-
-def _partial_refresh(spark: SparkSession, folder: str, ws: Workspace) -> DataFrame:
-    """Promote the staging load, upsert the patients changed after the mark
-    into bronze, then advance the mark."""
+def bronze_patients_incremental(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """Patients changed after the stored mark, merged into bronze; then the mark advances."""
+    ws = ws or Workspace.for_run(spark, "bronze_patients")
     inputs = _inputs(spark, folder)
-    run_ts = _now()
     source = promote(inputs.patient_staging, ws.table("source", "patients"))
-    marks = materialize(inputs.load_marks)
-    mark = get_watermark(marks, "Patients")
-    increment = hc.bronze_patients_increment(source, mark, run_ts)
-    path = ws.table("bronze", "patients")
-    current = read_table(spark, path)
-    if increment.isEmpty():
-        return current if current is not None else increment
-    bronze = write_overwrite(materialize(upsert(current, increment, ["PatientID"])), path)
-    stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.min(utc_wall_clock("LastModifiedDate")).alias("lo"),
-                       F.max(utc_wall_clock("LastModifiedDate")).alias("hi")).first()
-    write_overwrite(advance_watermark(marks, "Patients", stats["hi"]), ws.table("control", "load_marks"))
-    logging.getLogger(__name__).info("bronze patients: %s rows, stamps %s .. %s; mark %s -> %s",
-                                     stats["rows"], stats["lo"], stats["hi"], mark, max(mark, stats["hi"]))
+    bronze, mark = load_patients(source, get_watermark(inputs.load_marks, "Patients"), ws, _now())
+    write_overwrite(advance_watermark(inputs.load_marks, "Patients", mark), ws.table("control", "load_marks"))
     return bronze
 
 

@@ -21,6 +21,7 @@ from lakesmith.plans import healthcare as hc
 from lakesmith.plans import shipments as sh
 from lakesmith.plans import shipments_job as job
 from lakesmith.sinks.history import expire_history, load_history, read_as_of
+from lakesmith.sinks.keyed_store import KeyedStore
 from lakesmith.sinks.layout import cluster_rewrite, table_detail
 from lakesmith.sinks.tables import ensure_table, read_table, write_overwrite
 from lakesmith.sources.inputs import read_input
@@ -49,7 +50,7 @@ def current_shipments(spark, folder) -> DataFrame:
     return sh.current_rows(_logs(spark, folder), _mark(spark, folder), _now())
 
 
-def _run(spark, folder, ws: Workspace) -> job.ShipmentStore:
+def _run(spark, folder, ws: Workspace) -> KeyedStore:
     return job.load(spark, _logs(spark, folder), _mark(spark, folder), ws, _now())
 
 
@@ -60,8 +61,8 @@ def shipments_incremental_upsert(spark, folder, ws: Workspace | None = None):
     since its last run are read and merged.
     """
     ws = ws or Workspace.for_run(spark, "shipments")
-    store = job.ShipmentStore(spark, ws)
-    if store.state()[0]:
+    store = job.shipment_store(spark, ws)
+    if store.state().run:
         job.run(spark, _logs(spark, folder), ws, _now())
     else:
         _run(spark, folder, ws)
@@ -69,14 +70,15 @@ def shipments_incremental_upsert(spark, folder, ws: Workspace | None = None):
 
 
 def shipments_increment_log(spark, folder):
-    log = _run(spark, folder, Workspace.for_run(spark, "shipments_log")).run_log()
-    return log.orderBy(F.desc("watermark_before"), F.desc("watermark_after")).limit(1)
+    ws = Workspace.for_run(spark, "shipments_log")
+    _run(spark, folder, ws)
+    return job.run_log(spark, ws).orderBy(F.desc("watermark_before"), F.desc("watermark_after")).limit(1)
 
 
 def shipments_resume_after_failure(spark, folder):
     """Restart drill: a first load, a run that stops before it counts, and its restart."""
     ws = Workspace.for_run(spark, "shipments_drill")
-    store = job.ShipmentStore(spark, ws)
+    store = job.shipment_store(spark, ws)
     logs = _logs(spark, folder)
     first = logs.where(F.col("LastModifiedDate") <= mark_literal(_mark(spark, folder)))
 
@@ -93,7 +95,7 @@ def shipments_resume_after_failure(spark, folder):
             size = None
         rows.append((number, stamp, size))
     runs = spark.createDataFrame(rows, "run_number int, run_timestamp timestamp, table_rows long")
-    return store.run_log().join(F.broadcast(runs), "run_timestamp").select(
+    return job.run_log(spark, ws).join(F.broadcast(runs), "run_timestamp").select(
         "run_number", "status", "rows_processed", "watermark_before", "watermark_after", "error_message", "table_rows")
 
 
@@ -172,7 +174,7 @@ def shipments_cluster_rewrite(spark, folder):
 
 def shipments_table_detail(spark, folder):
     store = _run(spark, folder, Workspace.for_run(spark, "shipments_detail"))
-    return table_detail(store.buckets(store.state()[2]), "silver_shipments")
+    return table_detail(store.current_files(), "silver_shipments")
 
 
 def watermark_status(spark, folder):
@@ -203,7 +205,7 @@ def ensure_watermark_table(spark, folder):
 def advance_load_marks(spark, folder):
     """Marks after one shipments increment and one patients increment, each
     advanced only after its data write."""
-    loaded = _run(spark, folder, Workspace.for_run(spark, "marks")).state()[1]
+    loaded = _run(spark, folder, Workspace.for_run(spark, "marks")).state().mark
     marks = advance_watermark(read_input(spark, folder, "load_marks"), "ShipmentLogs", loaded)
     ws = Workspace.for_run(spark, "marks_patients")
     source = write_overwrite(hc.promote_patients(read_input(spark, folder, "patient_staging")),

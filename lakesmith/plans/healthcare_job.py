@@ -21,8 +21,9 @@ from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.incremental import advance_watermark, get_watermark
 from lakesmith.operators.quality import constraint_violations, key_uniqueness, tag_rules
 from lakesmith.plans import healthcare as hc
+from lakesmith.sinks.keyed_store import KeyedStore
 from lakesmith.sinks.layout import cluster_rewrite
-from lakesmith.sinks.tables import read_table, upsert, write_overwrite
+from lakesmith.sinks.tables import read_table, write_overwrite
 from lakesmith.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,26 @@ def promote(staging: DataFrame, path: str) -> DataFrame:
     return write_overwrite(hc.promote_patients(staging), path)
 
 
+def load_patients(source: DataFrame, mark: dt.datetime, ws: Workspace, run_ts: dt.datetime) -> tuple[DataFrame, dt.datetime]:
+    """Merge the patients changed since the last run into bronze.
+
+    ``mark`` is where the first run starts; later ones go on from the mark
+    stored with the table.  Returns the table and its mark.
+    """
+    increment = hc.bronze_patients_increment(source, mark, run_ts)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in increment.schema)
+    store = KeyedStore(source.sparkSession, ws, "bronze", "patients", "PatientID", schema)
+    state = store.state()
+    if state.run:
+        increment = hc.bronze_patients_increment(source, state.mark, run_ts)
+    stamp = utc_wall_clock("LastModifiedDate")
+    rows, low, high = increment.agg(F.count(F.lit(1)), F.min(stamp), F.max(stamp)).first()
+    if rows:
+        store.commit(store.merge(increment), high)
+    log.info("bronze patients: %s rows merged, stamps %s .. %s", rows, low, high)
+    return store.table(), max(m for m in (mark, state.mark, high) if m is not None)
+
+
 def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts: dt.datetime,
             fact_files: int | None = None) -> HealthcareResult:
     """Run the whole medallion and return every table read back from storage."""
@@ -86,19 +107,8 @@ def refresh(spark: SparkSession, inputs: HealthcareInputs, ws: Workspace, run_ts
         # The control table kept by earlier runs wins over the seed marks given.
         stored = read_table(spark, ws.table("control", "load_marks"))
         marks = materialize(stored if stored is not None else inputs.load_marks)
-        mark = get_watermark(marks, "Patients")
-        increment = hc.bronze_patients_increment(t["source_patients"], mark, run_ts)
-        bronze_path = ws.table("bronze", "patients")
-        current = read_table(spark, bronze_path)
-        if increment.isEmpty():
-            log.info("no patient changes after %s", mark)
-            t["bronze_patients"] = current if current is not None else increment
-        else:
-            merged = materialize(upsert(current, increment, ["PatientID"]))
-            t["bronze_patients"] = write_overwrite(merged, bronze_path)
-            new_mark = t["bronze_patients"].agg(F.max(utc_wall_clock("LastModifiedDate"))).first()[0]
-            marks = materialize(advance_watermark(marks, "Patients", new_mark))
-        out.marks = write_overwrite(marks, ws.table("control", "load_marks"))
+        t["bronze_patients"], mark = load_patients(t["source_patients"], get_watermark(marks, "Patients"), ws, run_ts)
+        out.marks = write_overwrite(advance_watermark(marks, "Patients", mark), ws.table("control", "load_marks"))
         t["silver_patients"], out.rule_counts["patients"] = write_silver(
             hc.typed_patients(t["bronze_patients"], run_ts), hc.patient_rules(), "PatientID",
             ws.table("silver", "patients"), "patients")

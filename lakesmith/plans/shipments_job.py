@@ -1,84 +1,41 @@
 """The incremental shipments job.
 
 A run reads the stored mark, stages the rows modified after it, cleans them,
-keeps one row per shipment and merges them into the current table.  The table
-is cut into buckets by a hash of the key.  A run writes only the buckets that
-hold a changed shipment, as a new version beside the old files, and then stores
-one small row: the new mark and the current version of every bucket.  That row
-is what makes the run count.  A stop before it leaves table and mark as they
-were, and the next run reads the same increment again.
+keeps one row per shipment and merges them into the current table.  The new
+mark and the merged buckets count together; a stop before that leaves both as
+they were, and the next run reads the same increment again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.operators.incremental import LOAD_ALL, extract_since, mark_literal
+from lakesmith.operators.incremental import extract_since, mark_literal
 from lakesmith.plans import shipments as sh
-from lakesmith.sinks.tables import read_table, upsert, write_append, write_overwrite
+from lakesmith.sinks.keyed_store import KeyedStore
+from lakesmith.sinks.tables import write_append, write_overwrite
 from lakesmith.workspace import Workspace, materialize
 
-log = logging.getLogger(__name__)
-
 PIPELINE = "shipments_incremental_upsert"
 NOTEBOOK = "incremental_upsert"
 
-STATE_SCHEMA = "run int, mark timestamp_ntz, versions array<int>"
-#: Buckets of a new table; an existing one keeps the number it was made with.
-BUCKETS = 64
-
-
-@dataclass(frozen=True)
-class ShipmentStore:
-    """The stored shipments table of a workspace, its state and its run log."""
-
-    spark: SparkSession
-    ws: Workspace
-
-    @property
-    def table_path(self) -> str:
-        return self.ws.table("silver", "shipments")
-
-    @property
-    def state_path(self) -> str:
-        return self.ws.table("control", "shipments_state")
 
-    @property
-    def log_path(self) -> str:
-        return self.ws.table("audit", "pipeline_log")
+def shipment_store(spark: SparkSession, ws: Workspace) -> KeyedStore:
+    """The current shipments table of a workspace."""
+    return KeyedStore(spark, ws, "silver", "shipments", "ShipmentID", sh.SILVER_SCHEMA)
 
-    def state(self) -> tuple[int, dt.datetime, list[int]]:
-        """Number of the last complete run, its mark, and the version of each
-        bucket (0: empty)."""
-        states = read_table(self.spark, self.state_path, STATE_SCHEMA)
-        last = states.orderBy(F.desc("run")).first() if states is not None else None
-        return (last["run"], last["mark"], last["versions"]) if last else (0, LOAD_ALL, [])
 
-    def table(self) -> DataFrame:
-        """The current rows: of each bucket, the files of its current version."""
-        _, _, versions = self.state()
-        return self.buckets(versions).drop("_version", "_bucket")
+def log_path(ws: Workspace) -> str:
+    return ws.table("audit", "pipeline_log")
 
-    def buckets(self, versions: list[int], only: list[int] | None = None) -> DataFrame:
-        if not any(versions):
-            return self.spark.createDataFrame([], f"{sh.SILVER_SCHEMA}, _version int, _bucket int")
-        stored = self.spark.read.schema(f"{sh.SILVER_SCHEMA}, _version int, _bucket int").parquet(self.table_path)
-        chosen = [b for b, v in enumerate(versions) if v and (only is None or b in only)]
-        current = F.lit(False)
-        for version in sorted({versions[b] for b in chosen}):
-            of_version = [b for b in chosen if versions[b] == version]
-            current = current | ((F.col("_version") == version) & F.col("_bucket").isin(of_version))
-        return stored.where(current)
 
-    def run_log(self) -> DataFrame:
-        return self.spark.read.schema(sh.RUN_LOG_SCHEMA).parquet(self.log_path)
+def run_log(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return spark.read.schema(sh.RUN_LOG_SCHEMA).parquet(log_path(ws))
 
 
 def stage_increment(logs: DataFrame, mark: dt.datetime, path: str) -> DataFrame:
@@ -86,13 +43,8 @@ def stage_increment(logs: DataFrame, mark: dt.datetime, path: str) -> DataFrame:
     return write_overwrite(extract_since(logs, "LastModifiedDate", mark_literal(mark)), path)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Hash bucket of a key: the partition column of the current table."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime, through: dt.datetime | None = None,
-        buckets: int = BUCKETS, before_commit: Callable[[], None] | None = None) -> int:
+        before_commit: Callable[[], None] | None = None) -> int:
     """Load what was modified since the stored mark into the stored table.
 
     The first run creates the table.  ``through`` is the stamp up to which
@@ -101,47 +53,35 @@ def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime
     written and before they count.  Returns the number of shipments written.
     A failed run logs a row with its error, changes nothing else and raises.
     """
-    store = ShipmentStore(spark, ws)
+    store = shipment_store(spark, ws)
     started = time.monotonic()
-    number, mark, versions = store.state()
+    state = store.state()
+    mark, versions = state.mark, state.versions
     seconds = lambda: int(time.monotonic() - started)
     try:
-        staged = stage_increment(logs, mark, ws.table("staging", f"shipments_{number + 1}"))
+        staged = stage_increment(logs, mark, ws.table("staging", f"shipments_{state.run + 1}"))
         rows, newest = 0, None
         if not staged.isEmpty():
             batch = materialize(sh.current_rows(staged, mark, run_ts))
             rows, newest = batch.agg(F.count("*"), F.max("LastModifiedDate")).first()
         new_mark = max(m for m in (mark, newest, through) if m is not None)
         if rows:
-            versions = merge(store, batch, versions or [0] * buckets, number + 1)
+            versions = store.merge(batch)
         if before_commit:
             before_commit()
         if rows or new_mark != mark:
-            write_append(spark.createDataFrame([(number + 1, new_mark, versions)], STATE_SCHEMA), store.state_path)
+            store.commit(versions, new_mark)
         done = sh.increment_log_row(spark, PIPELINE, NOTEBOOK, run_ts, rows, seconds(), mark, new_mark)
     except Exception as exc:
         failed = sh.increment_log_row(spark, PIPELINE, NOTEBOOK, run_ts, 0, seconds(), mark, None, "Failed", str(exc)[:500])
-        write_append(failed, store.log_path, sh.RUN_LOG_SCHEMA)
+        write_append(failed, log_path(ws), sh.RUN_LOG_SCHEMA)
         raise
-    write_append(done, store.log_path, sh.RUN_LOG_SCHEMA)
+    write_append(done, log_path(ws), sh.RUN_LOG_SCHEMA)
     return rows
 
 
-def merge(store: ShipmentStore, batch: DataFrame, versions: list[int], version: int) -> list[int]:
-    """Write the buckets that ``batch`` changes as a new version; returns all current versions.
-
-    A version that a stopped run left behind is overwritten.
-    """
-    batch = batch.withColumn("_bucket", bucket_of("ShipmentID", len(versions)))
-    touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-    merged = upsert(store.buckets(versions, touched).drop("_version"), batch, ["ShipmentID"])
-    (merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket")
-     .parquet(f"{store.table_path}/_version={version}"))
-    return [version if b in touched else v for b, v in enumerate(versions)]
-
-
-def load(spark: SparkSession, logs: DataFrame, mark: dt.datetime, ws: Workspace, run_ts: dt.datetime) -> ShipmentStore:
+def load(spark: SparkSession, logs: DataFrame, mark: dt.datetime, ws: Workspace, run_ts: dt.datetime) -> KeyedStore:
     """A first load of what was modified up to ``mark``, then the increment above it."""
     run(spark, logs.where(F.col("LastModifiedDate") <= mark_literal(mark)), ws, run_ts, through=mark)
     run(spark, logs, ws, run_ts)
-    return ShipmentStore(spark, ws)
+    return shipment_store(spark, ws)

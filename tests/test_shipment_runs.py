@@ -31,9 +31,9 @@ def same(a, b):
 
 def test_an_increment_writes_only_the_buckets_it_changes(spark, logs):
     ws = Workspace.for_run(spark, "test_buckets")
-    store = job.ShipmentStore(spark, ws)
+    store = job.shipment_store(spark, ws)
     job.run(spark, logs, ws, NOW)
-    before, (number, mark, versions) = stored_files(store), store.state()
+    before, old = stored_files(store), store.state()
     row = store.table().limit(1).select("ShipmentID").first()[0]
     later = logs.where(F.col("ShipmentID") == row).limit(1).withColumns({
         "LastModifiedDate": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"), "WeightKG": F.lit(7).cast("decimal(12,2)"),
@@ -41,14 +41,15 @@ def test_an_increment_writes_only_the_buckets_it_changes(spark, logs):
     assert job.run(spark, logs.unionByName(later), ws, NOW) == 1
     after, state = stored_files(store), store.state()
     assert before.items() <= after.items() and len(after) == len(before) + 1
-    assert (state[0], state[1]) == (number + 1, dt.datetime(2030, 1, 1)) and sum(a != b for a, b in zip(versions, state[2])) == 1
+    assert (state.run, state.mark) == (old.run + 1, dt.datetime(2030, 1, 1))
+    assert sum(a != b for a, b in zip(old.versions, state.versions)) == 1
     assert store.table().where(F.col("ShipmentID") == row).first().WeightKG == 7
     assert job.run(spark, logs.unionByName(later), ws, NOW) == 0 and store.state() == state and stored_files(store) == after
 
 
 def test_a_stop_before_the_mark_loses_nothing(spark, logs):
     ws = Workspace.for_run(spark, "test_stop")
-    store = job.ShipmentStore(spark, ws)
+    store = job.shipment_store(spark, ws)
     early = logs.where("LastModifiedDate < '2023-06-01'")
     job.run(spark, early, ws, NOW)
     table, state = store.table().collect(), store.state()
@@ -59,11 +60,11 @@ def test_a_stop_before_the_mark_loses_nothing(spark, logs):
     with pytest.raises(RuntimeError):
         job.run(spark, logs, ws, NOW, before_commit=stop)
     assert store.state() == state and sorted(store.table().collect(), key=str) == sorted(table, key=str)
-    assert [(r.status, r.error_message) for r in store.run_log().where("status <> 'Success'").collect()] == [("Failed", "power cut")]
+    assert [(r.status, r.error_message) for r in job.run_log(spark, ws).where("status <> 'Success'").collect()] == [("Failed", "power cut")]
     job.run(spark, logs, ws, NOW)
     whole = Workspace.for_run(spark, "test_whole")
     job.run(spark, logs, whole, NOW)
-    assert same(store.table().drop("_watermark_start"), job.ShipmentStore(spark, whole).table().drop("_watermark_start"))
+    assert same(store.table().drop("_watermark_start"), job.shipment_store(spark, whole).table().drop("_watermark_start"))
 
 
 def test_the_drill_logs_three_runs(spark, data_dir):
@@ -79,9 +80,9 @@ def test_the_catalog_continues_in_a_given_workspace(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     ws = Workspace.for_run(spark, "test_catalog")
     first = shipments.shipments_incremental_upsert(spark, folder, ws).collect()
-    runs = job.ShipmentStore(spark, ws).state()[0]
+    runs = job.shipment_store(spark, ws).state().run
     again = shipments.shipments_incremental_upsert(spark, folder, ws).collect()
-    assert sorted(again, key=str) == sorted(first, key=str) and job.ShipmentStore(spark, ws).state()[0] == runs
+    assert sorted(again, key=str) == sorted(first, key=str) and job.shipment_store(spark, ws).state().run == runs
     log = shipments.shipments_increment_log(spark, folder).collect()
     assert len(log) == 1 and log[0].status == "Success" and log[0].rows_processed > 0
     detail = shipments.shipments_table_detail(spark, folder).first()
