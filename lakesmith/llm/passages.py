@@ -36,53 +36,102 @@ ANCHOR = 8
 LARGEST_PART = 2000
 #: Blocks of 64 bits in the filter of repeated anchors.
 FILTER_BLOCKS = 1 << 20
-CACHED_WORDS = 500_000
+#: Bytes hashed at once.
+SLICE = 1 << 18
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh3_64_intdigest(word)
-        if len(self) < CACHED_WORDS:
-            self[word] = code
-        return code
-
-
-_hashes = WordHashes()
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_FACTOR, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
+_PLACE = np.uint64((1 << 18) - 1)
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+_POWERS, _UNDO = (np.multiply.accumulate(np.full(SLICE, f, np.uint64)) for f in (_FACTOR, _INVERSE))
 
 
 def rolling_hash(codes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` codes."""
-    out = np.zeros(len(codes) - size + 1, np.uint64)
-    for j in range(size):
-        out *= _FACTOR
-        out += codes[j:j + len(out)]
+    """A 64-bit hash of every run of ``size`` codes, put together from runs of
+    1, 2, 4, ... codes."""
+    count = len(codes) - size + 1
+    out, done, run, width = np.zeros(count, np.uint64), 0, codes, 1
+    while done < size:
+        if size & width:
+            out = out * np.uint64(pow(_FACTOR, width, 1 << 64)) + run[done:done + count]
+            done += width
+        if done < size:
+            run = run[:-width] * np.uint64(pow(_FACTOR, width, 1 << 64)) + run[width:]
+            width *= 2
     out ^= out >> np.uint64(31)
     out *= _MIX
     return out ^ (out >> np.uint64(29))
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    count, reach = len(values) - width + 1, 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:count], values[width - reach:width - reach + count])
+
+
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word."""
+    data = np.frombuffer(text, np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_codes(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word: a polynomial of its bytes, as the difference
+    of two sums over the text with the word's place divided out."""
+    codes = np.zeros(len(start), np.uint64)
+    data = np.frombuffer(text, np.uint8)
+    first = 0
+    while first < len(start):
+        base = start[first]
+        last = int(np.searchsorted(end, base + SLICE, "right"))
+        if last == first:  # a word longer than a slice
+            codes[first] = xxhash.xxh3_64_intdigest(text[base:end[first]])
+            first += 1
+            continue
+        part = data[base:end[last - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * _POWERS[:len(part)], out=sums[1:])
+        codes[first:last] = (sums[end[first:last] - base] - sums[start[first:last] - base]) * _UNDO[start[first:last] - base]
+        first = last
+    codes ^= codes >> np.uint64(32)
+    return codes * _MIX
+
+
 @dataclass(frozen=True)
 class Runs:
     """Runs of consecutive windows with a common anchor: the anchor's hash,
     the first window's start and the number of windows."""
 
+    text: bytes
+    edges: tuple[np.ndarray, np.ndarray]
+    codes: np.ndarray
     anchor: np.ndarray
     start: np.ndarray
     count: np.ndarray
-    codes: np.ndarray
 
     @classmethod
-    def of(cls, words: list[bytes], window: int) -> "Runs | None":
-        if len(words) < window:
+    def of(cls, text: str, window: int) -> "Runs | None":
+        data = text.encode()
+        edges = word_edges(data)
+        if len(edges[0]) < window:
             return None
-        codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-        grams = rolling_hash(codes, ANCHOR)
-        width = window - ANCHOR + 1
-        at = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(1) + np.arange(len(grams) - width + 1)
-        start = np.flatnonzero(np.diff(at, prepend=-1))
-        return cls(grams[at[start]].view(np.int64), start, np.diff(start, append=len(at)), codes)
+        codes = word_codes(data, *edges)
+        # Low bits hold the place, so that a window that comes twice has two anchors.
+        grams = rolling_hash(codes, ANCHOR) & ~_PLACE | np.arange(len(codes) - ANCHOR + 1, dtype=np.uint64) & _PLACE
+        least = sliding_minimum(grams, window - ANCHOR + 1)
+        start = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        anchor = (least[start] | _PLACE) * _MIX
+        return cls(data, edges, codes, anchor.view(np.int64), start, np.diff(start, append=len(least)))
+
+    def words(self, first: int, count: int) -> str:
+        """``count`` words from the given one, with one space between them."""
+        return b" ".join(self.text[self.edges[0][first]:self.edges[1][first + count - 1]].split()).decode()
 
 
 def _bits(anchor):
@@ -102,9 +151,9 @@ def anchor_filter(anchors: DataFrame) -> np.ndarray:
     than needed are looked at, with the same result.
     """
     table = anchors.groupBy(F.col("anchor").bitwiseAND(F.lit(FILTER_BLOCKS - 1)).alias("block")).agg(
-        F.bit_or(_bits(F.col("anchor"))).alias("bits")).toPandas()
+        F.bit_or(_bits(F.col("anchor"))).alias("bits")).toArrow()
     blocks = np.zeros(FILTER_BLOCKS, np.int64)
-    blocks[table["block"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64)
+    blocks[table["block"].to_numpy()] = table["bits"].to_numpy()
     return blocks
 
 
@@ -147,7 +196,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
 
     def anchors_of(batches):
         for batch in batches:
-            runs = [r.anchor for t in batch.column(0).to_pylist() if (r := Runs.of(t.encode().split(), window))]
+            runs = [r.anchor for t in batch.column(0).to_pylist() if (r := Runs.of(t, window))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *runs]))], names=["anchor"])
 
     counted = materialize(texts.select(text).mapInArrow(anchors_of, "anchor long").groupBy("anchor").count().where("count > 1"))
@@ -162,8 +211,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = body.encode().split()
-                runs = Runs.of(words, window)
+                runs = Runs.of(body, window)
                 if runs is None:
                     continue
                 hits = np.flatnonzero(in_filter(repeated, runs.anchor))
@@ -172,7 +220,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
                 columns[0].append(runs.anchor[few])
                 columns[2].append(runs.start[few])
                 columns[3].append(runs.count[few])
-                columns[4] += [b" ".join(words[s:s + n + window - 1]).decode()
+                columns[4] += [runs.words(s, n + window - 1)
                                for s, n in zip(runs.start[few].tolist(), runs.count[few].tolist())]
                 single = np.concatenate([np.zeros(0, np.int64), *(np.arange(s, s + n) for s, n in zip(
                     runs.start[hits[often]].tolist(), runs.count[hits[often]].tolist()))])
