@@ -27,10 +27,12 @@ SHARD, LARGEST_SHARD = 1000, 3000
 CENTROIDS, FIT_ROWS = 4096, 20_000
 #: Neighbours considered and kept per vector, and how much nearer a kept one must be to displace another.
 CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
+#: Neighbours of a vector after its shards' lists are united.
+UNITED = 48
 #: Vectors a search keeps in view.
 BEAM = 24
 #: Queries searched together, and queries of the recall audit.
-BATCH, AUDITED = 256, 256
+BATCH, AUDITED = 64, 256
 LEAST_RECALL = 0.95
 
 
@@ -189,14 +191,22 @@ def link_classes(classes: DataFrame, centres: np.ndarray, overlap: int, least: f
     members = materialize(deal_to_shards(classes, centres, overlap))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        names = shard["class"].to_numpy()
-        graph = pruned_graph(_matrix(shard["vector"]))
+        """A shard's links in both directions; ``rank`` puts a vector's own choices
+        first, then those that chose it, the nearest before others."""
+        names, x = shard["class"].to_numpy(), _matrix(shard["vector"])
+        graph = pruned_graph(x)
         a, k = np.nonzero(graph >= 0)
         b = graph[a, k]
-        return pd.DataFrame({"class": names[np.concatenate([a, b])], "near": names[np.concatenate([b, a])]})
+        away = 2 - np.einsum("pd,pd->p", x[a], x[b]).clip(-1, 1)
+        back = pd.DataFrame({"a": b, "b": a, "rank": away}).sort_values(["a", "rank"])
+        back = back[back.groupby("a").cumcount() < UNITED]
+        return pd.DataFrame({"class": names[np.concatenate([a, back["a"]])], "near": names[np.concatenate([b, back["b"]])],
+                             "rank": np.concatenate([np.zeros(len(a)), back["rank"]])})
 
-    united = (members.where("i = j").groupBy("centroid", "i").applyInPandas(build, "class long, near long")
-              .groupBy("class").agg(F.collect_set("near").alias("near")))
+    first = F.array_sort(F.collect_set(F.struct("rank", "near")))
+    united = (members.where("i = j").groupBy("centroid", "i").applyInPandas(build, "class long, near long, rank double")
+              .groupBy("class", "near").agg(F.min("rank").alias("rank"))
+              .groupBy("class").agg(F.slice(first, 1, UNITED)["near"].alias("near")))
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("class", ignore_index=True)
@@ -274,7 +284,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "v
     count = classes.count()
     if count:
         sample = _matrix(bounded_sample(distinct, FIT_ROWS, "class").toPandas()["vector"])
-        overlap = 2
+        overlap = 3
         while True:
             centres = fit_centroids(sample, min(CENTROIDS, -(-overlap * count // SHARD)))
             overlap = min(overlap, len(centres))
