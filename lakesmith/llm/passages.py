@@ -126,7 +126,7 @@ class Runs:
         grams = rolling_hash(codes, ANCHOR) & ~_PLACE | np.arange(len(codes) - ANCHOR + 1, dtype=np.uint64) & _PLACE
         least = sliding_minimum(grams, window - ANCHOR + 1)
         start = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        anchor = (least[start] | _PLACE) * _MIX
+        anchor = (least[start] >> np.uint64(18)) * _MIX
         return cls(data, edges, codes, anchor.view(np.int64), start, np.diff(start, append=len(least)))
 
     def words(self, first: int, count: int) -> str:
