@@ -15,11 +15,12 @@ from lakesmith.operators.incremental import advance_watermark, get_watermark
 from lakesmith.operators.quality import constraint_violations, key_uniqueness
 from lakesmith.plans import healthcare as hc
 from lakesmith.plans import healthcare_reports as rpt
+from lakesmith.plans import patients as pat
 from lakesmith.plans.healthcare_job import HealthcareInputs, load_patients, promote, refresh, write_silver
 from lakesmith.sinks.layout import cluster_rewrite
 from lakesmith.sinks.tables import write_overwrite
 from lakesmith.sources.inputs import read_input
-from lakesmith.workspace import Workspace, materialize
+from lakesmith.workspace import Workspace, materialize, shared_root
 
 
 def _now() -> dt.datetime:
@@ -396,3 +397,29 @@ def layer_row_counts(spark, folder):
 
 def claims_denial_reasons(spark, folder):
     return rpt.claims_denial_reasons(Layers(spark, folder).silver_claims())
+
+
+def dim_patient_history(spark, folder):
+    """The patient dimension with all its versions, written as a gold table."""
+    ws = Workspace.for_run(spark, "dim_patient_history")
+    return write_overwrite(pat.patient_history(read_input(spark, folder, "patient_staging")),
+                           ws.table("gold", "dim_patient_history"))
+
+
+def patient_identity_groups(spark, folder):
+    """The map from every patient ID to the person's one identity, written as a table."""
+    tables = (read_input(spark, folder, t) for t in ("patient_staging", "claims_raw", "appointments_raw"))
+    return write_overwrite(pat.identity_groups(*tables),
+                           Workspace.for_run(spark, "patient_identity").table("gold", "patient_identity"))
+
+
+def claims_pseudonymised_extract(spark, folder, salts: str | None = None):
+    """Clean claims for outside analysis.
+
+    The salts lie apart from the extract, at the path ``salts``, and are used
+    again by later runs.
+    """
+    claims = materialize(Layers(spark, folder).silver_claims())
+    kept = pat.patient_salts(claims, salts or f"{shared_root(spark)}/lakesmith/patient_salts")
+    return write_overwrite(pat.pseudonymised_claims(claims, kept),
+                           Workspace.for_run(spark, "claims_extract").table("extract", "claims"))

@@ -78,12 +78,12 @@ def _null_passes(cond: Column) -> Column:
 
 # --- patient registry source -------------------------------------------------
 
-def promote_patients(staging: DataFrame) -> DataFrame:
-    """The typed patient source table from the all-text staging load.
+def typed_registry(staging: DataFrame) -> DataFrame:
+    """Typed patient versions from the all-text staging load.
 
     Dates and stamps parse (else NULL), Age is whole-number text in the
     smallint range, a NULL IsActive defaults to 'Y'.  Rows without an ID or a
-    parseable mark are dropped; then one row per PatientID, the newest.
+    parseable mark are dropped.
     """
     typed = _typed(staging, PATIENT_COLUMNS, {
         "DateOfBirth": parse_date("DateOfBirth", "yyyy-MM-dd"),
@@ -92,8 +92,12 @@ def promote_patients(staging: DataFrame) -> DataFrame:
         "IsActive": F.coalesce(F.col("IsActive"), F.lit("Y")),
         "LastModifiedDate": parse_text_stamp("LastModifiedDate"),
     })
-    valid = typed.where(F.col("PatientID").isNotNull() & F.col("LastModifiedDate").isNotNull())
-    return dedup_latest(valid, ["PatientID"], ["LastModifiedDate"])
+    return typed.where(F.col("PatientID").isNotNull() & F.col("LastModifiedDate").isNotNull())
+
+
+def promote_patients(staging: DataFrame) -> DataFrame:
+    """The patient source table: the newest typed version of every patient."""
+    return dedup_latest(typed_registry(staging), ["PatientID"], ["LastModifiedDate"])
 
 
 def patient_staging_profile(staging: DataFrame) -> DataFrame:
@@ -175,15 +179,17 @@ def patient_rules() -> list[Rule]:
     ]
 
 
-def typed_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    gender = map_values(F.upper(F.trim(F.col("Gender"))), {"MALE": "Male", "FEMALE": "Female"}, "Unknown")
-    typed = _typed(bronze, PATIENT_COLUMNS, {
-        "Age": F.col("Age").cast("int"),
+def standard_patient_values() -> dict[str, Column]:
+    return {
         "IsActive": yn_to_bool("IsActive"),
-        "Gender": gender,
+        "Gender": map_values(F.upper(F.trim(F.col("Gender"))), {"MALE": "Male", "FEMALE": "Female"}, "Unknown"),
         "State": F.upper(F.trim(F.col("State"))),
         "InsuranceType": title_case("InsuranceType"),
-    })
+    }
+
+
+def typed_patients(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    typed = _typed(bronze, PATIENT_COLUMNS, {"Age": F.col("Age").cast("int"), **standard_patient_values()})
     return typed.withColumn("ICD10_Valid", F.col("PrimaryDiagnosis").rlike(ICD10_PATTERN)).withColumns(_silver_audit(run_ts))
 
 
