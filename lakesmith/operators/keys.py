@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesmith.workspace import shared_root
+from lakesmith.workspace import intermediate_path
 
 
 def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | None = None) -> DataFrame:
@@ -26,7 +24,7 @@ def surrogate_key(df: DataFrame, natural_key: str, out: str, partitions: int | N
     # Without an explicit count, adaptive execution may merge adjacent range
     # partitions of a small input; merging keeps the order, so keys stay dense.
     ranged_df = df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order)
-    path = f"{shared_root(spark)}/lakesmith/keys/{uuid.uuid4().hex}"
+    path = intermediate_path(spark)
     (ranged_df
        .sortWithinPartitions(F.col(natural_key).asc_nulls_last())
        .write.option("maxRecordsPerFile", 0).parquet(path))

@@ -49,6 +49,25 @@ class Workspace:
         return f"{self.root}/{layer}/{name}"
 
 
+_RUN = uuid.uuid4().hex
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table, in this process's own folder."""
+    return f"{shared_root(spark)}/lakesmith/intermediate/{_RUN}/{uuid.uuid4().hex}"
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.
+
+    Call it at the end of a job, once its results are stored: frames that were
+    returned but not written yet still read these tables.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/lakesmith/intermediate/{_RUN}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` once as a Parquet table in the shared
     folder and reading it back.
@@ -59,7 +78,7 @@ def materialize(df: DataFrame) -> DataFrame:
     of any executor.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/lakesmith/materialized/{uuid.uuid4().hex}"
+    path = intermediate_path(spark)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -14,7 +14,7 @@ from lakesmith.operators.quality import Rule, constraint_violations, is_null, ru
 from lakesmith.plans import shipments as sh
 from lakesmith.plans.healthcare import fact_claims
 from lakesmith.sinks.layout import _bucket, cluster_rewrite
-from lakesmith.workspace import Workspace
+from lakesmith.workspace import Workspace, discard_intermediates, materialize
 
 
 def test_amounts_are_rounded_after_the_sum(spark):
@@ -77,3 +77,15 @@ def test_streams_read_tables_stored_either_way_and_resume(spark, data_dir, tmp_p
     first = streams.stream_shipment_upserts(spark, str(tmp_path), ws)
     assert first.count() == sh.latest_per_shipment(sh.clean(rows)).count()
     assert streams.stream_shipment_upserts(spark, str(tmp_path), ws).count() == first.count()
+
+
+def test_only_own_intermediate_tables_are_discarded(spark, tmp_path):
+    kept = Workspace.for_run(spark, "test_kept").table("gold", "t")
+    spark.range(3).write.parquet(kept)
+    table = materialize(spark.range(5))
+    assert table.count() == 5
+    discard_intermediates(spark)
+    with pytest.raises(Exception):
+        spark.read.parquet(*table.inputFiles())
+    assert spark.read.parquet(kept).count() == 3
+    assert materialize(spark.range(5)).count() == 5
