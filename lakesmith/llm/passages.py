@@ -12,6 +12,9 @@ tree is split by prefixes into parts that fit in a task:
 3. An anchor that is very frequent would make a part too large.  There the
    prefix is lengthened to the whole window: each part is a single node, whose
    earliest suffix is a plain minimum.
+
+Runs of suffixes that come again word for word, as in copied documents, are
+settled before: all but the earliest are repeats as a whole.
 """
 
 from __future__ import annotations
@@ -202,40 +205,36 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
     counted = materialize(texts.select(text).mapInArrow(anchors_of, "anchor long").groupBy("anchor").count().where("count > 1"))
     repeated, frequent = anchor_filter(counted), anchor_filter(counted.where(F.col("count") > LARGEST_PART))
 
-    schema = StructType.fromDDL(f"anchor long, doc {docs.schema[key].dataType.simpleString()}, start int, count int, words string")
+    schema = StructType.fromDDL(f"anchor long, content long, doc {docs.schema[key].dataType.simpleString()}, start int, "
+                                "count int, words string, windows array<long>")
     arrow = to_arrow_schema(schema)
 
     def suffixes_of(batches):
-        """Runs of suffixes with their words; of frequent anchors, each suffix
-        alone, under its whole window's hash."""
+        """Runs of suffixes with a hash of their content; with their words, or
+        for frequent anchors with the hash of each suffix's window."""
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            rows = []
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 runs = Runs.of(body, window)
-                if runs is None:
+                hits = np.flatnonzero(in_filter(repeated, runs.anchor)) if runs else ()
+                if not len(hits):
                     continue
-                hits = np.flatnonzero(in_filter(repeated, runs.anchor))
-                often = in_filter(frequent, runs.anchor[hits])
-                few = hits[~often]
-                columns[0].append(runs.anchor[few])
-                columns[2].append(runs.start[few])
-                columns[3].append(runs.count[few])
-                columns[4] += [runs.words(s, n + window - 1)
-                               for s, n in zip(runs.start[few].tolist(), runs.count[few].tolist())]
-                single = np.concatenate([np.zeros(0, np.int64), *(np.arange(s, s + n) for s, n in zip(
-                    runs.start[hits[often]].tolist(), runs.count[hits[often]].tolist()))])
-                if len(single):
-                    columns[0].append(rolling_hash(runs.codes, window)[single].view(np.int64))
-                    columns[2].append(single)
-                    columns[3].append(np.ones(len(single), np.int64))
-                    columns[4] += [None] * len(single)
-                columns[1] += [doc] * (len(few) + len(single))
-            flat = [np.concatenate([np.zeros(0, np.int64), *columns[i]]) for i in (0, 2, 3)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip((flat[0], columns[1], flat[1].astype(np.int32),
-                                                      flat[2].astype(np.int32), columns[4]), arrow)], schema=arrow)
-
-    suffixes = materialize(texts.mapInArrow(suffixes_of, schema))
+                anchor, start, count = runs.anchor[hits], runs.start[hits], runs.count[hits]
+                windows = rolling_hash(runs.codes, window).view(np.int64)
+                content = windows[start] * np.int64(3) + windows[start + count - 1]
+                often = in_filter(frequent, anchor)
+                for a, c, s, n, hot in zip(*(x.tolist() for x in (anchor, content, start, count, often))):
+                    rows.append((a, c, doc, s, n, None if hot else runs.words(s, n + window - 1),
+                                 windows[s:s + n].tolist() if hot else None))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    place = F.struct("doc", "start").alias("place")
+    runs = materialize(texts.mapInArrow(suffixes_of, schema)).withColumn("place", place)
+    earliest = materialize(runs.groupBy("anchor", "content").agg(F.min("place").alias("first")))
+    again = runs.join(earliest, ["anchor", "content"]).where("place > first").select(
+        "doc", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
+    # Only the earliest of runs with equal content can hold something new.
+    suffixes = runs.join(earliest, ["anchor", "content"]).where("place = first")
     out = StructType.fromDDL(f"doc {docs.schema[key].dataType.simpleString()}, start int, end int")
     out_arrow = to_arrow_schema(out)
 
@@ -253,13 +252,14 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
             yield _spans(found, out_arrow)
         yield _spans(list(repeated_in_part(part, window)), out_arrow)
 
-    in_trees = (suffixes.where("words is not null").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(search, out))
-    alone = suffixes.where("words is null").select("anchor", F.struct("doc", "start").alias("place"))
-    first = materialize(alone.groupBy("anchor").agg(F.min("place").alias("first")))
-    in_nodes = alone.join(first, "anchor").where("place > first").select(
+    in_trees = (suffixes.where("words is not null").select("anchor", "doc", "start", "count", "words")
+                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, out))
+    alone = materialize(suffixes.where("words is null").select("doc", "start", F.posexplode("windows").alias("i", "window"))
+                        .select("window", F.struct("doc", (F.col("start") + F.col("i")).alias("start")).alias("place")))
+    first = materialize(alone.groupBy("window").agg(F.min("place").alias("first")))
+    in_nodes = alone.join(first, "window").where("place > first").select(
         "place.doc", "place.start", (F.col("place.start") + window).alias("end"))
-    return in_trees.unionByName(in_nodes).withColumnRenamed("doc", key)
+    return again.unionByName(in_trees).unionByName(in_nodes).withColumnRenamed("doc", key)
 
 
 def _spans(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
