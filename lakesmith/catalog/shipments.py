@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import utc_wall_clock
@@ -145,13 +145,10 @@ def shipments_daily_replay(spark, folder):
 
 
 def shipments_history_versions(spark, folder):
-    replay = sh.daily_replay(_logs(spark, folder))
-    written = replay.where((F.col("rows_inserted") + F.col("rows_updated")) > 0).select(
-        F.col("batch_date").alias("version_date"),
-        (F.col("rows_inserted") + F.col("rows_updated")).alias("rows_written"))
-    top = written.orderBy(F.col("version_date").desc()).limit(10)
-    return top.select(F.row_number().over(Window.orderBy(F.col("version_date").desc())).cast("int").alias("rank"),
-                      "version_date", "rows_written")
+    """The ten newest days of the stored day-by-day history."""
+    ws = Workspace.for_run(spark, "shipments_versions")
+    versions = write_overwrite(sh.daily_versions(_logs(spark, folder)), ws.table("history", "shipments_daily"))
+    return load_history(versions, "version_date", 10).select("rank", "version_date", "rows_written")
 
 
 def shipments_as_of(spark, folder, ts: dt.datetime = AS_OF):

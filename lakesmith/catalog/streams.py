@@ -16,7 +16,7 @@ from lakesmith.plans import healthcare as hc
 from lakesmith.plans import listings as ls
 from lakesmith.plans import shipments as sh
 from lakesmith.operators.quality import apply_rules
-from lakesmith.streaming.upserts import current_view, epoch_writer, run_to_completion, upsert_stream
+from lakesmith.streaming.upserts import epoch_writer, run_to_completion, upsert_stream
 from lakesmith.workspace import Workspace
 
 

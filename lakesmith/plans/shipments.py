@@ -168,6 +168,12 @@ def history(logs: DataFrame) -> DataFrame:
     return dedup_latest(clean(logs), ["ShipmentID", "LastModifiedDate"], ["Status"])
 
 
+def daily_versions(logs: DataFrame) -> DataFrame:
+    """What each day's load writes: the day's latest clean state per shipment."""
+    rows = clean(logs.where(F.col("LastModifiedDate").isNotNull())).withColumn("version_date", F.to_date("LastModifiedDate"))
+    return dedup_latest(rows, ["ShipmentID", "version_date"], ["LastModifiedDate", "Status"])
+
+
 def daily_replay(logs: DataFrame) -> DataFrame:
     """What a daily incremental run would have done on each day, computed as
     set operations rather than one job per day.

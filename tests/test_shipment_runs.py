@@ -94,3 +94,10 @@ def test_default_marks_are_seeded_where_there_is_no_control_table(spark, data_di
     assert {r.TableName for r in seeded} == {"ShipmentLogs", "Patients", "Claims", "Appointments"}
     assert {r.LastWatermarkDate for r in seeded} == {dt.datetime(1900, 1, 1)}
     assert shipments.ensure_watermark_table(spark, f"{data_dir}/sf0.01").count() == 4
+
+
+def test_stored_versions_equal_the_replay(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    replay = shipments.shipments_daily_replay(spark, folder).where("rows_clean > 0").orderBy(F.desc("batch_date")).limit(10).collect()
+    got = shipments.shipments_history_versions(spark, folder).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(i, r.batch_date, r.rows_clean) for i, r in enumerate(replay, 1)]
