@@ -13,8 +13,8 @@ tree is split by prefixes into parts that fit in a task:
    prefix is lengthened to the whole window: each part is a single node, whose
    earliest suffix is a plain minimum.
 
-Runs of suffixes that come again word for word, as in copied documents, are
-settled before: all but the earliest are repeats as a whole.
+Under such an anchor, runs of suffixes that come again word for word, as in copied
+documents, are settled before: all but the earliest are repeats as a whole.
 """
 
 from __future__ import annotations
@@ -230,11 +230,13 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
 
     place = F.struct("doc", "start").alias("place")
     runs = materialize(texts.mapInArrow(suffixes_of, schema)).withColumn("place", place)
-    earliest = materialize(runs.groupBy("anchor", "content").agg(F.min("place").alias("first")))
-    again = runs.join(earliest, ["anchor", "content"]).where("place > first").select(
+    # Under frequent anchors, runs often come again word for word; then only
+    # the earliest can hold something new.
+    often = runs.where("words is null").drop("words")
+    earliest = materialize(often.groupBy("anchor", "content").agg(F.min("place").alias("first")))
+    again = often.join(earliest, ["anchor", "content"]).where("place > first").select(
         "doc", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
-    # Only the earliest of runs with equal content can hold something new.
-    suffixes = runs.join(earliest, ["anchor", "content"]).where("place = first")
+    new = often.join(earliest, ["anchor", "content"]).where("place = first")
     out = StructType.fromDDL(f"doc {docs.schema[key].dataType.simpleString()}, start int, end int")
     out_arrow = to_arrow_schema(out)
 
@@ -252,9 +254,9 @@ def repeated_spans(docs: DataFrame, key: str, text: str, window: int = WINDOW) -
             yield _spans(found, out_arrow)
         yield _spans(list(repeated_in_part(part, window)), out_arrow)
 
-    in_trees = (suffixes.where("words is not null").select("anchor", "doc", "start", "count", "words")
+    in_trees = (runs.where("words is not null").select("anchor", "doc", "start", "count", "words")
                 .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, out))
-    alone = materialize(suffixes.where("words is null").select("doc", "start", F.posexplode("windows").alias("i", "window"))
+    alone = materialize(new.select("doc", "start", F.posexplode("windows").alias("i", "window"))
                         .select("window", F.struct("doc", (F.col("start") + F.col("i")).alias("start")).alias("place")))
     first = materialize(alone.groupBy("window").agg(F.min("place").alias("first")))
     in_nodes = alone.join(first, "window").where("place > first").select(
