@@ -118,43 +118,65 @@ def _tree(lines, features: list[Column]) -> Column:
     return F.when(features[int(index)] <= float(bound), low).otherwise(_tree(lines, features))
 
 
+def _starts(value: Column, body: Column) -> Column:
+    """Positions, from 1, of all places of ``value`` in ``body``."""
+    literal = F.concat(F.lit("\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    gaps = F.transform(F.split(body, literal, -1), F.length)
+    none = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(gaps, none, lambda a, gap: F.struct(
+        (a["next"] + gap + F.length(value)).alias("next"), F.array_append(a["starts"], a["next"] + gap).alias("starts")),
+        lambda a: F.slice(a["starts"], 1, F.size(a["starts"]) - 1))  # no value follows the last gap
+
+
 def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, text: str = "text", path: str | None = None,
                  least_votes: float = 0.5) -> DataFrame:
     """``docs`` with ``n_candidates`` and ``secrets``: an array of ``value``,
-    ``start`` (first position, from 1) and ``votes``.
+    ``start`` (position, from 1) and ``votes``.
 
-    A value that occurs several times in a text is one finding, judged at its
-    first place.  NULL and empty texts have no candidates.  Repeated rows get
-    equal results.  Input columns named like a result column are replaced.
+    Every place of a value is a candidate, judged with its own neighbours.  If
+    one of them is judged a secret, all places of the value are returned, each
+    with its own votes.  Places inside a longer word are returned too but say
+    nothing about the value.  NULL and empty texts have no candidates.  Repeated
+    rows get equal results.  Input columns named like a result column are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     place = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     found = F.array_union(F.regexp_extract_all(body, F.lit(LONG_KEY), F.lit(0)),
                           F.regexp_extract_all(body, F.lit(ASSIGNED), F.lit(1)))
+    # Four bytes per character: neighbours are cut out without walking through the text.
+    wide = F.when(F.size("_found") > 0, F.encode(body, "UTF-32"))
+
+    def near(start: Column, end: Column) -> Column:
+        return F.decode(F.substring(F.col("_wide"), 4 * start - 3, 4 * (end - start)), "UTF-32")
 
-    def described(value: Column) -> Column:
-        at = F.position(value, body)
-        start = F.greatest(at - NEAR, F.lit(1))
-        before = F.substring(body, start, at - start)
-        after = F.substring(body, at + F.length(value), F.lit(NEAR))
+    def described(value: Column, at: Column) -> Column:
+        before = near(F.greatest(at - NEAR, F.lit(1)), at)
+        after = near(at + F.length(value), at + F.length(value) + NEAR)
+        inside = (F.concat(F.right(before, F.lit(1)), F.left(value, F.lit(1))).rlike("^[A-Za-z0-9]{2}$")
+                  | F.concat(F.right(value, F.lit(1)), F.left(after, F.lit(1))).rlike("^[A-Za-z0-9]{2}$"))
         made = finding_features(value, before, after, place)
-        return F.struct(value.alias("value"), at.alias("start"), *(c.alias(n) for n, c in made.items()))
+        return F.struct(value.alias("value"), at.alias("start"), inside.alias("inside"), *(c.alias(n) for n, c in made.items()))
 
     names = list(finding_features(*[F.lit("")] * 4))
 
     def judged(x: Column) -> Column:
-        return F.struct(x["value"].alias("value"), x["start"].alias("start"),
+        return F.struct(x["value"].alias("value"), x["start"].alias("start"), x["inside"].alias("inside"),
                         forest_votes(model, [x[n] for n in names]).alias("votes"))
 
-    scored = F.transform(F.transform(F.col("_found"), described), judged)
-    return (docs.withColumn("_found", found).withColumn("n_candidates", F.size("_found"))
-            .withColumn("secrets", F.when(F.size("_found") > 0, F.filter(scored, lambda s: s["votes"] >= least_votes))
-                        .otherwise(F.array().cast("array<struct<value:string,start:int,votes:double>>")))
-            .drop("_found"))
+    places = F.transform("_found", lambda value: F.transform(
+        F.transform(_starts(value, body), lambda at: described(value, at)), judged))
+    secret = F.filter("_places", lambda p: F.exists(p, lambda s: ~s["inside"] & (s["votes"] >= least_votes)))
+    return (docs.withColumn("_found", found).withColumn("_wide", wide)
+            .withColumn("_places", F.when(F.size("_found") > 0, places))
+            .withColumn("n_candidates", F.coalesce(F.size(F.flatten("_places")), F.lit(0)))
+            .withColumn("secrets", F.coalesce(F.transform(F.flatten(secret), lambda s: s.dropFields("inside")),
+                                              F.array().cast("array<struct<value:string,start:int,votes:double>>")))
+            .drop("_found", "_wide", "_places"))
 
 
 def redacted(text: str = "text", secrets: str = "secrets") -> Column:
     """The text with every found secret replaced by ``REDACTED``, longer ones first."""
-    longest = F.array_sort(F.transform(secrets, lambda s: F.struct((-F.length(s["value"])).alias("n"), s["value"].alias("v"))))
+    longest = F.array_sort(F.array_distinct(F.transform(
+        secrets, lambda s: F.struct((-F.length(s["value"])).alias("n"), s["value"].alias("v")))))
     return F.when(F.size(secrets) > 0, F.aggregate(longest, F.col(text), lambda t, s: F.replace(t, s["v"], F.lit(REDACTED)))
                   ).otherwise(F.col(text))
