@@ -48,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the secrets in their texts replaced."""
     plain, original = set_aside(docs)
-    scanned = scan_secrets(plain, train_forest(starter_findings(spark)), path="source")
+    scanned = scan_secrets(plain, train_forest(starter_findings(spark)))
     clean = scanned.withColumn("text", redacted())
     changed = F.size("secrets") > 0
     return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(original)

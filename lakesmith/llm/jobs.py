@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Scan every document for secrets; the result gives their places, not their values."""
-    scanned = scan_secrets(read_input(spark, folder, "documents"), train_forest(starter_findings(spark)), path="source")
+    scanned = scan_secrets(read_input(spark, folder, "documents"), train_forest(starter_findings(spark)))
     spans = F.transform("secrets", lambda s: F.struct(
         s["start"].alias("start"), F.length(s["value"]).alias("length"), s["votes"].alias("votes")))
     return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), spans.alias("secrets"))

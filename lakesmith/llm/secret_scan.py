@@ -24,7 +24,8 @@ DICTIONARY = ("account address admin api change client code config data date def
               "temp test text time token type update user value version welcome word your").split()
 SECRET_WORDS = r"(?i)passw|pwd|secret|token|key|credential|auth"
 REFERENCE_WORDS = r"(?i)commit|revision|md5|sha\d*|checksum|digest|uuid|isbn|order|invoice|version|phone|card"
-HARMLESS_PATH = r"(?i)test|spec|fixture|mock|example|sample|docs?/"
+#: Whole folder or file names only: a path like ``latest/special.txt`` says nothing.
+HARMLESS_PATH = r"(?i)(^|/)(tests?|specs?|fixtures?|mocks?|examples?|samples?|docs?)(/|$)"
 #: Characters of context on either side.
 NEAR = 32
 REDACTED = "[REDACTED]"
@@ -136,7 +137,7 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, text:
     Every place of a value is a candidate, judged with its own neighbours.  If
     one of them is judged a secret, all places of the value are returned, each
     with its own votes.  Places inside a longer word are returned too but say
-    nothing about the value.  NULL and empty texts have no candidates.  Repeated
+    nothing about the value.  ``path`` is a column of file paths, not of source names.  NULL and empty texts have no candidates.  Repeated
     rows get equal results.  Input columns named like a result column are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
