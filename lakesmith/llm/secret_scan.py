@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 LONG_KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 ASSIGNED = (r"(?i)(?:passw(?:or)?d|pwd|secret|token|api[_-]?key|credential)s?[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
             r"([^\s\"',;]{5,}[^\s\"',;.])")
+#: Keys that their issuers' prefixes give away, with or without a digit.
+PREFIXED = (r"(?<![A-Za-z0-9])(?:A(?:KIA|SIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|github_pat_\w{36,}|glpat-[\w-]{20}|"
+            r"npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{34}|AIza[\w-]{35}|xox[abeoprs]-[A-Za-z0-9-]{10,}|"
+            r"[rs]k_live_[A-Za-z0-9]{24,}|sk-[\w-]{20,})(?![A-Za-z0-9])")
 #: Words that make up placeholders and identifiers rather than keys.
 DICTIONARY = ("account address admin api change client code config data date default demo dummy error example file "
               "first foo bar get guest hello here image index insert item key last list local login main name number "
@@ -66,16 +70,23 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     hexes = lambda salt, n: F.substring(F.sha2(F.concat(F.col("id").cast("string"), F.lit(salt)), 256), 1, n)
     capitals = F.translate(F.upper(hexes("a", 16)), "0189", "QZKW")
     mixed = F.substring(F.base64(F.unhex(hexes("b", 60))), 1, 40)
+    letters = F.translate(capitals, "234567", "GJMPTX")
+    mixed_letters = F.translate(mixed, "0123456789+/", "qZkWgJmPtXhR")
     digits = F.lpad(F.conv(hexes("d", 12), 16, 10), 16, "4")
     word = F.element_at(F.array(*map(F.lit, DICTIONARY)), F.pmod(F.xxhash64("id"), F.lit(len(DICTIONARY))).cast("int") + 1)
     uuid = F.concat_ws("-", hexes("u", 8), hexes("v", 4), hexes("w", 4), hexes("x", 4), hexes("y", 12))
     kinds = [  # value, text before, text after, secret
         (F.concat(F.lit("AKIA"), capitals), "and then ", " of the", True),
         (hexes("p", 18), "with password=", " and", True),
+        (F.substring(mixed, 1, 10), "password=", " in", True),
         (hexes("t", 40), "then token = \"", "\" in", True),
         (mixed, "client_secret: ", "\n", True),
         (F.concat(F.lit("ghp_"), F.substring(mixed, 1, 36)), "as ", " for", True),
         (F.concat(capitals, F.substring(hexes("q", 8), 1, 8)), "api_key=", "", True),
+        (F.concat(F.lit("AKIA"), letters), "and then ", " of the", True),
+        (F.concat(F.lit("hf_"), F.substring(mixed_letters, 1, 34)), "as ", " for", True),
+        (F.concat(F.lit("AKIA"), F.rpad(F.upper(F.concat(word, F.lit("example"))), 16, "X")), "and then ", " of the", False),
+        (F.concat_ws("-", F.lit("sk"), word, F.lit("release"), F.lit("change"), F.lit("list")), "see ", " for", False),
         (hexes("c", 40), "fixed in commit ", ".", False),
         (hexes("m", 32), "file with md5 ", " is", False),
         (uuid, "request id ", " was", False),
@@ -144,6 +155,7 @@ def scan_secrets(docs: DataFrame, model: RandomForestClassificationModel, text:
     place = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     found = F.array_union(F.regexp_extract_all(body, F.lit(LONG_KEY), F.lit(0)),
                           F.regexp_extract_all(body, F.lit(ASSIGNED), F.lit(1)))
+    found = F.array_union(found, F.regexp_extract_all(body, F.lit(PREFIXED), F.lit(0)))
     # Four bytes per character: neighbours are cut out without walking through the text.
     wide = F.when(F.size("_found") > 0, F.encode(body, "UTF-32"))
 
