@@ -61,8 +61,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document in the training sequences."""
-    return pack_documents(docs, read_ranks())
+    """The tokens of every document, in pieces with their places in the training sequences.
+
+    Sequences can be built from this alone; the raw documents still hold the
+    secrets and don't fit the offsets.
+    """
+    return pack_documents(docs, read_ranks(), keep_tokens=True)
 
 
 STAGES = [

@@ -47,13 +47,7 @@ def token_counter(ranks: bytes) -> Callable[[Sequence[str | None]], Iterable[tup
     sum over its words.  Texts with longer runs of spaces are encoded whole.
     """
     def count(texts):
-        counts = _counters.get(ranks)
-        if counts is None:
-            import tiktoken
-
-            merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-            encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
-            counts = _counters[ranks] = WordCounts(encoding.encode_ordinary)
+        counts = word_counts(ranks)
         for text in texts:
             if not text:
                 yield (0,)
@@ -66,9 +60,38 @@ def token_counter(ranks: bytes) -> Callable[[Sequence[str | None]], Iterable[tup
     return count
 
 
+def token_lister(ranks: bytes) -> Callable[[Sequence[str | None]], Iterable[tuple[int, np.ndarray]]]:
+    """Lists the tokens of texts, with their count and a closing end-of-text token."""
+    end = end_of_text(ranks)
+
+    def tokens(texts):
+        encode = word_counts(ranks).encode
+        for text in texts:
+            found = encode(text) if text else []
+            yield len(found), np.array([*found, end] if found else [], np.int32)
+
+    return tokens
+
+
+def end_of_text(ranks: bytes) -> int:
+    """The end-of-text token: the first number that the vocabulary leaves free."""
+    return 1 + max(int(line.split()[1]) for line in ranks.splitlines())
+
+
 _counters: dict[bytes, WordCounts] = {}
 
 
+def word_counts(ranks: bytes) -> WordCounts:
+    """The vocabulary's word counts and encoder, built once per process."""
+    if ranks not in _counters:
+        import tiktoken
+
+        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        _counters[ranks] = WordCounts(encoding.encode_ordinary)
+    return _counters[ranks]
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """Content of the rank file at ``path``, by default the 50k byte-pair
     vocabulary in the folder that TOKENIZER_DIR names."""
@@ -110,7 +133,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], overhead: float
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CAPACITIES, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", keep_tokens: bool = False) -> DataFrame:
     """Place every document's tokens in training sequences.
 
     Each document ends with one end-of-text token.  One longer than the
@@ -119,11 +142,14 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CA
     sequence's ``capacity`` and the piece's ``position`` in it.  A document
     without text has one row with ``n_tokens`` 0 and no sequence.  Repeated
     rows are packed each for itself, rows with a NULL key like any other.
+    With ``keep_tokens`` each piece also has its ``tokens``, the last one
+    closing with :func:`end_of_text`.
 
     Pieces are packed in groups of about ``PIECES_PER_GROUP``, dealt by a hash
     of the stored row, so no key or source can crowd one group.
     """
-    lengths = materialize(map_text(docs.select(key, text), text, token_counter(ranks), "_tokens long")
+    counted = (token_lister(ranks), "_tokens long, _ids array<int>") if keep_tokens else (token_counter(ranks), "_tokens long")
+    lengths = materialize(map_text(docs.select(key, text), text, *counted)
                           .withColumn("_row", F.monotonically_increasing_id()))
     largest = max(capacities)
     with_end = F.col("_tokens") + 1
@@ -136,6 +162,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CA
     schema = (f"`{key}` {docs.schema[key].dataType.simpleString()}, piece int, token_start long, n_tokens long, "
               "sequence_id long, capacity int, position int")
     names = [key, "piece", "token_start", "n_tokens", "sequence_id", "capacity", "position"]
+    if keep_tokens:
+        schema, names = f"{schema}, _row long", [*names, "_row"]
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["_row", "piece"], ignore_index=True)
@@ -149,4 +177,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CA
     empty = lengths.where("_tokens = 0").select(
         key, F.lit(0).alias("piece"), F.lit(0).cast("long").alias("token_start"), F.lit(0).cast("long").alias("n_tokens"),
         none.cast("long").alias("sequence_id"), none.cast("int").alias("capacity"), none.cast("int").alias("position"))
+    if keep_tokens:
+        # The placed pieces are the small side: texts' tokens stream past them unsorted.
+        packed = (packed.hint("shuffle_hash").join(lengths.select("_row", "_ids"), "_row")
+                  .withColumn("tokens", F.slice("_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int")))
+                  .drop("_row", "_ids"))
+        empty = empty.withColumn("tokens", F.array().cast("array<int>"))
     return packed.unionByName(empty)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakesmith.llm import passages
 from lakesmith.llm.language import held_out, identify_languages, learn_profiles
 from lakesmith.llm.mixing import count_words, mix_documents, rake, smoothed_shares
-from lakesmith.llm.packing import best_fit, pack_documents, read_ranks, token_counter
+from lakesmith.llm.packing import best_fit, end_of_text, pack_documents, read_ranks, token_counter, word_counts
 from lakesmith.llm.passages import remove_repeats
 from lakesmith.llm.quality import IsolationForest, choose_threshold, judge_quality, repeated_words, rule_statistics
 from lakesmith.llm.sharding import map_version, plan_shards, shard_documents, slot_sizes
@@ -107,6 +107,17 @@ def test_packing_places_every_token_once(odd, none):
     assert pack_documents(none, read_ranks()).count() == 0
 
 
+def test_kept_tokens_are_those_of_the_texts(odd, none):
+    ranks = read_ranks()
+    got = pack_documents(odd, ranks, capacities=(128, 1024), keep_tokens=True).toPandas()
+    encode = word_counts(ranks).encode
+    assert (got.tokens.map(len) == got.n_tokens).all() and len(got[got.doc_id == 9]) > 1
+    for r in odd.where("doc_id > 0 and doc_id <> 3").collect():
+        pieces = got[got.doc_id == r["doc_id"]].sort_values("piece").tokens
+        assert [t for p in pieces for t in p] == (encode(r["text"]) + [end_of_text(ranks)] if r["text"] else [])
+    assert pack_documents(none, ranks, keep_tokens=True).count() == 0
+
+
 # --- quality ----------------------------------------------------------------
 
 def plain_statistics(text):
