@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.llm.contamination import flag_contamination
 from lakesmith.llm.language import held_out, identify_languages, learn_profiles
 from lakesmith.llm.mixing import count_words, mix_documents, smoothed_shares, topic_of
 from lakesmith.llm.packing import pack_documents, read_ranks
@@ -82,3 +83,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.9 or more and keep one of each connected group."""
     return near_duplicate_vectors(read_input(spark, folder, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag every document that quotes a benchmark item; the items found are given by digest."""
+    flagged = flag_contamination(read_input(spark, folder, "documents").select("doc_id", "text"),
+                                 read_input(spark, folder, "benchmark"))
+    return flagged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                          F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
