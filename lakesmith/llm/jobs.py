@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.contamination import flag_contamination
+from lakesmith.llm.conversations import digest_conversations, repair_conversations
 from lakesmith.llm.language import held_out, identify_languages, learn_profiles
 from lakesmith.llm.mixing import count_words, mix_documents, smoothed_shares, topic_of
 from lakesmith.llm.packing import pack_documents, read_ranks
 from lakesmith.llm.passages import remove_repeats
+from lakesmith.llm.phrases import collocations
 from lakesmith.llm.quality import judge_quality
 from lakesmith.llm.secret_scan import scan_secrets, starter_findings, train_forest
 from lakesmith.llm.sharding import shard_documents
@@ -91,3 +93,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                                  read_input(spark, folder, "benchmark"))
     return flagged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among all documents."""
+    return collocations(read_input(spark, folder, "documents").select("lang", "text"))
+
+
+def conversation_repairs(conversations: DataFrame, all_ids: DataFrame) -> DataFrame:
+    """What is wrong with each conversation and its cheapest repair; the repaired turns are given by digest.
+
+    Conversations of ``all_ids`` (``conv_id``) that have no turns left are empty and sound.
+    """
+    summary, repaired = repair_conversations(conversations)
+    found = summary.join(digest_conversations(repaired), "conv_id").withColumnRenamed("conv_id", "_conv")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return all_ids.select("conv_id").distinct().join(found, F.col("conv_id") == F.col("_conv"), "left").select(
+        "conv_id", *numbers, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
