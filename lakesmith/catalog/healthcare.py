@@ -406,6 +406,13 @@ def dim_patient_history(spark, folder):
                            ws.table("gold", "dim_patient_history"))
 
 
+def claims_with_patient_as_of(spark, folder):
+    """Claims with the patient's insurance on the day of service, written as a gold table."""
+    history = materialize(pat.patient_history(read_input(spark, folder, "patient_staging")))
+    return write_overwrite(pat.claims_with_patient(materialize(Layers(spark, folder).silver_claims()), history),
+                           Workspace.for_run(spark, "claims_as_of").table("gold", "claims_with_patient"))
+
+
 def patient_identity_groups(spark, folder):
     """The map from every patient ID to the person's one identity, written as a table."""
     tables = (read_input(spark, folder, t) for t in ("patient_staging", "claims_raw", "appointments_raw"))

@@ -12,7 +12,7 @@ from lakesmith.plans import listings as ls
 from lakesmith.plans import listings_job as job
 from lakesmith.sinks.tables import read_partitioned, write_append, write_overwrite
 from lakesmith.sources.inputs import read_input
-from lakesmith.workspace import Workspace
+from lakesmith.workspace import Workspace, materialize
 
 
 def _now() -> dt.datetime:
@@ -117,13 +117,18 @@ def open_quarantine(spark, folder):
 
 
 def listings_run_summary(spark, folder):
-    """The run-log row of a listings run, appended to a run log and read back."""
-    started = time.monotonic()
-    layers = Listings(spark, folder)
-    routes = ls.route_landing_files(layers.manifest())
-    silver_rows = layers.silver().count()
-    run_id = _run_id()
-    row = ls.run_summary(routes, silver_rows, run_id, job.PIPELINE, layers.run_ts, int(time.monotonic() - started))
+    """The run-log row of a listings run, appended to a run log and read back.
+
+    A run that fails logs its error instead.
+    """
+    started, run_id, run_ts = time.monotonic(), _run_id(), _now()
+    seconds = lambda: int(time.monotonic() - started)
+    try:
+        layers = Listings(spark, folder)
+        routes, silver_rows = ls.route_landing_files(layers.manifest()), layers.silver().count()
+        row = materialize(ls.run_summary(routes, silver_rows, run_id, job.PIPELINE, run_ts, seconds()))
+    except Exception as exc:
+        row = ls.failed_run_row(spark, run_id, job.PIPELINE, run_ts, seconds(), str(exc))
     path = Workspace.for_run(spark, "listings_log").table("audit", "pipeline_log")
     write_append(row, path, ls.RUN_LOG_SCHEMA)
     return spark.read.parquet(path).where(f"run_id = '{run_id}'")

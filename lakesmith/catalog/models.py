@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakesmith.catalog.healthcare import Layers
 from lakesmith.functions.parse import utc_date
 from lakesmith.plans import models as m
+from lakesmith.sources.inputs import read_input
 from lakesmith.workspace import Workspace, materialize
 
 
@@ -30,3 +31,13 @@ def no_show_model(spark, folder):
     model = m.fit(train, m.NO_SHOW_FEATURES, "IsNoShow", reg=m.NO_SHOW_REG)
     model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "no_show"))
     return m.score(model, later, "AppointmentID", "no_show_probability")
+
+
+def no_show_risk_at_booking(spark, folder):
+    """Fit on visits before the split date; score the appointments booked from then on."""
+    rows = materialize(m.booked_visits(Layers(spark, folder).silver_appointments(), read_input(spark, folder, "appointment_bookings")))
+    train, _ = m.split_by(rows, utc_date("ScheduledDateTime"))
+    _, later = m.split_by(rows, utc_date("booked_at"))
+    model = m.fit(train, m.BOOKING_FEATURES, "IsNoShow", reg=m.NO_SHOW_REG)
+    model = m.save_and_reload(model, Workspace.for_run(spark, "models").table("models", "no_show_at_booking"))
+    return m.score(model, later, "AppointmentID", "no_show_probability", "lead_days")

@@ -99,6 +99,13 @@ def shipments_resume_after_failure(spark, folder):
         "run_number", "status", "rows_processed", "watermark_before", "watermark_after", "error_message", "table_rows")
 
 
+def shipments_day_increment(spark, folder):
+    """The changes of the day after the stored mark, merged into the stored table."""
+    ws, logs, mark = Workspace.for_run(spark, "shipments_day"), _logs(spark, folder), _mark(spark, folder)
+    job.run(spark, logs.where(F.col("LastModifiedDate") <= mark_literal(mark)), ws, _now(), through=mark)
+    return job.run_day(spark, logs, ws, _now())
+
+
 def shipments_extract_increment(spark, folder):
     ws = Workspace.for_run(spark, "shipments_extract")
     return job.stage_increment(_logs(spark, folder), _mark(spark, folder), ws.table("staging", "shipment_increment"))
@@ -171,7 +178,8 @@ def shipments_cluster_rewrite(spark, folder):
 
 def shipments_table_detail(spark, folder):
     store = _run(spark, folder, Workspace.for_run(spark, "shipments_detail"))
-    return table_detail(store.current_files(), "silver_shipments")
+    store.fold()
+    return table_detail(store.bucket_files(), "silver_shipments")
 
 
 def watermark_status(spark, folder):

@@ -27,11 +27,11 @@ def _now() -> dt.datetime:
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of the input table ``name`` from ``folder``.
 
-    The table may be one file or a folder of files, and files or folders whose
-    names begin alike count too (``<name>*.parquet``).  By default a batch takes
+    The table may be one file or a folder of files.  By default a batch takes
     all files there are.
     """
-    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    # A stream takes folders and patterns, but no single file: this pattern fits one name only.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
     stream = spark.readStream.schema(spark.read.parquet(path).schema)
     return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 

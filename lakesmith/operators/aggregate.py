@@ -12,9 +12,12 @@ MONEY = "decimal(28,10)"
 
 
 def money(c) -> Column:
-    """A double amount as an exact decimal, free of binary noise, for exact sums."""
+    """A double amount as an exact decimal, free of binary noise, for exact sums.
+
+    Amounts of 10**18 or more are NULL: one absurd value stops no report.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(MONEY)
+    return col.try_cast(MONEY)
 
 
 def round_half_up(c: Column, scale: int) -> Column:

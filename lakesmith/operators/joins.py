@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,27 @@ def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
             {c: F.lit(None).cast(right.schema[c].dataType) for c in extra})
         joined = joined.unionByName(nulls)
     return joined
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Give each left row the ``right`` row of its key that held at the time ``at``.
+
+    That is the one with the latest ``since`` not after ``at``; of several with
+    one ``since`` the greatest counts.  Left rows without one stay, with NULLs.
+    Right rows with a NULL key or ``since`` never match.
+
+    Only the distinct (key, time) pairs of ``left`` are sorted with the right
+    rows, so a key with very many rows at a bounded number of times, such as
+    days, stays small there.  The result is then joined back on both columns.
+    """
+    columns = [c for c in right.columns if c != key]
+    moments = left.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(key, F.col(at).alias("_at")).distinct()
+    valid = right.where(F.col(key).isNotNull() & F.col(since).isNotNull()).groupBy(key, F.col(since).alias("_at")).agg(
+        F.max(F.struct(*columns)).alias("_valid"))
+    events = valid.withColumn("_asked", F.lit(False)).unionByName(
+        moments.withColumns({"_valid": F.lit(None).cast(valid.schema["_valid"].dataType), "_asked": F.lit(True)}))
+    so_far = Window.partitionBy(key).orderBy("_at", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (events.withColumn("_valid", F.last("_valid", ignorenulls=True).over(so_far)).where("_asked")
+             .select(F.col(key).alias("_key"), "_at", "_valid"))
+    return left.join(found, (F.col(key) == F.col("_key")) & (F.col(at) == F.col("_at")), "left").select(
+        *[left[c] for c in left.columns], *[F.col("_valid")[c].alias(c) for c in columns])

@@ -8,7 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesmith.functions.parse import utc_date
 from lakesmith.operators.components import connected_components
+from lakesmith.operators.joins import as_of_join
 from lakesmith.plans.healthcare import standard_patient_values, typed_registry
 from lakesmith.sinks.tables import read_table, write_append
 from lakesmith.workspace import materialize
@@ -33,6 +35,21 @@ def patient_history(staging: DataFrame) -> DataFrame:
     return periods.select("PatientID", "is.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def claims_with_patient(claims: DataFrame, history: DataFrame) -> DataFrame:
+    """Clean claims with the patient's payer, insurance type and state on the day of service.
+
+    Claims without a service date, of an unknown patient or from before the
+    first period have NULLs there.
+    """
+    # Of the periods that begin on one day the last counts: the stamp leads the compared columns.
+    periods = history.select("PatientID", F.col("valid_from").alias("patient_valid_from"), F.col("InsurancePayer").alias("patient_payer"),
+                             F.col("InsuranceType").alias("patient_insurance_type"), F.col("State").alias("patient_state"),
+                             utc_date("valid_from").alias("_since"))
+    served = claims.select("ClaimID", "PatientID", "ServiceDate", "BilledAmount", F.col("InsurancePayer").alias("claim_payer"))
+    return as_of_join(served, periods, "PatientID", "ServiceDate", "_since").drop("_since").withColumn(
+        "payer_matches", F.col("claim_payer") == F.col("patient_payer"))
+
+
 def _given(name: str) -> Column:
     """The value, or NULL if it is empty or white space only."""
     return F.when(F.col(name).rlike(r"\S"), F.col(name))

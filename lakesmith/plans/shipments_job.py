@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,12 @@ def run_log(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def stage_increment(logs: DataFrame, mark: dt.datetime, path: str) -> DataFrame:
-    """Land the rows modified after the mark as typed Parquet and read them back."""
-    return write_overwrite(extract_since(logs, "LastModifiedDate", mark_literal(mark)), path)
+    """Land the rows modified after the mark as typed Parquet and read them back.
+
+    Nothing is written when there are none.
+    """
+    increment = extract_since(logs, "LastModifiedDate", mark_literal(mark))
+    return increment if increment.isEmpty() else write_overwrite(increment, path)
 
 
 def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime, through: dt.datetime | None = None,
@@ -56,7 +61,7 @@ def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime
     store = shipment_store(spark, ws)
     started = time.monotonic()
     state = store.state()
-    mark, versions = state.mark, state.versions
+    mark, merged = state.mark, replace(state, run=state.run + 1)
     seconds = lambda: int(time.monotonic() - started)
     try:
         staged = stage_increment(logs, mark, ws.table("staging", f"shipments_{state.run + 1}"))
@@ -66,11 +71,11 @@ def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime
             rows, newest = batch.agg(F.count("*"), F.max("LastModifiedDate")).first()
         new_mark = max(m for m in (mark, newest, through) if m is not None)
         if rows:
-            versions = store.merge(batch)
+            merged = store.merge(batch)
         if before_commit:
             before_commit()
         if rows or new_mark != mark:
-            store.commit(versions, new_mark)
+            store.commit(merged, new_mark)
         done = sh.increment_log_row(spark, PIPELINE, NOTEBOOK, run_ts, rows, seconds(), mark, new_mark)
     except Exception as exc:
         failed = sh.increment_log_row(spark, PIPELINE, NOTEBOOK, run_ts, 0, seconds(), mark, None, "Failed", str(exc)[:500])
@@ -85,3 +90,20 @@ def load(spark: SparkSession, logs: DataFrame, mark: dt.datetime, ws: Workspace,
     run(spark, logs.where(F.col("LastModifiedDate") <= mark_literal(mark)), ws, run_ts, through=mark)
     run(spark, logs, ws, run_ts)
     return shipment_store(spark, ws)
+
+
+def run_day(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime) -> DataFrame:
+    """Load the 24 hours after the stored mark and return what they changed.
+
+    One row per shipment: ``insert`` or ``update``, and its status before and after.
+    """
+    store = shipment_store(spark, ws)
+    state, before = store.state(), store.table().select("ShipmentID", F.col("Status").alias("status_before"), F.lit(True).alias("_known"))
+    written = run(spark, logs.where(F.col("LastModifiedDate") <= mark_literal(state.mark + dt.timedelta(days=1))), ws, run_ts)
+    if not written:
+        changed = store.table().limit(0)
+    else:  # a first load has no changes beside its table
+        changed = store.changed_rows((state.run + 1,)) if state.base_rows else store.table()
+    return changed.join(before, "ShipmentID", "left").select(
+        "ShipmentID", F.when(F.col("_known"), "update").otherwise("insert").alias("change"), "status_before",
+        F.col("Status").alias("status_after"), F.col("LastModifiedDate").alias("changed_at"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakesmith.catalog import shipments
 from lakesmith.plans import shipments_job as job
+from lakesmith.sinks import keyed_store
+from lakesmith.sinks.keyed_store import KeyedStore
 from lakesmith.workspace import Workspace
 
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -21,15 +23,16 @@ def logs(spark, data_dir):
 
 
 def stored_files(store):
-    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
-            for d, _, names in os.walk(store.table_path.replace("file:", "")) for f in names if f.endswith(".parquet")}
+    return {os.path.join(d, f): os.stat(os.path.join(d, f))
+            for path in (store.table_path, store.changes_path)
+            for d, _, names in os.walk(path.replace("file:", "")) for f in names if f.endswith(".parquet")}
 
 
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_an_increment_writes_only_the_buckets_it_changes(spark, logs):
+def test_a_small_increment_is_stored_beside_the_table(spark, logs):
     ws = Workspace.for_run(spark, "test_buckets")
     store = job.shipment_store(spark, ws)
     job.run(spark, logs, ws, NOW)
@@ -40,11 +43,42 @@ def test_an_increment_writes_only_the_buckets_it_changes(spark, logs):
         "DepartureDate": F.lit("2030-01-01").cast("timestamp_ntz"), "EstimatedArrival": F.lit("2030-02-01").cast("timestamp_ntz")})
     assert job.run(spark, logs.unionByName(later), ws, NOW) == 1
     after, state = stored_files(store), store.state()
-    assert before.items() <= after.items() and len(after) == len(before) + 1
+    stamps = lambda files: {(f, s.st_mtime_ns) for f, s in files.items()}
+    assert stamps(before) <= stamps(after) and len(after) == len(before) + 1
     assert (state.run, state.mark) == (old.run + 1, dt.datetime(2030, 1, 1))
-    assert sum(a != b for a, b in zip(old.versions, state.versions)) == 1
+    assert state.versions == old.versions and state.changes == (state.run,)
     assert store.table().where(F.col("ShipmentID") == row).first().WeightKG == 7
-    assert job.run(spark, logs.unionByName(later), ws, NOW) == 0 and store.state() == state and stored_files(store) == after
+    assert job.run(spark, logs.unionByName(later), ws, NOW) == 0 and store.state() == state and stamps(stored_files(store)) == stamps(after)
+
+
+def test_few_changes_of_a_large_table_write_little(spark, monkeypatch):
+    monkeypatch.setattr(keyed_store, "BUCKET_ROWS", 100_000)
+    store = KeyedStore(spark, Workspace.for_run(spark, "test_large"), "silver", "large", "id", "id long, value string")
+    rows = lambda start, end, step, salt: spark.range(start, end, step).select("id", F.sha2(F.concat("id", F.lit(salt)), 256).alias("value"))
+    store.commit(store.merge(rows(0, 1_000_000, 1, "a")), NOW.replace(tzinfo=None))
+    size = sum(s.st_size for s in stored_files(store).values())
+    before = set(stored_files(store))
+    for salt in "bc":
+        store.commit(store.merge(rows(0, 1_150_000, 10_000, salt)), NOW.replace(tzinfo=None))
+    assert sum(s.st_size for f, s in stored_files(store).items() if f not in before) < 0.01 * size
+    expected = rows(0, 1_000_000, 1, "a").where("id % 10000 <> 0").union(rows(0, 1_150_000, 10_000, "c"))
+    assert same(store.table(), expected) and len(store.state().versions) == 10
+    store.fold()
+    assert same(store.table(), expected) and store.state().changes == () and store.state().base_rows == 1_000_015
+    store.commit(store.merge(rows(2_000_000, 4_000_000, 1, "d")), NOW.replace(tzinfo=None))
+    assert len(store.state().versions) == 31 and store.table().count() == 3_000_015
+
+
+def test_a_day_returns_what_it_changed(spark, logs):
+    ws = Workspace.for_run(spark, "test_day")
+    mark = dt.datetime(2024, 6, 30, 23, 59, 59)
+    job.run(spark, logs.where(F.col("LastModifiedDate") <= F.lit(mark).cast("timestamp_ntz")), ws, NOW, through=mark)
+    before = {r.ShipmentID: r.Status for r in job.shipment_store(spark, ws).table().collect()}
+    changed = job.run_day(spark, logs, ws, NOW).collect()
+    after = {r.ShipmentID: r.Status for r in job.shipment_store(spark, ws).table().collect()}
+    assert changed and all((r.status_before, r.status_after) == (before.get(r.ShipmentID), after[r.ShipmentID]) for r in changed)
+    assert {r.ShipmentID for r in changed if r.change == "insert"} == set(after) - set(before)
+    assert job.run_day(spark, logs.where("false"), ws, NOW).count() == 0
 
 
 def test_a_stop_before_the_mark_loses_nothing(spark, logs):
