@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,3 +87,31 @@ def unpivot_single_row(df: DataFrame, keep: Sequence[str], columns: Sequence[str
     pairs = F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("long").alias(value_col))
                       for c in columns])
     return df.select(*keep, F.inline(pairs))
+
+
+#: Share of a group's values on each side of its middle that may be sorted.
+MEDIAN_MARGIN = 0.001
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, count_name: str, out: str) -> DataFrame:
+    """The number of values and their exact median per group, however large a group is.
+
+    A mergeable sketch gives bounds close around each middle.  Values below
+    them are only counted; the few distinct ones between them are sorted.  NULL
+    values don't count; a group without any other has no row.
+    """
+    known = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    around = F.array(*(F.lit(p) for p in (0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN)))
+    # Ten times finer than the margin, so that the middle can't lie outside.
+    bounds = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                      F.percentile_approx("_v", around, int(10 / MEDIAN_MARGIN)).alias("_around"))
+    same_group = reduce(lambda a, b: a & b, [known[k].eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    bounded = known.join(bounds.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(keys)}), same_group)
+    low, high = F.col("_around")[0], F.col("_around")[1]
+    near = bounded.where(F.col("_v") <= high).groupBy(*keys, "_n", F.when(F.col("_v") >= low, F.col("_v")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_same"))
+    so_far = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near.withColumn("_last", F.sum("_same").over(so_far))
+    middle = lambda place: F.min(F.when(F.col("_last") >= place, F.col("_v")))
+    return ranked.groupBy(*keys, F.col("_n").alias(count_name)).agg(
+        ((middle(F.floor((F.col("_n") + 1) / 2)) + middle(F.floor(F.col("_n") / 2) + 1)) / 2).alias(out))

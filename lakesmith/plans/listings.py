@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.parse import decimal_text_to_double, parse_date
 from lakesmith.functions.text import file_extension, map_values, resolve_codes, title_case
-from lakesmith.operators.aggregate import pct, round_half_up, top_k, value_counts
+from lakesmith.operators.aggregate import exact_median, pct, round_half_up, top_k, value_counts
 from lakesmith.operators.conform import convert_unit, union_sources
 from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.quality import Rule, apply_rules, completeness, is_null, not_positive, null_counts, rule_funnel
@@ -358,9 +358,8 @@ def top_countries(silver: DataFrame) -> DataFrame:
 def price_per_sqft_by_city(silver: DataFrame) -> DataFrame:
     """Median asking price per square foot of the listings with a known area."""
     known = silver.where(F.col("AreaSqFt").isNotNull() & ~F.isnan("AreaSqFt"))
-    return known.groupBy("City", "Country").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.median(F.col("ListingPrice") / F.col("AreaSqFt")).alias("median_price_per_sqft"))
+    return exact_median(known.withColumn("_price", F.col("ListingPrice") / F.col("AreaSqFt")), ["City", "Country"], "_price",
+                        "listings", "median_price_per_sqft")
 
 
 def listing_null_counts(bronze: DataFrame) -> DataFrame:

@@ -27,12 +27,15 @@ SHIPMENT_COLUMNS = [
     "VesselName", "Status", "DelayReason", "DepartureDate", "EstimatedArrival", "ActualArrival", "LastModifiedDate",
 ]
 
-#: The current table: the source's columns, typed, and two audit columns.
-SILVER_SCHEMA = ", ".join(
+#: The source's columns, typed.
+TYPED_SCHEMA = ", ".join(
     f"{c} " + {"WeightKG": "double", "DeclaredValueUSD": "double", "ContainerCount": "int", "DepartureDate": "timestamp_ntz",
                "EstimatedArrival": "timestamp_ntz", "ActualArrival": "timestamp_ntz",
                "LastModifiedDate": "timestamp_ntz"}.get(c, "string") for c in SHIPMENT_COLUMNS
-) + ", _load_timestamp timestamp, _watermark_start timestamp_ntz"
+)
+
+#: The current table: these and two audit columns.
+SILVER_SCHEMA = TYPED_SCHEMA + ", _load_timestamp timestamp, _watermark_start timestamp_ntz"
 
 
 def shipment_rules() -> list[Rule]:

@@ -9,6 +9,7 @@ they were, and the next run reads the same increment again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -20,8 +21,11 @@ from lakesmith.operators.incremental import extract_since, mark_literal
 from lakesmith.plans import shipments as sh
 from lakesmith.sinks.keyed_store import KeyedStore
 from lakesmith.sinks.tables import write_append, write_overwrite
+from lakesmith.sources.files import list_all_files, read_parquet
 from lakesmith.workspace import Workspace, materialize
 
+log = logging.getLogger(__name__)
+
 PIPELINE = "shipments_incremental_upsert"
 NOTEBOOK = "incremental_upsert"
 
@@ -107,3 +111,18 @@ def run_day(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.date
     return changed.join(before, "ShipmentID", "left").select(
         "ShipmentID", F.when(F.col("_known"), "update").otherwise("insert").alias("change"), "status_before",
         F.col("Status").alias("status_after"), F.col("LastModifiedDate").alias("changed_at"))
+
+
+def load_staged_files(spark: SparkSession, folder: str, ws: Workspace, run_ts: dt.datetime) -> DataFrame:
+    """Load all Parquet files under ``folder``, whatever types each has, into the
+    current shipments table, and return it.
+
+    The types found are logged and kept in the workspace as ``staged_types``.
+    """
+    files = [r.location for r in list_all_files(spark, folder).where("path like '%.parquet'").select("location").collect()]
+    rows, types = read_parquet(spark, files, sh.TYPED_SCHEMA)
+    found = write_overwrite(types, ws.table("audit", "staged_types"))
+    mixed = found.groupBy("column_name").agg(F.collect_list("data_type").alias("types")).where(F.size("types") > 1)
+    log.info("columns with several types: %s", {r.column_name: r.types for r in mixed.collect()})
+    run(spark, rows, ws, run_ts)
+    return shipment_store(spark, ws).table()

@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
@@ -34,12 +36,33 @@ def read_json(spark: SparkSession, path: str | Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def read_parquet(spark: SparkSession, path: str, casts: Mapping[str, str] | None = None) -> DataFrame:
-    """Staged Parquet as written, with drifting columns cast (bad values NULL)."""
-    df = spark.read.parquet(path)
-    if casts:
-        df = df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items()})
-    return df
+def parquet_types(spark: SparkSession, files: Sequence[str]) -> dict[str, StructType]:
+    """The columns and types of each Parquet file, from its footer."""
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)))
+
+
+def read_parquet(spark: SparkSession, files: Sequence[str], schema: str) -> tuple[DataFrame, DataFrame]:
+    """Parquet files whose column types differ, as one table of the types in ``schema``.
+
+    Files with equal types are read together, each value as the type that its
+    file holds, and then cast.  A value that does not fit is NULL, and so is a
+    column that a file lacks.  Also returns the types found: ``column_name``,
+    ``data_type`` (NULL where it is missing) and ``files``.
+    """
+    wanted = StructType.fromDDL(schema)
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for file, found in parquet_types(spark, files).items():
+        groups.setdefault(found.json(), (found, []))[1].append(file)
+    rows = spark.createDataFrame([], schema)
+    report = []
+    for found, members in groups.values():
+        part = spark.read.schema(found).parquet(*members)
+        rows = rows.unionByName(part.select(*[
+            (F.col(f.name) if f.name in found.names else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in wanted]))
+        report += [(f.name, found[f.name].dataType.simpleString() if f.name in found.names else None, len(members)) for f in wanted]
+    types = spark.createDataFrame(report, "column_name string, data_type string, files long")
+    return rows, types.groupBy("column_name", "data_type").agg(F.sum("files").alias("files"))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, column: str | None = None,

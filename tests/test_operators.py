@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import statistics
 import tempfile
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from lakesmith.functions.parse import to_double
+from lakesmith.operators.aggregate import exact_median, sum_money
 from lakesmith.operators.dedup import dedup_latest
 from lakesmith.operators.incremental import advance_watermark, extract_window, get_watermark, mark_literal
+from lakesmith.operators.joins import as_of_join
 from lakesmith.operators.keys import surrogate_key
 from lakesmith.operators.quality import Rule, apply_rules, not_positive, rule_funnel
 from lakesmith.plans import healthcare as hc
@@ -169,3 +175,29 @@ def test_load_history_lists_newest_versions(spark):
     hist = spark.createDataFrame(rows, "_batch_id int, k int")
     top = load_history(hist, "_batch_id", 3).orderBy("rank").collect()
     assert [(r.rank, r._batch_id, r.rows_written) for r in top] == [(1, 12, 12), (2, 11, 11), (3, 10, 10)]
+
+
+def test_exact_median_of_small_and_hot_groups(spark):
+    rng = random.Random(1)
+    rows = [("hot", None, rng.choice([rng.random(), 0.5, 1e12])) for _ in range(30_001)] + [("even", "x", v) for v in (4.0, 1.0, 3.0, 2.0)]
+    rows += [("one", "x", 5.0), ("none", "x", None), (None, None, 2.0), (None, None, 8.0), ("same", "x", 7.0), ("same", "x", 7.0)]
+    got = exact_median(spark.createDataFrame(rows, "a string, b string, v double").repartition(5), ["a", "b"], "v", "n", "m").collect()
+    groups = defaultdict(list)
+    for a, b, v in rows:
+        if v is not None:
+            groups[a, b].append(v)
+    assert {(r.a, r.b): (r.n, r.m) for r in got} == {k: (len(v), statistics.median(v)) for k, v in groups.items()}
+
+
+def test_as_of_join_takes_the_row_that_held_then(spark):
+    left = spark.createDataFrame([(1, "a", 5), (2, "a", 1), (3, "a", 9), (4, None, 9), (5, "a", None), (6, "b", 9), (3, "a", 9)],
+                                 "id int, k string, at int")
+    right = spark.createDataFrame([("a", 2, "x"), ("a", 5, "y"), ("a", 5, "z"), ("a", 7, None), (None, 1, "n"), ("a", None, "n"), ("c", 1, "c")],
+                                  "k string, since int, v string")
+    got = sorted(((r.id, r.since, r.v) for r in as_of_join(left, right, "k", "at", "since").collect()), key=str)
+    assert got == [(1, 5, "z"), (2, None, None), (3, 7, None), (3, 7, None), (4, None, None), (5, None, None), (6, None, None)]
+
+
+def test_an_absurd_amount_stops_no_sum(spark):
+    amounts = spark.createDataFrame([("10.25",), ("1e30",), ("1e400",), ("0.10",)], "t string").select(to_double("t").alias("v"))
+    assert amounts.agg(sum_money("v")).first()[0] == 10.35

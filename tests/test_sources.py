@@ -1,4 +1,4 @@
-"""Round trips through real CSV, JSON, Parquet, JDBC and a file listing."""
+"""Round trips through real CSV, JSON, Parquet and a file listing."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from lakesmith.operators.conform import cast_columns, drop_columns, pad_columns, rename_columns, union_sources
-from lakesmith.sources.files import list_files, read_csv, read_jdbc, read_json, read_parquet
+from lakesmith.sources.files import list_files, read_csv, read_json, read_parquet
 
 
 def test_csv_binds_by_position_and_keeps_text(spark):
@@ -30,25 +28,18 @@ def test_json_array_of_objects(spark):
     assert sorted((r.listing_id, r.area_sqm) for r in df.collect()) == [("E1", 100.0), ("E2", None)]
 
 
-def test_parquet_casts_drifting_columns(spark):
-    path = tempfile.mkdtemp(prefix="pq-") + "/t"
-    spark.createDataFrame([("1.5",), ("x",)], "w string").write.parquet(path)
-    assert sorted(r.w for r in read_parquet(spark, path, {"w": "double"}).collect() if r.w) == [1.5]
-
-
-def test_partitioned_jdbc_read_pushes_filters(spark):
-    # An in-memory Derby database inside this JVM; no server is involved.
-    url = "jdbc:derby:memory:lakesmith_sources;create=true"
-    rows = [(i, f"P{i:04d}", f"2024-01-{1 + i % 28:02d} 00:00:00") for i in range(200)]
-    src = spark.createDataFrame(rows, "id int, PatientID string, LastModifiedDate string")
-    (src.write.format("jdbc").option("url", url).option("dbtable", "patients")
-     .option("createTableColumnTypes", "PatientID VARCHAR(20), LastModifiedDate VARCHAR(30)")
-     .mode("overwrite").save())
-    df = read_jdbc(spark, url, "patients", column="id", lower=0, upper=200, partitions=4)
-    assert df.rdd.getNumPartitions() == 4 and df.count() == 200
-    recent = df.where(F.col("LastModifiedDate") > "2024-01-20 00:00:00")
-    assert "PushedFilters" in recent._jdf.queryExecution().executedPlan().toString()
-    assert recent.count() == sum(1 for r in rows if r[2] > "2024-01-20 00:00:00")
+def test_parquet_files_of_differing_types_become_one_table(spark):
+    folder = tempfile.mkdtemp(prefix="pq-")
+    values = {"int": "7", "double": "1.5", "string": "'2.25'", "decimal(12,2)": "3.10"}
+    for i, (kind, value) in enumerate(values.items()):
+        extra = "'v' as note" if i else "1 as other"
+        spark.sql(f"select cast({value} as {kind}) as WeightKG, {extra}").write.parquet(f"{folder}/{i}")
+    spark.sql("select 'heavy' as WeightKG, 'v' as note").write.parquet(f"{folder}/9")
+    rows, types = read_parquet(spark, [f"{folder}/{i}" for i in (0, 1, 2, 3, 9)], "WeightKG double, note string")
+    assert sorted((r.WeightKG or 0, r.note or "") for r in rows.collect()) == [(0, "v"), (1.5, "v"), (2.25, "v"), (3.1, "v"), (7, "")]
+    found = {(r.column_name, r.data_type): r.files for r in types.collect()}
+    assert found[("WeightKG", "string")] == 2 and found[("WeightKG", "int")] == 1 and found[("note", None)] == 1
+    assert read_parquet(spark, [], "WeightKG double")[0].count() == 0
 
 
 def test_list_files_reads_metadata_only(spark):
