@@ -26,7 +26,7 @@ from lakesmith.workspace import materialize, ship_package
 #: Words of the longest phrase.
 LONGEST = 5
 #: Suffixes per sorting task aimed at.
-TASK_SUFFIXES = 2_000_000
+TASK_SUFFIXES = 500_000
 #: Bits in the filter of frequent pairs.  A fuller filter only lets more suffixes through.
 FILTER_BITS = 1 << 27
 
@@ -101,7 +101,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
         texts, size = groups.get(lang, ([], 0))
         texts.append(text)
         groups[lang] = texts, size + len(text)
-        if groups[lang][1] > 1 << 22:
+        if groups[lang][1] > 1 << 21:
             yield lang, groups.pop(lang)[0]
     for lang, (texts, _) in groups.items():
         yield lang, texts
@@ -111,8 +111,8 @@ def frequent_pairs(encoded: DataFrame, least: int) -> np.ndarray:
     """A filter, as bits, of the word pairs that occur ``least`` times."""
 
     def run(batches):
-        for batch in batches:
-            ids, counts = count_equal(pairs_of(_codes(batch)))
+        for codes in _rows_of(batches):
+            ids, counts = count_equal(pairs_of(codes))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], names=["pair", "count"])
 
     counted = encoded.mapInArrow(run, "pair long, count long").where("pair != 0").groupBy("pair").agg(F.sum("count").alias("count"))
@@ -124,9 +124,11 @@ def frequent_pairs(encoded: DataFrame, least: int) -> np.ndarray:
     return blocks
 
 
-def _codes(batch: pa.RecordBatch) -> np.ndarray:
-    """The codes of all rows of a batch, with a zero after each row."""
-    return np.frombuffer(b"".join(c + bytes(8) for c in batch.column(0).to_pylist()), np.uint64)
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The codes of one row at a time, so that a task's memory is bounded by a row."""
+    for batch in batches:
+        for row in batch.column(0):
+            yield np.frombuffer(row.as_buffer(), np.uint64)
 
 
 def suffixes_of(codes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
@@ -195,8 +197,8 @@ def count_phrases(encoded: DataFrame, least: int) -> DataFrame:
     blocks = spark.sparkContext.broadcast(frequent_pairs(encoded, least))
 
     def emit(batches):
-        for batch in batches:
-            levels = suffixes_of(_codes(batch), blocks.value)
+        for codes in _rows_of(batches):
+            levels = suffixes_of(codes, blocks.value)
             if levels.shape[1]:
                 order = np.lexsort(levels[::-1])
                 levels = levels[:, order]
