@@ -1,7 +1,7 @@
-"""Removing passages that occur earlier in the corpus, by partitioned suffix trees.
+"""Removing passages that occur earlier in the corpus.
 
-Equal windows of words are equal branches in a tree of all suffixes.  Such a
-tree is split by prefixes into parts that fit in a task:
+No tree is built: suffixes are grouped so that equal windows of words meet, and
+each group is sorted like the leaves of its part of a suffix tree:
 
 1. Every window has an anchor: of the short word sequences in it, the one with
    the smallest hash.  Equal windows have equal anchors, so a window whose
