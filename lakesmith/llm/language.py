@@ -132,8 +132,9 @@ def learn_profiles(texts: DataFrame, text: str = "text", language: str = "lang",
                .mapInPandas(count, "language string, code long, n long")
                .groupBy("language", "code").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "code")
-    top = counted.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < size)
-    return Profiles([tuple(r) for r in top.select("language", "code", "rank").collect()], size)
+    # A bound on the bare row number lets Spark cut each task's list before the shuffle.
+    top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
+    return Profiles([tuple(r) for r in top.select("language", "code", F.col("place") - 1).collect()], size)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
