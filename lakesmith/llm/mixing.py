@@ -2,12 +2,14 @@
 
 Token counts per combination of categories are raked: scaled to one set of
 targets after the other until all hold.  The scale of a combination is then
-the relative probability with which its documents are sampled.
+the relative probability with which its documents are sampled.  Targets, counts
+and scales are tables, so every source can have its own target, however many
+there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 from lakesmith.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Categories without a target of their own are pooled and keep their proportions.
-REST = "*"
+#: Most times its natural share that smoothing gives a category, and that raking
+#: gives a combination.  A sample so holds at least ``1 / LARGEST_SCALE`` of the words.
+LARGEST_BOOST, LARGEST_SCALE = 2.0, 4.0
 
 #: Patterns of topics, looked for in the whole text; the first that occurs counts.
 TOPICS = {
@@ -34,90 +37,108 @@ def topic_of(text: str, topics: dict[str, str] = TOPICS) -> Column:
     return topic
 
 
-def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int = 1000,
-         tolerance: float = 1e-10) -> dict[tuple, float]:
-    """Scales for ``cells`` (category per dimension -> tokens) that meet all ``targets``.
-
-    Each of ``targets`` maps the categories of one dimension to their shares;
-    what is left over goes to ``REST``.  Shares of categories without tokens
-    are divided among the others.
-    """
-    total = sum(cells.values())
-    scale = {c: 1.0 for c, tokens in cells.items() if tokens > 0}
-    wanted = []
-    for d, shares in enumerate(targets):
-        present = {c[d] for c in scale}
-        share = {**shares, REST: max(0.0, 1 - sum(shares.values()))}
-        share = {k: share[k] for k in present}
-        whole = sum(share.values()) or 1.0
-        wanted.append({k: v / whole for k, v in share.items()})
-    for _ in range(rounds):
-        worst = 0.0
-        for d, shares in enumerate(wanted):
-            have: dict[str, float] = defaultdict(float)
-            for c in scale:
-                have[c[d]] += scale[c] * cells[c] / total
-            for c in scale:
-                if have[c[d]]:
-                    scale[c] *= shares[c[d]] / have[c[d]]
-            worst = max([worst, *(abs(have[k] - shares[k]) for k in shares)])
-        if worst < tolerance:
-            break
-    return scale
-
-
 def count_words(docs: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
     """Sums ``n`` of words per combination of ``columns``, computed once."""
     words = F.regexp_count(F.col(text), F.lit(WORD)).cast("long")
     return materialize(docs.groupBy(*columns).agg(F.coalesce(F.sum(words), F.lit(0)).alias("n")))
 
 
-def smoothed_shares(sums: DataFrame, exponents: dict[str, float], least: float = 0.01) -> dict[str, dict[str, float]]:
+def smoothed_shares(sums: DataFrame, exponents: dict[str, float], boost: float = LARGEST_BOOST) -> dict[str, DataFrame]:
     """Targets between the natural and equal shares of each column's values.
 
     A value's share of the words in ``sums`` is raised to the column's exponent
-    and scaled anew: 1 keeps it, 0 makes all equal.  Values below the share
-    ``least`` are pooled, so at most ``1 / least`` per column come to the driver.
+    and scaled anew: 1 keeps it, 0 makes all equal.  No value gets more than
+    about ``boost`` times its natural share, so that tiny ones don't shrink the
+    sample.  NULLs get no target; what they are due is left over.
     """
     total = sums.agg(F.sum("n")).first()[0] or 1
     targets = {}
     for column, exponent in exponents.items():
-        large = (sums.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= least * total).collect())
-        rest = 1 - sum(r["n"] for r in large) / total
-        raised = {r[column]: (r["n"] / total) ** exponent for r in large}
-        whole = sum(raised.values()) + (rest ** exponent if rest > 1e-9 else 0)
-        targets[column] = {v: s / whole for v, s in raised.items()}
+        natural = sums.groupBy(F.col(column).alias("value")).agg((F.sum("n") / total).alias("natural")).where("natural > 0")
+        raised = materialize(natural.withColumn("raised", F.pow("natural", F.lit(exponent))))
+        whole = raised.agg(F.sum("raised")).first()[0] or 1.0
+        bounded = raised.withColumn("share", F.least(F.col("raised") / whole, boost * F.col("natural")))
+        whole = bounded.agg(F.sum("share")).first()[0] or 1.0
+        targets[column] = bounded.where("value is not null").select("value", (F.col("share") / whole).alias("share"))
     return targets
 
 
-def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]], key: str = "doc_id", text: str = "text",
-                  seed: int = 42, sums: DataFrame | None = None) -> DataFrame:
+def _with_factors(cells: DataFrame, factors: list[DataFrame], most: float) -> DataFrame:
+    """``cells`` with ``scale``, the product of their categories' factors, ``most`` at the largest."""
+    for i, factor in enumerate(factors):
+        cells = cells.join(factor.select(F.col(f"_pool{i}").alias("_of"), f"_factor{i}"),
+                           F.col(f"_pool{i}").eqNullSafe(F.col("_of")), "left").drop("_of")
+    scale = reduce(lambda a, b: a * b, (F.coalesce(f"_factor{i}", F.lit(0.0)) for i in range(len(factors))), F.lit(1.0))
+    return cells.withColumn("scale", F.least(scale, F.lit(most)))
+
+
+def rake(sums: DataFrame, targets: dict[str, DataFrame], most: float = LARGEST_SCALE, rounds: int = 50,
+         tolerance: float = 0.001) -> DataFrame:
+    """``sums`` (words ``n`` per combination of categories) with the ``scale`` that meets all ``targets``.
+
+    ``targets`` maps a column to a table of ``value``, once each, and ``share``.
+    Values that it doesn't name, NULL among them, are pooled and share the
+    rest.  Shares of values without words are divided among the others.
+
+    No scale exceeds ``most``: other combinations make up for it where they
+    can.  Rounds end when every category is within ``tolerance`` of its
+    target, as a part of it, or when they come no nearer because the targets
+    contradict each other; those of the last column then hold.
+    """
+    total = sums.agg(F.sum("n")).first()[0] or 1
+    cells = sums
+    for i, (column, shares) in enumerate(targets.items()):
+        named = shares.select(F.col("value").alias(f"_pool{i}"), F.col("share").alias(f"_share{i}"))
+        cells = cells.join(named, F.col(column) == F.col(f"_pool{i}"), "left")
+    cells = materialize(cells)
+    filled = cells.where("n > 0")
+    factors = []
+    for i, shares in enumerate(targets.values()):
+        rest = max(0.0, 1 - (shares.agg(F.sum("share")).first()[0] or 0.0))
+        present = filled.groupBy(f"_pool{i}").agg(F.coalesce(F.max(f"_share{i}"), F.lit(rest)).alias("_wanted"))
+        whole = present.agg(F.sum("_wanted")).first()[0] or 1.0
+        factors.append(materialize(present.select(f"_pool{i}", (F.col("_wanted") / whole).alias("_wanted"),
+                                                  F.lit(1.0).alias(f"_factor{i}"))))
+    before = float("inf")
+    for _ in range(rounds):
+        worst = away = 0.0
+        for i, factor in enumerate(factors):
+            have = (_with_factors(filled, factors, most).groupBy(F.col(f"_pool{i}").alias("_of"))
+                    .agg((F.sum(F.col("n") * F.col("scale")) / total).alias("_have")))
+            ratio = F.coalesce(F.try_divide(F.col("_wanted"), F.col("_have")), F.lit(0.0))
+            factors[i] = materialize(factor.join(have, F.col(f"_pool{i}").eqNullSafe(F.col("_of"))).select(
+                f"_pool{i}", "_wanted", (F.col(f"_factor{i}") * ratio).alias(f"_factor{i}"),
+                F.abs(F.col("_have") - F.col("_wanted")).alias("_away")))
+            off = factors[i].agg(F.max(F.try_divide("_away", "_wanted")), F.sum("_away")).first()
+            worst, away = max(worst, off[0] or 0.0), away + (off[1] or 0.0)
+        if worst < tolerance or away > 0.99 * before:
+            break
+        before = away
+    return _with_factors(cells, factors, most).select(*sums.columns, "scale")
+
+
+def mix_documents(docs: DataFrame, targets: dict[str, DataFrame], key: str = "doc_id", text: str = "text",
+                  seed: int = 42, sums: DataFrame | None = None, most: float = LARGEST_SCALE) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``probability`` and ``sampled``.
 
-    ``targets`` maps a column to the token shares of some of its values; the
-    values not named, NULL among them, share the rest as they come.  Sampling
-    is without replacement at the largest size that the targets allow: the
-    scarcest combination is taken whole.  The draw depends on a document's key
-    and text, so a rerun takes the same ones and repeated rows go together.
+    ``targets`` and ``most`` are those of :func:`rake`.  Sampling is without
+    replacement at the largest size that the targets allow: the scarcest
+    combination is taken whole.  The draw depends on a document's key and
+    text, so a rerun takes the same ones and repeated rows go together.
     Documents without words weigh nothing and follow their combination, or
-    are left out if it has no words at all.  Input columns named like a result
-    column are replaced.
+    are left out if one of its categories has no words at all.  Input columns
+    named like a result column are replaced.
 
-    Only sums per combination of named categories come to the driver.  ``sums``
-    spares counting them if :func:`count_words` has already run.
+    ``sums`` spares counting the words if :func:`count_words` has already run.
     """
-    cell = [f"_cell{i}" for i in range(len(targets))]
-    named = {c: F.when(F.col(column).isin(*shares), F.col(column)).otherwise(F.lit(REST))
-             for c, (column, shares) in zip(cell, targets.items())}
     sums = count_words(docs, list(targets), text) if sums is None else sums
-    tokens = {tuple(r[:-1]): float(r[-1]) for r in sums.withColumns(named).groupBy(*cell).agg(F.sum("n")).collect()}
-    scale = rake(tokens, list(targets.values()))
-    most = max(scale.values(), default=1.0)
-    rates = docs.sparkSession.createDataFrame(
-        [(*c, float(s / most)) for c, s in scale.items()], ", ".join(f"{c} string" for c in cell) + ", _rate double")
+    scales = materialize(rake(sums, targets, most))
+    largest = scales.where("n > 0").agg(F.max("scale")).first()[0] or 1.0
+    rates = scales.select(*(F.col(c).alias(f"_of{i}") for i, c in enumerate(targets)),
+                          F.least(F.col("scale") / largest, F.lit(1.0)).alias("_rate"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    return (docs.drop("probability", "sampled").withColumns({**named, "n_tokens": words}).join(F.broadcast(rates), cell, "left")
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_of{i}")) for i, c in enumerate(targets)))
+    return (docs.drop("probability", "sampled").withColumn("n_tokens", words).join(rates, same, "left")
             .withColumn("probability", F.coalesce("_rate", F.lit(0.0)))
-            .withColumn("sampled", draw < F.col("probability")).drop("_rate", *cell))
+            .withColumn("sampled", draw < F.col("probability")).drop("_rate", *(f"_of{i}" for i in range(len(targets)))))

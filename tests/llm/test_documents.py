@@ -248,26 +248,67 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_dir, odd, no
 
 # --- mixing -----------------------------------------------------------------
 
-def test_raking_meets_all_targets():
-    cells = {("a", "x"): 500.0, ("a", "*"): 100.0, ("*", "x"): 50.0, ("*", "*"): 350.0}
-    scale = rake(cells, [{"a": 0.3}, {"x": 0.5, "absent": 0.1}])
-    total = sum(scale[c] * cells[c] for c in cells)
-    assert sum(scale[c] * cells[c] for c in cells if c[0] == "a") / total == pytest.approx(0.3, abs=1e-6)
-    assert sum(scale[c] * cells[c] for c in cells if c[1] == "x") / total == pytest.approx(0.5 / 0.9, abs=1e-6)
-    assert rake({}, [{}]) == {}
+def shares_of(spark, **shares):
+    return spark.createDataFrame(list(shares.items()), "value string, share double")
+
+
+def raked_by_hand(cells, targets, rounds=200):
+    """Plain raking of {categories: words} to one {category: share} per dimension, which name all."""
+    scale = dict.fromkeys(cells, 1.0)
+    total = sum(cells.values())
+    for _ in range(rounds):
+        for d, shares in enumerate(targets):
+            for value, share in shares.items():
+                have = sum(scale[c] * cells[c] for c in cells if c[d] == value) / total
+                for c in cells:
+                    if c[d] == value:
+                        scale[c] *= share / have
+    return scale
+
+
+def test_raking_equals_a_plain_version(spark):
+    cells = {("a", "x"): 500, ("a", None): 100, (None, "x"): 50, (None, None): 350}
+    sums = spark.createDataFrame([(*c, n) for c, n in cells.items()] + [("empty", "x", 0)], "s string, l string, n long")
+    got = rake(sums, {"s": shares_of(spark, a=0.3), "l": shares_of(spark, x=0.5, absent=0.1)}, most=100.0, tolerance=1e-7)
+    wanted = raked_by_hand(cells, [{"a": 0.3, None: 0.7}, {"x": 0.5 / 0.9, None: 0.4 / 0.9}])
+    for row in got.where("n > 0").collect():
+        assert row["scale"] == pytest.approx(wanted[row["s"], row["l"]], rel=1e-4)
+
+
+def test_no_scale_exceeds_its_bound(spark):
+    sums = spark.createDataFrame([("tiny", 1), ("a", 500), ("b", 499)], "s string, n long")
+    scale = {r["s"]: r["scale"] for r in rake(sums, {"s": shares_of(spark, tiny=0.2, a=0.4, b=0.4)}, most=3.0).collect()}
+    assert scale["tiny"] == 3.0 and scale["a"] == pytest.approx(0.8) and scale["b"] == pytest.approx(0.4 / 0.499)
+
+
+@pytest.mark.parametrize("size, sources", [("20", 200), ("1 + id % 1000", 1000)])
+def test_every_small_source_meets_its_target(spark, size, sources):
+    docs = (spark.range(sources * 3).select(F.col("id").alias("doc_id"), F.expr(f"repeat('w ', cast({size} as int))").alias("text"),
+                                            F.expr(f"'s' || id % {sources}").alias("source"),
+                                            F.expr("if(id % 7 < 2, 'de', 'en')").alias("lang")))
+    sums = count_words(docs, ["source", "lang"])
+    targets = smoothed_shares(sums, {"source": 0.5, "lang": 0.5})
+    got = mix_documents(docs, targets, sums=sums)
+    weight = F.sum(F.col("probability") * F.col("n_tokens"))
+    total = got.agg(weight).first()[0]
+    for column, count in (("source", sources), ("lang", 2)):
+        share = {r[0]: r[1] / total for r in got.groupBy(column).agg(weight).collect()}
+        wanted = {r["value"]: r["share"] for r in targets[column].collect()}
+        assert len(wanted) == count and sum(wanted.values()) == pytest.approx(1)
+        assert all(share[v] == pytest.approx(wanted[v], rel=0.02) for v in wanted)
 
 
 def test_the_sample_has_the_target_shares(spark, odd, none):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
                                      F.expr("if(id % 10 < 7, 'big', if(id % 10 = 9, null, 's' || id % 10))").alias("source"),
                                      F.expr("if(id % 3 = 0, 'de', 'en')").alias("lang"))
-    got = mix_documents(docs, {"source": {"big": 0.4}, "lang": {"de": 0.5}})
+    got = mix_documents(docs, {"source": shares_of(spark, big=0.4), "lang": shares_of(spark, de=0.5)})
     taken = got.where("sampled")
     n = taken.count()
     assert got.count() == 20000 and n > 5000
     assert taken.where("source = 'big'").count() / n == pytest.approx(0.4, abs=0.02)
     assert taken.where("lang = 'de'").count() / n == pytest.approx(0.5, abs=0.02)
-    shares = smoothed_shares(count_words(docs, ["source"]), {"source": 0.5})["source"]
+    shares = {r["value"]: r["share"] for r in smoothed_shares(count_words(docs, ["source"]), {"source": 0.5})["source"].collect()}
     assert shares["big"] < 0.7 and shares["big"] > shares["s7"] and None not in shares
-    assert mix_documents(odd, {"kept": {"k": 0.5}}).count() == 15
-    assert mix_documents(none, {"kept": {"k": 0.5}}).count() == 0
+    assert mix_documents(odd, {"kept": shares_of(spark, k=0.5)}).count() == 15
+    assert mix_documents(none, {"kept": shares_of(spark, k=0.5)}).count() == 0
