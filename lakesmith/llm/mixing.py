@@ -55,7 +55,7 @@ def smoothed_shares(sums: DataFrame, exponents: dict[str, float], boost: float =
     targets = {}
     for column, exponent in exponents.items():
         natural = sums.groupBy(F.col(column).alias("value")).agg((F.sum("n") / total).alias("natural")).where("natural > 0")
-        raised = materialize(natural.withColumn("raised", F.pow("natural", F.lit(exponent))))
+        raised = natural.withColumn("raised", F.pow("natural", F.lit(exponent)))
         whole = raised.agg(F.sum("raised")).first()[0] or 1.0
         bounded = raised.withColumn("share", F.least(F.col("raised") / whole, boost * F.col("natural")))
         whole = bounded.agg(F.sum("share")).first()[0] or 1.0
@@ -63,15 +63,6 @@ def smoothed_shares(sums: DataFrame, exponents: dict[str, float], boost: float =
     return targets
 
 
-def _with_factors(cells: DataFrame, factors: list[DataFrame], most: float) -> DataFrame:
-    """``cells`` with ``scale``, the product of their categories' factors, ``most`` at the largest."""
-    for i, factor in enumerate(factors):
-        cells = cells.join(factor.select(F.col(f"_pool{i}").alias("_of"), f"_factor{i}"),
-                           F.col(f"_pool{i}").eqNullSafe(F.col("_of")), "left").drop("_of")
-    scale = reduce(lambda a, b: a * b, (F.coalesce(f"_factor{i}", F.lit(0.0)) for i in range(len(factors))), F.lit(1.0))
-    return cells.withColumn("scale", F.least(scale, F.lit(most)))
-
-
 def rake(sums: DataFrame, targets: dict[str, DataFrame], most: float = LARGEST_SCALE, rounds: int = 50,
          tolerance: float = 0.001) -> DataFrame:
     """``sums`` (words ``n`` per combination of categories) with the ``scale`` that meets all ``targets``.
@@ -85,36 +76,50 @@ def rake(sums: DataFrame, targets: dict[str, DataFrame], most: float = LARGEST_S
     target, as a part of it, or when they come no nearer because the targets
     contradict each other; those of the last column then hold.
     """
-    total = sums.agg(F.sum("n")).first()[0] or 1
     cells = sums
     for i, (column, shares) in enumerate(targets.items()):
         named = shares.select(F.col("value").alias(f"_pool{i}"), F.col("share").alias(f"_share{i}"))
         cells = cells.join(named, F.col(column) == F.col(f"_pool{i}"), "left")
-    cells = materialize(cells)
-    filled = cells.where("n > 0")
-    factors = []
-    for i, shares in enumerate(targets.values()):
-        rest = max(0.0, 1 - (shares.agg(F.sum("share")).first()[0] or 0.0))
-        present = filled.groupBy(f"_pool{i}").agg(F.coalesce(F.max(f"_share{i}"), F.lit(rest)).alias("_wanted"))
-        whole = present.agg(F.sum("_wanted")).first()[0] or 1.0
-        factors.append(materialize(present.select(f"_pool{i}", (F.col("_wanted") / whole).alias("_wanted"),
-                                                  F.lit(1.0).alias(f"_factor{i}"))))
+    cells = materialize(cells.withColumn("_free", F.lit(1.0)))
+    scale = F.least("_free", F.lit(most))
+    total = cells.agg(F.sum("n")).first()[0] or 1
+    wanted = _wanted_shares(cells, list(targets.values()))
     before = float("inf")
     for _ in range(rounds):
-        worst = away = 0.0
-        for i, factor in enumerate(factors):
-            have = (_with_factors(filled, factors, most).groupBy(F.col(f"_pool{i}").alias("_of"))
-                    .agg((F.sum(F.col("n") * F.col("scale")) / total).alias("_have")))
-            ratio = F.coalesce(F.try_divide(F.col("_wanted"), F.col("_have")), F.lit(0.0))
-            factors[i] = materialize(factor.join(have, F.col(f"_pool{i}").eqNullSafe(F.col("_of"))).select(
-                f"_pool{i}", "_wanted", (F.col(f"_factor{i}") * ratio).alias(f"_factor{i}"),
-                F.abs(F.col("_have") - F.col("_wanted")).alias("_away")))
-            off = factors[i].agg(F.max(F.try_divide("_away", "_wanted")), F.sum("_away")).first()
-            worst, away = max(worst, off[0] or 0.0), away + (off[1] or 0.0)
-        if worst < tolerance or away > 0.99 * before:
+        # One plan and one written table a round: the counts are few, starting jobs takes the time.
+        raked, off, away = cells, [F.lit(0.0)], F.lit(0.0)
+        for i, share in enumerate(wanted):
+            have = (raked.groupBy(F.col(f"_pool{i}").alias("_of")).agg((F.sum(F.col("n") * scale) / total).alias("_have"))
+                    .where("_have > 0"))
+            ratio = F.coalesce(share / F.col("_have"), F.lit(0.0))
+            raked = (raked.join(have, F.col(f"_pool{i}").eqNullSafe(F.col("_of")), "left")
+                     .withColumns({f"_off{i}": F.abs(ratio - 1), f"_away{i}": F.col("n") * scale * F.abs(ratio - 1) / total,
+                                   "_free": F.col("_free") * ratio}).drop("_of", "_have"))
+            off.append(F.col(f"_off{i}"))
+            away += F.col(f"_away{i}")
+        raked = materialize(raked.select(*cells.columns, F.greatest(F.lit(0.0), *off).alias("_off"), away.alias("_away")))
+        worst, away = raked.where("n > 0 and _away > 0").agg(F.max("_off"), F.sum("_away")).first()
+        cells = raked.drop("_off", "_away")
+        if (worst or 0.0) < tolerance or away > 0.99 * before:
             break
         before = away
-    return _with_factors(cells, factors, most).select(*sums.columns, "scale")
+    return cells.select(*sums.columns, scale.alias("scale"))
+
+
+def _wanted_shares(cells: DataFrame, targets: list[DataFrame]) -> list[Column]:
+    """Per column, the share wanted of a row's category, divided among those that have words."""
+    sizes = []
+    for i, shares in enumerate(targets):
+        present = cells.where("n > 0").groupBy(f"_pool{i}").agg(F.max(f"_share{i}").alias("share"))
+        sizes += [shares.agg(F.lit(2 * i).alias("i"), F.sum("share"), F.lit(0)),
+                  present.agg(F.lit(2 * i + 1).alias("i"), F.sum("share"), F.count_if(F.col(f"_pool{i}").isNull()))]
+    found = sorted(reduce(DataFrame.union, sizes).collect()) if sizes else []
+    wanted = []
+    for i, (given, kept) in enumerate(zip(found[::2], found[1::2])):
+        rest = max(0.0, 1 - (given[1] or 0.0))
+        whole = (kept[1] or 0.0) + rest * kept[2] or 1.0
+        wanted.append(F.coalesce(f"_share{i}", F.lit(rest)) / whole)
+    return wanted
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame], key: str = "doc_id", text: str = "text",
