@@ -4,7 +4,8 @@ Vectors are dealt to overlapping shards around centroids.  Each shard links its
 vectors in a pruned neighbour graph; a vector's neighbours from all its shards
 are united.  Every vector is then searched for, from its shards' medoids to its
 surroundings, and from there over everything in range.  Exact copies take part
-once.  A brute-force audit measures the recall, and a low one widens the overlap.
+once.  A brute-force audit measures the recall, and a low one widens the overlap
+or, where every shard is searched already, the search.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ CENTROIDS, FIT_ROWS = 4096, 20_000
 CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
 #: Neighbours of a vector after its shards' lists are united.
 UNITED = 48
-#: Vectors a search keeps in view.
+#: Vectors a search keeps in view at first.
 BEAM = 24
 #: Queries searched together, and queries of the recall audit.
 BATCH, AUDITED = 64, 256
@@ -83,20 +84,20 @@ def pruned_graph(x: np.ndarray, seed: int = 42) -> np.ndarray:
 
 
 def search_range(x: np.ndarray, links: np.ndarray, starts: np.ndarray, queries: np.ndarray, own: np.ndarray,
-                 least: float) -> tuple[np.ndarray, np.ndarray]:
+                 least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """All (query, vector) found with cosine of at least ``least``.
 
     ``own`` is a query's place among the vectors, or -1.  A greedy search
-    from ``starts`` keeps the ``BEAM`` best vectors in view and visits their
+    from ``starts`` keeps the ``beam`` best vectors in view and visits their
     neighbours.  From what it found, and from the query itself, the search then
     spreads through all vectors within twice the range.
     """
     count, rows = len(queries), np.arange(len(queries))
     seen = np.zeros((count, len(x) + 1), bool)
     seen[:, -1] = True  # the neighbour -1
-    view = np.full((count, BEAM), -1, np.int64)
-    score = np.full((count, BEAM), -np.inf)
-    first = np.hstack([np.tile(starts, (count, 1)), own[:, None]])[:, :BEAM]
+    view = np.full((count, beam), -1, np.int64)
+    score = np.full((count, beam), -np.inf)
+    first = np.hstack([np.tile(starts, (count, 1)), own[:, None]])[:, :beam]
     view[:, :first.shape[1]] = first
     score[:, :first.shape[1]] = np.where(first >= 0, np.einsum("qd,qkd->qk", queries, x[first]), -np.inf)
     seen[rows[:, None], first] = True
@@ -111,7 +112,7 @@ def search_range(x: np.ndarray, links: np.ndarray, starts: np.ndarray, queries:
         value = np.where(around >= 0, np.einsum("qd,qkd->qk", queries, x[around]), -np.inf)
         every, values = np.hstack([view, around]), np.hstack([score, value])
         new = np.hstack([fresh, around >= 0])
-        top = np.argpartition(-values, BEAM - 1, axis=1)[:, :BEAM]
+        top = np.argpartition(-values, beam - 1, axis=1)[:, :beam]
         view, score, fresh = (np.take_along_axis(a, top, 1) for a in (every, values, new))
         fresh &= np.isfinite(score)
 
@@ -148,11 +149,9 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
-    """Vectors of the most common length without NULL, NaN or infinite parts, and not zero."""
+    """Vectors without NULL, NaN or infinite parts, and not zero."""
     whole = F.col(vector).isNotNull() & ~F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    good = vectors.where(whole & F.exists(vector, lambda v: v != 0))
-    size = good.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size(vector) == (size["n"] if size else 0))
+    return vectors.where(whole & F.exists(vector, lambda v: v != 0))
 
 
 def _matrix(column) -> np.ndarray:
@@ -185,7 +184,7 @@ def deal_to_shards(classes: DataFrame, centres: np.ndarray, overlap: int) -> Dat
                                                               "home", "vector")
 
 
-def link_classes(classes: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def link_classes(classes: DataFrame, centres: np.ndarray, overlap: int, least: float, beam: int = BEAM) -> DataFrame:
     """Per distinct vector and shard: ``links``, the vectors linked to it that
     no other shard counts, and ``root``, the smallest class it is connected to there."""
     members = materialize(deal_to_shards(classes, centres, overlap))
@@ -224,7 +223,7 @@ def link_classes(classes: DataFrame, centres: np.ndarray, overlap: int, least: f
             place = np.full(len(shard), -1, np.int64)
             place[stored] = np.arange(len(stored))
             for some in np.array_split(asked, -(-len(asked) // BATCH)):
-                q, v = search_range(base, graph, medoid, x[some], place[some], least)
+                q, v = search_range(base, graph, medoid, x[some], place[some], least, beam)
                 a, b = some[q], stored[v]
                 labels = merge_labels(labels, a, b)
                 common = home[a][:, :, None] == home[b][:, None, :]
@@ -265,6 +264,25 @@ def measured_recall(classes: DataFrame, found: DataFrame, least: float) -> float
     return row[1] / row[0] if row[0] else 1.0
 
 
+def linked_vectors(classes: DataFrame, least: float) -> DataFrame:
+    """``class``, ``links`` to vectors of other classes and ``component`` of distinct vectors of one length."""
+    count = classes.count()
+    sample = _matrix(bounded_sample(classes, FIT_ROWS, "class").toPandas()["vector"])
+    overlap, beam = 3, BEAM
+    while True:
+        centres = fit_centroids(sample, min(CENTROIDS, -(-overlap * count // SHARD)))
+        overlap = min(overlap, len(centres))
+        linked = materialize(link_classes(classes, centres, overlap, least, beam))
+        found = linked.groupBy("class").agg(F.sum("links").alias("links"))
+        everywhere = overlap == len(centres)
+        if measured_recall(classes, found, least) >= LEAST_RECALL or (everywhere and beam >= LARGEST_SHARD):
+            break
+        overlap, beam = (overlap, 4 * beam) if everywhere else (2 * overlap, beam)
+    groups = connected_components(linked.select(F.col("class").alias("a"), F.col("root").alias("b")))
+    return found.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "class", "links", F.coalesce("component", "class").alias("component"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id",
                            vector: str = "embedding") -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` per row.
@@ -272,8 +290,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "v
     Two vectors are linked if their cosine is at least ``least``, computed in
     double precision.  ``n_links`` counts the other rows linked to one;
     ``component_id`` is the smallest ``key`` reachable over links.  Rows whose
-    vector is NULL, zero, of unusual length or has NULL or non-finite parts
-    are linked with nothing, as are rows with a NULL key.  Repeated rows are
+    vector is NULL, zero or has NULL or non-finite parts are linked with
+    nothing, as are rows with a NULL key.  Vectors are compared with those of
+    their own length, one length after the other.  Repeated rows are
     copies of each other and linked.  Other columns are ignored.
     """
     ship_package(vectors.sparkSession, lakesmith)
@@ -281,24 +300,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, key: str = "v
     classes = materialize(usable(rows.where("key is not null"), "value").groupBy("value").agg(
         F.min("key").cast("long").alias("class"), F.count("*").alias("copies")))
     distinct = classes.select("class", "copies", F.col("value").cast("array<double>").alias("vector"))
-    count = classes.count()
-    if count:
-        sample = _matrix(bounded_sample(distinct, FIT_ROWS, "class").toPandas()["vector"])
-        overlap = 3
-        while True:
-            centres = fit_centroids(sample, min(CENTROIDS, -(-overlap * count // SHARD)))
-            overlap = min(overlap, len(centres))
-            linked = materialize(link_classes(distinct, centres, overlap, least))
-            found = linked.groupBy("class").agg(F.sum("links").alias("links"))
-            if overlap == len(centres) or measured_recall(distinct, found, least) >= LEAST_RECALL:
-                break
-            overlap *= 2
-        groups = connected_components(linked.select(F.col("class").alias("a"), F.col("root").alias("b")))
-        results = (classes.join(found, "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
-                   .select("value", (F.col("links") + F.col("copies") - 1).alias("links"),
-                           F.coalesce("component", "class").alias("component")))
-    else:
-        results = classes.select("value", F.col("copies").alias("links"), F.col("class").alias("component"))
+    lengths = sorted(r[0] for r in distinct.select(F.size("vector")).distinct().collect())
+    found = classes.select("class", F.lit(0).cast("long").alias("links"), F.col("class").alias("component")).limit(0)
+    for length in lengths:
+        found = found.unionByName(linked_vectors(distinct.where(F.size("vector") == length), least))
+    results = classes.join(found, "class").select("value", (F.col("links") + F.col("copies") - 1).alias("links"), "component")
     results = materialize(results.withColumnRenamed("value", "_value"))
     named = rows.join(results, (F.col("value") == F.col("_value")) & F.col("key").isNotNull(), "left")
     component = F.coalesce(F.col("component"), F.col("key"))
