@@ -27,6 +27,10 @@ from lakesmith.workspace import materialize, ship_package
 LONGEST = 5
 #: Suffixes per sorting task aimed at.
 TASK_SUFFIXES = 500_000
+#: Codes in a stored row, or one text if that is longer.  Spark reads thousands of rows at once.
+ROW_CODES = 512
+#: Codes that a task looks at together.
+CHUNK_CODES = 1 << 18
 #: Bits in the filter of frequent pairs.  A fuller filter only lets more suffixes through.
 FILTER_BITS = 1 << 27
 
@@ -63,6 +67,13 @@ def count_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.view(np.int64), counts
 
 
+def rows_of_pieces(codes: np.ndarray) -> list[np.ndarray]:
+    """``codes`` cut at ends of pieces into rows of about ``ROW_CODES``."""
+    ends = np.flatnonzero(codes == 0)
+    after = np.searchsorted(ends, np.arange(ROW_CODES, len(codes), ROW_CODES))
+    return np.split(codes, np.unique(ends[after[after < len(ends)]]))
+
+
 def encoded_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The corpus as word codes, and how often each language has each word.
 
@@ -81,11 +92,12 @@ def encoded_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 codes = mix(word_codes(joined, start, end), salt)
                 _, first, counts = np.unique(codes, return_index=True, return_counts=True)
                 words = [joined[start[i]:end[i]].decode() for i in first]
-                breaks = np.flatnonzero(np.diff(piece)) + 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang]), pa.array([np.insert(codes, breaks, 0).tobytes()]),
-                    pa.array([words]), pa.array([codes[first].view(np.int64)]), pa.array([counts])],
-                    names=["lang", "codes", "words", "ids", "counts"])
+                rows = rows_of_pieces(np.insert(codes, np.flatnonzero(np.diff(piece)) + 1, 0))
+                # The words are dealt evenly over the rows, whichever texts they are from.
+                share = np.linspace(0, len(words), len(rows) + 1).astype(np.int32)
+                dealt = [pa.ListArray.from_arrays(share, pa.array(column)) for column in (words, codes[first].view(np.int64), counts)]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array([r.tobytes() for r in rows]), *dealt],
+                                                 names=["lang", "codes", "words", "ids", "counts"])
 
     encoded = materialize(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text") != "")
                           .mapInArrow(run, "lang string, codes binary, words array<string>, ids array<long>, counts array<long>"))
@@ -111,7 +123,7 @@ def frequent_pairs(encoded: DataFrame, least: int) -> np.ndarray:
     """A filter, as bits, of the word pairs that occur ``least`` times."""
 
     def run(batches):
-        for codes in _rows_of(batches):
+        for codes in _chunks_of(batches):
             ids, counts = count_equal(pairs_of(codes))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], names=["pair", "count"])
 
@@ -124,11 +136,18 @@ def frequent_pairs(encoded: DataFrame, least: int) -> np.ndarray:
     return blocks
 
 
-def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The codes of one row at a time, so that a task's memory is bounded by a row."""
+def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The codes of some rows at a time, so that a task's memory does not grow with its input."""
+    rows, size = [], 0
     for batch in batches:
         for row in batch.column(0):
-            yield np.frombuffer(row.as_buffer(), np.uint64)
+            rows.append(row.as_py())
+            size += len(rows[-1]) // 8
+            if size >= CHUNK_CODES:
+                yield np.frombuffer(bytes(8).join(rows), np.uint64)
+                rows, size = [], 0
+    if rows:
+        yield np.frombuffer(bytes(8).join(rows), np.uint64)
 
 
 def suffixes_of(codes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
@@ -197,7 +216,7 @@ def count_phrases(encoded: DataFrame, least: int) -> DataFrame:
     blocks = spark.sparkContext.broadcast(frequent_pairs(encoded, least))
 
     def emit(batches):
-        for codes in _rows_of(batches):
+        for codes in _chunks_of(batches):
             levels = suffixes_of(codes, blocks.value)
             if levels.shape[1]:
                 order = np.lexsort(levels[::-1])

@@ -58,3 +58,11 @@ def test_sorting_adds_up_the_weights_of_equal_suffixes():
     suffixes = np.array([[5, 5, 9], [7, 7, 7], [0, 1, 1]], np.int64)
     counted = dict((tuple(words), n) for words, n in phrases.three_way_counts(suffixes, np.array([10**12, 1, 10**12]), 2))
     assert counted == {(5, 7): 10**12 + 1, (9, 7): 10**12, (9, 7, 1): 10**12}
+
+
+def test_stored_rows_stay_small_however_many_texts_there_are(spark):
+    docs = spark.createDataFrame([("en", f"w{i} of the, " * 40) for i in range(2000)], "lang string, text string").coalesce(1)
+    encoded, words = phrases.encoded_texts(docs)
+    sizes = [r[0] for r in encoded.selectExpr("length(codes) div 8").collect()]
+    assert max(sizes) < 2 * phrases.ROW_CODES and sum(sizes) >= 2000 * 40 * 3
+    assert words.agg({"count": "sum"}).first()[0] == 2000 * 40 * 3
