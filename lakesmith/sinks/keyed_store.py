@@ -24,8 +24,8 @@ from lakesmith.sinks.tables import read_table, upsert, write_append, write_overw
 from lakesmith.workspace import Workspace
 
 STATE_SCHEMA = "run int, mark timestamp_ntz, versions array<int>, changes array<int>, base_rows long, changed_rows long"
-#: Rows that a bucket is made for.  A table that outgrows its buckets twofold gets more.
-BUCKET_ROWS = 1_000_000
+#: Rows that a bucket is made for: one task sorts and writes it.  A table that outgrows its buckets twofold gets more.
+BUCKET_ROWS = 200_000
 #: Changed rows, as a share of the table, from which on they are folded in.
 FOLD_SHARE = 0.1
 
@@ -135,7 +135,8 @@ class KeyedStore:
             batch = changes.withColumn("_bucket", bucket_of(self.key, len(versions)))
             touched = {r[0] for r in batch.select("_bucket").distinct().collect()}
             merged = upsert(self.bucket_files(state, touched).drop("_version"), batch, [self.key])
-        (merged.repartition(len(touched), "_bucket").write.mode("overwrite").partitionBy("_bucket")
+        # By number, not by hash: a hash would give some tasks several buckets and others none.
+        (merged.repartitionById(len(versions), F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket")
          .parquet(f"{self.table_path}/_version={state.run}"))
         folded = replace(state, versions=tuple(state.run if b in touched else v for b, v in enumerate(versions)),
                          changes=(), changed_rows=0)

@@ -69,6 +69,14 @@ def test_few_changes_of_a_large_table_write_little(spark, monkeypatch):
     assert len(store.state().versions) == 31 and store.table().count() == 3_000_015
 
 
+def test_every_bucket_is_written_by_a_task_of_its_own(spark):
+    store = KeyedStore(spark, Workspace.for_run(spark, "test_tasks"), "silver", "ids", "id", "id long")
+    store.commit(store.merge(spark.range(900_000)), NOW.replace(tzinfo=None))
+    tasks = [os.path.basename(f).split("-")[1] for f in stored_files(store)]
+    assert len(tasks) == len(set(tasks)) == len(store.state().versions) == 5
+    assert max(r["count"] for r in store.bucket_files().groupBy("_bucket").count().collect()) < 250_000
+
+
 def test_a_day_returns_what_it_changed(spark, logs):
     ws = Workspace.for_run(spark, "test_day")
     mark = dt.datetime(2024, 6, 30, 23, 59, 59)
