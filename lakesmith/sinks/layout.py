@@ -40,7 +40,7 @@ def _bucket(key: Column, bounds: list) -> Column:
 
 
 def cluster_rewrite(df: DataFrame, columns: Sequence[str], n_files: int | None = None,
-                    rows_per_file: int = 1_000_000) -> DataFrame:
+                    rows_per_file: int = 400_000) -> DataFrame:
     """Reorder rows on a Z-order curve over ``columns`` into ``n_files`` files
     (by default one per ``rows_per_file`` rows).
 

@@ -49,6 +49,11 @@ def test_clustering_tells_long_common_prefixes_apart(spark, tmp_path):
     assert {r.n for r in files.collect()} == {1}
 
 
+def test_clustering_a_million_rows_takes_several_tasks(spark):
+    files = cluster_rewrite(spark.range(1_000_000), ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(files) == 3 and max(r["count"] for r in files) < 500_000
+
+
 def test_fact_rows_carry_the_keys_of_their_dimensions(spark):
     day = dt.date(2024, 3, 1)
     claims = spark.createDataFrame(
