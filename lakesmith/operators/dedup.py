@@ -8,6 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task sorts at a time.
+TASK_ROWS = 200_000
+
+
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in ranges of ``key`` of about ``TASK_ROWS`` rows, however large the files it is read from.
+
+    A key with many rows goes on in the next ranges.  ``df`` is a written table:
+    counting it reads only Parquet footers.
+    """
+    ranges = -(-df.count() // TASK_ROWS)
+    return df.repartitionByRange(ranges, F.col(key), F.xxhash64(*df.columns)) if ranges > 1 else df
+
+
 def latest_first(columns: Sequence[str]) -> list[Column]:
     """Descending order on each column with NULL lowest (sorted last)."""
     return [F.col(c).desc_nulls_last() for c in columns]

@@ -17,6 +17,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.operators.dedup import spread_rows
 from lakesmith.operators.incremental import extract_since, mark_literal
 from lakesmith.plans import shipments as sh
 from lakesmith.sinks.keyed_store import KeyedStore
@@ -71,7 +72,7 @@ def run(spark: SparkSession, logs: DataFrame, ws: Workspace, run_ts: dt.datetime
         staged = stage_increment(logs, mark, ws.table("staging", f"shipments_{state.run + 1}"))
         rows, newest = 0, None
         if not staged.isEmpty():
-            batch = materialize(sh.current_rows(staged, mark, run_ts))
+            batch = materialize(sh.current_rows(spread_rows(staged, "ShipmentID"), mark, run_ts))
             rows, newest = batch.agg(F.count("*"), F.max("LastModifiedDate")).first()
         new_mark = max(m for m in (mark, newest, through) if m is not None)
         if rows:

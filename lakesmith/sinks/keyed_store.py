@@ -82,7 +82,9 @@ class KeyedStore:
         """The current rows."""
         state = self.state()
         base = self.bucket_files(state).drop("_version", "_bucket")
-        return upsert(base, self.changed_rows(state.changes), [self.key]) if state.changes else base
+        if not state.changes:
+            return base
+        return upsert(base, self.changed_rows(state.changes), [self.key], large=state.changed_rows > BUCKET_ROWS)
 
     def changed_rows(self, runs: tuple[int, ...]) -> DataFrame:
         """The newest row of each key that was merged in one of ``runs``."""
@@ -123,18 +125,22 @@ class KeyedStore:
         if state.changes:
             self.commit(self._folded(replace(state, run=state.run + 1), self.changed_rows(state.changes)), state.mark)
 
+    def _all_rows(self, state: State, changes: DataFrame) -> DataFrame:
+        """The rows of all buckets with ``changes`` merged in."""
+        base = self.bucket_files(state).drop("_version", "_bucket")
+        return upsert(base, changes, [self.key], large=True) if state.base_rows else base.unionByName(changes)
+
     def _folded(self, state: State, changes: DataFrame) -> State:
         versions = state.versions
         needed = -(-(state.base_rows + state.changed_rows) // BUCKET_ROWS)
         if needed > 2 * len(versions):
             versions = (0,) * needed
-            batch = upsert(self.bucket_files(state).drop("_version", "_bucket"), changes, [self.key])
-            merged = batch.withColumn("_bucket", bucket_of(self.key, needed))
+            merged = self._all_rows(state, changes).withColumn("_bucket", bucket_of(self.key, needed))
             touched = set(range(needed))
         else:
             batch = changes.withColumn("_bucket", bucket_of(self.key, len(versions)))
             touched = {r[0] for r in batch.select("_bucket").distinct().collect()}
-            merged = upsert(self.bucket_files(state, touched).drop("_version"), batch, [self.key])
+            merged = upsert(self.bucket_files(state, touched).drop("_version"), batch, [self.key], large=True)
         # By number, not by hash: a hash would give some tasks several buckets and others none.
         (merged.repartitionById(len(versions), F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket")
          .parquet(f"{self.table_path}/_version={state.run}"))

@@ -65,15 +65,18 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], large: bool = False) -> DataFrame:
     """MERGE without a table format: matched keys take the source row, new
     keys are inserted, nothing is deleted.  ``source`` must hold one row per key.
 
     The anti-join shuffles (or, for a small batch, broadcasts) on the keys.
+    A ``large`` batch is always shuffled: Spark judges it by the size of its
+    packed files, and millions of keys would be copied to every task.
     """
     if target is None:
         return source
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    changed = source.select(*keys)
+    kept = target.join(changed.hint("shuffle_hash") if large else changed, list(keys), "left_anti")
     return kept.unionByName(source)
 
 

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith.catalog import shipments
+from lakesmith.operators import dedup
+from lakesmith.operators.incremental import LOAD_ALL
 from lakesmith.plans import shipments_job as job
+from lakesmith.plans.shipments import current_rows
 from lakesmith.sinks import keyed_store
 from lakesmith.sinks.keyed_store import KeyedStore
-from lakesmith.workspace import Workspace
+from lakesmith.workspace import Workspace, materialize
 
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -77,6 +80,29 @@ def test_every_bucket_is_written_by_a_task_of_its_own(spark):
     assert max(r["count"] for r in store.bucket_files().groupBy("_bucket").count().collect()) < 250_000
 
 
+def test_merging_copies_no_key_list_to_every_task(spark, capsys):
+    store = KeyedStore(spark, Workspace.for_run(spark, "test_merge"), "silver", "ids", "id", "id long")
+    ids = lambda *span: materialize(spark.range(*span))
+    store._all_rows(store.state(), ids(1000)).explain()
+    assert "Join" not in capsys.readouterr().out
+    store.commit(store.merge(ids(1000)), NOW.replace(tzinfo=None))
+    merged = store._all_rows(store.state(), ids(900, 1200))
+    merged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r.id for r in merged.collect()) == list(range(1200))
+
+
+def test_a_large_increment_is_sorted_in_small_ranges(spark, logs, monkeypatch):
+    table = materialize(logs.coalesce(1))
+    monkeypatch.setattr(dedup, "TASK_ROWS", 500)
+    spread = dedup.spread_rows(table, "ShipmentID")
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == -(-table.count() // 500) and max(sizes) < 1000
+    assert same(current_rows(spread, LOAD_ALL, NOW), current_rows(table, LOAD_ALL, NOW))
+    one_shipment = dedup.spread_rows(materialize(table.withColumn("ShipmentID", F.lit("S"))), "ShipmentID")
+    assert max(r["count"] for r in one_shipment.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_a_day_returns_what_it_changed(spark, logs):
     ws = Workspace.for_run(spark, "test_day")
     mark = dt.datetime(2024, 6, 30, 23, 59, 59)
