@@ -6,8 +6,9 @@ sorted there by a three-way quicksort that looks at one word at a time.  All
 suffixes that are equal in their first words end up in one partition, whose size
 is the phrase's count; partitions smaller than the least count are abandoned.
 
-Before anything is routed, suffixes are cut where a pair of words is too rare to
-be part of a frequent phrase.
+Before anything is routed, suffixes are cut at words too rare to be part of a
+frequent phrase.  Every other place is routed once, as a row of three numbers, so
+rows and disk use stay in proportion to the corpus, however many phrases are frequent.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +33,12 @@ TASK_SUFFIXES = 500_000
 ROW_CODES = 512
 #: Codes that a task looks at together.
 CHUNK_CODES = 1 << 18
-#: Bits in the filter of frequent pairs.  A fuller filter only lets more suffixes through.
-FILTER_BITS = 1 << 27
 
 #: A-Z to lower case, tabs to spaces, and every character that ends a piece to a line feed.
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-LEVELS = [f"w{i}" for i in range(LONGEST)]
+#: A stored suffix: two words in each of the first two numbers, the last word and the weight in the third.
+PACKED = ["w01", "w23", "w4_weight"]
 
 
 def encode(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,17 +57,6 @@ def mix(codes: np.ndarray, salt: np.uint64) -> np.ndarray:
     return (codes ^ (codes >> np.uint64(29))) | np.uint64(1)
 
 
-def pairs_of(codes: np.ndarray) -> np.ndarray:
-    """A hash of every word and the next; zero where either is missing."""
-    after = np.append(codes[1:], np.uint64(0))
-    return np.where((codes != 0) & (after != 0), mix(codes, after * np.uint64(3)), np.uint64(0))
-
-
-def count_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values, counts = np.unique(values, return_counts=True)
-    return values.view(np.int64), counts
-
-
 def rows_of_pieces(codes: np.ndarray) -> list[np.ndarray]:
     """``codes`` cut at ends of pieces into rows of about ``ROW_CODES``."""
     ends = np.flatnonzero(codes == 0)
@@ -119,21 +109,15 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
         yield lang, texts
 
 
-def frequent_pairs(encoded: DataFrame, least: int) -> np.ndarray:
-    """A filter, as bits, of the word pairs that occur ``least`` times."""
-
-    def run(batches):
-        for codes in _chunks_of(batches):
-            ids, counts = count_equal(pairs_of(codes))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], names=["pair", "count"])
+def frequent_words(words: DataFrame, least: int) -> tuple[np.ndarray, int]:
+    """The sorted codes of words that occur ``least`` times, after a zero, and how often they occur in all.
 
-    counted = encoded.mapInArrow(run, "pair long, count long").where("pair != 0").groupBy("pair").agg(F.sum("count").alias("count"))
-    place = F.pmod(F.col("pair"), F.lit(FILTER_BITS))
-    bits = counted.where(F.col("count") >= least).groupBy(F.shiftright(place, 6).alias("block")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
-    blocks = np.zeros(FILTER_BITS >> 6, np.int64)
-    blocks[bits["block"].to_numpy()] = bits["bits"].to_numpy()
-    return blocks
+    A word's place in this list is its number in a suffix.  The list has at most
+    one word for every ``least`` words of the corpus.
+    """
+    found = words.where(F.col("count") >= least).groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    codes = np.sort(found["id"].to_numpy().view(np.uint64))
+    return np.append(np.uint64(0), codes), int(found["count"].to_numpy().sum())
 
 
 def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -150,22 +134,33 @@ def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.frombuffer(bytes(8).join(rows), np.uint64)
 
 
-def suffixes_of(codes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """One row per place where a frequent pair starts: up to ``LONGEST`` codes,
-    with zeros from the first word on that no frequent pair links to the one before."""
-    pairs = pairs_of(codes).view(np.int64)
-    place = pairs & np.int64(FILTER_BITS - 1)
-    linked = (pairs != 0) & ((blocks[place >> 6] >> (place & 63)) & 1 == 1)
-    starts = np.flatnonzero(linked)
-    padded, linked = np.append(codes, np.zeros(LONGEST, np.uint64)), np.append(linked, np.zeros(LONGEST, bool))
-    out, alive = np.zeros((LONGEST, len(starts)), np.uint64), np.ones(len(starts), bool)
-    for depth in range(LONGEST):
-        if depth:
-            alive &= linked[starts + depth - 1]
-        out[depth] = np.where(alive, padded[starts + depth], 0)
+def suffixes_of(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """One column per place where two frequent words follow each other: the
+    numbers of up to ``LONGEST`` words, with zeros from the first rare word or end of a piece on."""
+    place = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+    numbers = np.append(np.where(frequent[place] == codes, place, 0), np.zeros(LONGEST, np.int64))
+    starts = np.flatnonzero((numbers[:-1] != 0) & (numbers[1:] != 0))
+    out = np.stack([numbers[starts + depth] for depth in range(LONGEST)])
+    for depth in range(2, LONGEST):
+        out[depth][out[depth - 1] == 0] = 0
     return out
 
 
+def pack(levels: np.ndarray) -> list[np.ndarray]:
+    """Equal suffixes as one, with its weight, in the columns ``PACKED``."""
+    first, second, last = levels[0] << 32 | levels[1], levels[2] << 32 | levels[3], levels[4]
+    order = np.lexsort((last, second, first))
+    first, second, last = first[order], second[order], last[order]
+    new = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(second) != 0) | (np.diff(last) != 0)))
+    return [first[new], second[new], last[new] << 32 | np.diff(new, append=len(order))]
+
+
+def unpack(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of every suffix, by level, and its weight."""
+    halves = [half for column in columns for half in (column >> 32, column & 0xFFFFFFFF)]
+    return np.stack(halves[:LONGEST]), halves[LONGEST]
+
+
 def three_way_counts(levels: np.ndarray, weight: np.ndarray, least: int) -> Iterator[tuple[list[int], int]]:
     """Count the common beginnings of suffixes by multikey quicksort.
 
@@ -196,9 +191,12 @@ def edge_counts(levels: np.ndarray, weight: np.ndarray) -> Iterator[tuple[list[i
 
     Their partitions may go on in the neighbouring task, so they count in parts.
     """
-    order = np.lexsort(levels[::-1])
     done = set()
-    for edge in (order[0], order[-1]):
+    for outermost in (np.min, np.max):
+        rest = np.arange(levels.shape[1])
+        for level in levels:
+            rest = rest[level[rest] == outermost(level[rest])]
+        edge = rest[0]
         same = np.ones(levels.shape[1], bool)
         for depth in range(len(levels)):
             same &= levels[depth] == levels[depth][edge]
@@ -210,38 +208,39 @@ def edge_counts(levels: np.ndarray, weight: np.ndarray) -> Iterator[tuple[list[i
                 yield list(words), int(weight[same].sum())
 
 
-def count_phrases(encoded: DataFrame, least: int) -> DataFrame:
-    """``ids`` (word codes) and ``count`` of all phrases that occur ``least`` times."""
-    spark = encoded.sparkSession
-    blocks = spark.sparkContext.broadcast(frequent_pairs(encoded, least))
+def stored_suffixes(encoded: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The suffixes of all places where two frequent words follow each other, packed."""
 
     def emit(batches):
         for codes in _chunks_of(batches):
-            levels = suffixes_of(codes, blocks.value)
+            levels = suffixes_of(codes, frequent.value)
             if levels.shape[1]:
-                order = np.lexsort(levels[::-1])
-                levels = levels[:, order]
-                first = np.flatnonzero(np.append(True, (levels[:, 1:] != levels[:, :-1]).any(axis=0)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(level[first].view(np.int64)) for level in levels] + [pa.array(np.diff(first, append=levels.shape[1]))],
-                    names=[*LEVELS, "weight"])
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in pack(levels)], names=PACKED)
+
+    return encoded.mapInArrow(emit, ", ".join(f"{c} long" for c in PACKED))
+
+
+def count_phrases(encoded: DataFrame, words: DataFrame, least: int) -> DataFrame:
+    """``ids`` (word codes) and ``count`` of all phrases that occur ``least`` times."""
+    spark = encoded.sparkSession
+    codes_of, places = frequent_words(words, least)
+    frequent = spark.sparkContext.broadcast(codes_of)
 
     def sort(batches):
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         table = pa.Table.from_batches(parts)
-        levels = np.stack([table[c].to_numpy() for c in LEVELS])
-        weight = table["weight"].to_numpy()
+        levels, weight = unpack([table[c].to_numpy() for c in PACKED])
         counts = {tuple(w): n for w, n in three_way_counts(levels, weight, least)}
         counts.update((tuple(w), n) for w, n in edge_counts(levels, weight))
-        yield pa.RecordBatch.from_arrays([pa.array([list(w) for w in counts], pa.list_(pa.int64())),
-                                          pa.array(list(counts.values()), pa.int64())], names=["ids", "count"])
+        ids = [frequent.value[list(w)].view(np.int64) for w in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int64())), pa.array(list(counts.values()), pa.int64())],
+                                         names=["ids", "count"])
 
-    suffixes = materialize(encoded.mapInArrow(emit, ", ".join(f"{c} long" for c in LEVELS) + ", weight long"))
-    tasks = max(suffixes.count() // TASK_SUFFIXES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(places // TASK_SUFFIXES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Ranges of whole suffixes: also a very common pair of words is spread over tasks.
-    routed = suffixes.repartitionByRange(tasks, *LEVELS)
+    routed = stored_suffixes(encoded, frequent).repartitionByRange(tasks, *PACKED)
     return (routed.mapInArrow(sort, "ids array<long>, count long").groupBy("ids").agg(F.sum("count").alias("count"))
             .where(F.col("count") >= least))
 
@@ -278,7 +277,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     repeated rows count each time; an empty table has no phrases.
     """
     encoded, words = encoded_texts(docs)
-    phrases = materialize(spelled(count_phrases(encoded, least), words))
+    phrases = materialize(spelled(count_phrases(encoded, words, least), words))
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     known = phrases.union(words.where(F.col("count") >= least).select("lang", F.array("word").alias("words"), "count"))
 

@@ -66,3 +66,16 @@ def test_stored_rows_stay_small_however_many_texts_there_are(spark):
     sizes = [r[0] for r in encoded.selectExpr("length(codes) div 8").collect()]
     assert max(sizes) < 2 * phrases.ROW_CODES and sum(sizes) >= 2000 * 40 * 3
     assert words.agg({"count": "sum"}).first()[0] == 2000 * 40 * 3
+
+
+def test_suffixes_grow_with_the_corpus_not_with_the_frequent_pairs(spark):
+    rng = random.Random(7)
+    sizes = []
+    for texts in (300, 1500):
+        # Of 1,600 pairs of words, hardly any occurs 20 times in the small corpus and nearly all do in the large one.
+        rows = [("en", " ".join(f"w{rng.randrange(40)}" for _ in range(50))) for _ in range(texts)]
+        encoded, words = phrases.encoded_texts(spark.createDataFrame(rows, "lang string, text string"))
+        frequent, places = phrases.frequent_words(words, 20)
+        assert len(frequent) == 41 and places == texts * 50
+        sizes.append(phrases.stored_suffixes(encoded, spark.sparkContext.broadcast(frequent)).count())
+    assert sizes[0] > 300 * 45 and sizes[1] <= 5.1 * sizes[0]
